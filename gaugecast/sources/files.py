@@ -1,0 +1,152 @@
+"""File names and small metadata files, on any file system that Spark can reach."""
+
+import json
+import math
+import re
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+_CONCURRENT_MOVES = 16
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder is there."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether the path names a single file."""
+    system, location = _resolve(spark, path)
+    return system.isFile(location)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of everything under a path."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def escape_glob(path: str) -> str:
+    """Protect the characters of a path that Spark would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Return the sorted paths under `folder` that match a glob, relative to the folder."""
+    system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    matches = system.globStatus(location)
+    if not matches:
+        return []
+    # Joined inside the JVM, since a call per file is slow on folders with a million of them.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0\0")
+    depth = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0\0"))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file its final name. A file that already has that name is written over."""
+    system, old = _resolve(spark, source)
+    new = spark._jvm.org.apache.hadoop.fs.Path(target)
+    if system.exists(new):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(old, new, options)
+    elif not system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def move_all(spark: SparkSession, targets: dict[str, str]) -> None:
+    """Move each source file to its target, several at a time."""
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        list(pool.map(lambda source: move(spark, source, targets[source]), targets))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see either whole or not at all."""
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}.draft"
+    system, location = _resolve(spark, draft)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file, whole or not at all."""
+    write_text(spark, path, json.dumps(content))
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+class Journal:
+    """A folder of numbered JSON entries, for progress that must outlast the process."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def numbers(self) -> list[int]:
+        """Return the numbers of the entries in rising order."""
+        return sorted(int(name.removesuffix(".json")) for name in find(self._spark, self._folder, "[0-9]*.json"))
+
+    def read(self, number: int) -> Any:
+        """Return one entry."""
+        return read_json(self._spark, self._path(number))
+
+    def latest(self, before: float = math.inf) -> Any | None:
+        """Return the entry with the highest number below `before`, if there is one."""
+        earlier = [number for number in self.numbers() if number < before]
+        return self.read(earlier[-1]) if earlier else None
+
+    def write(self, number: int, entry: Any) -> None:
+        """Save an entry under the given number."""
+        write_json(self._spark, self._path(number), entry)
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:06d}.json"
+
+
+class OwnFolder:
+    """A folder that this run has just created, and the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _resolve(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._system.deleteOnExit(self._location)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

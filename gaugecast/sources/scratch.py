@@ -1,0 +1,63 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from gaugecast.sources.files import OwnFolder
+
+_CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_folders: dict[tuple[str, str | None], OwnFolder] = {}
+_folders_lock = threading.Lock()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """Return a new, unused location that lasts until the application ends."""
+    return f"{_scratch_folder(spark).path}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table and return that table."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut lineage like `materialize`, but keep the partitions and the order within them."""
+    folder = _scratch_folder(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{folder.path}/checkpoints")
+    return rows.checkpoint()
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Turn a short list of tuples, such as fitted statistics, into a DataFrame without starting Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
+    configured = spark.conf.get(_CHECKPOINT_SETTING, None)
+    key = (spark.sparkContext.applicationId, configured)
+    with _folders_lock:
+        if key not in _folders:
+            shared = configured or spark.sparkContext.getCheckpointDir() or _local_fallback(spark)
+            _folders[key] = OwnFolder(spark, f"{shared.rstrip('/')}/gaugecast-{uuid.uuid4().hex}")
+            _folders[key].remove_at_exit()
+        return _folders[key]
+
+
+def _local_fallback(spark: SparkSession) -> str:
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
+    return f"file://{tempfile.gettempdir()}"

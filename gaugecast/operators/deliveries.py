@@ -4,10 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.functions.values import column, nan_as_null
-from gaugecast.operators.lookup import lookup_table
-from gaugecast.schema import timed
-
-READING_KEY = ("deviceid", "timedate")
+from gaugecast.operators.lookup import only_devices
+from gaugecast.schema import READING_KEY, timed
 
 
 def unseen_rows(delivery: DataFrame, known: DataFrame) -> DataFrame:
@@ -22,9 +20,7 @@ def unseen_rows(delivery: DataFrame, known: DataFrame) -> DataFrame:
 
 def series_with_new_rows(known: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The whole series, old rows and new, of every device that has a new row."""
-    changed = lookup_table(new_rows.select("deviceid").distinct())
-    old_rows = known.join(changed, "deviceid", "left_semi").select(*map(column, known.columns))
-    return old_rows.unionByName(new_rows, allowMissingColumns=True)
+    return only_devices(known, new_rows).unionByName(new_rows, allowMissingColumns=True)
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Turning enriched readings and daily summaries into clean training and scoring rows."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -23,6 +23,14 @@ NOT_READING_FEATURES = (
 )
 NOT_DAILY_FEATURES = ("year", "month", "n_readings", "n_new", *CATEGORIES)
 
+# The features that this gives for readings with just the usual columns, in the order that saved models expect.
+STANDARD_FEATURES = (
+    *("t1", "t2", "x1", "temperature_2m_mean", "precipitation_sum"),
+    *("dayofweek", "is_weekend", "hour_sin", "hour_cos"),
+    *("t1_roll_mean_1h", "t1_lag_24h", "t2_roll_mean_1h", "t2_lag_24h", "x1_roll_mean_1h", "x1_lag_24h"),
+    *("weather_temperature_2m_mean_roll_3d", "weather_precipitation_sum_roll_3d"),
+)
+
 _MAX_CATEGORIES = 1_000
 
 
@@ -86,15 +94,18 @@ def reading_features(enriched: DataFrame, target_history: bool = False) -> tuple
     return _numeric_except(enriched, {TARGET, *NOT_READING_FEATURES, *leaking})
 
 
-def reading_examples(enriched: DataFrame, target_history: bool = False) -> Examples:
-    """Split enriched readings by their period label, and put 0 in place of missing and infinite features."""
+def reading_examples(enriched: DataFrame, target_history: bool = False, keep: Sequence[str] = ("year", "month")) -> Examples:
+    """Split enriched readings by their period label, and put 0 in place of missing and infinite features.
+
+    The `keep` columns are carried along where the input has them.
+    """
     enriched = identified(conform(enriched, required=("deviceid", "period", TARGET)))
     features = reading_features(enriched, target_history)
-    keys = present(enriched, ("seq", "weather_row", "deviceid"))
+    keys = present(enriched, ("seq", "weather_row", "deviceid", "row_pos"))
     trains = is_training_period() & is_finite(TARGET)
     rows = enriched.filter(trains | is_scoring_period()).select(
         *keys,
-        *present(enriched, ("year", "month")),
+        *present(enriched, keep),
         F.when(is_training_period(), "train").otherwise("score").alias("role"),
         finite(TARGET).alias(TARGET),
         *(finite_or_zero(name).alias(name) for name in features),

@@ -31,3 +31,13 @@ def join_matching_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str],
     other = {key: f"_other_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in other.items()]
     return rows.join(table.withColumnsRenamed(other), same_keys, how).drop(*other.values())
+
+
+def only_devices(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """Keep the rows of the devices that occur in another table."""
+    return join_matching_nulls(rows, lookup_table(devices.select("deviceid").distinct()), ["deviceid"], "left_semi")
+
+
+def without_devices(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """Drop the rows of the devices that occur in another table."""
+    return join_matching_nulls(rows, lookup_table(devices.select("deviceid").distinct()), ["deviceid"], "left_anti")

@@ -10,6 +10,8 @@ from gaugecast.operators.nearest import COORDINATES, is_located, with_nearest_st
 from gaugecast.schema import WEATHER_MEASURES, identified, timed
 from gaugecast.sources.scratch import materialize
 
+# A station and day as the weather table names them, and as the station map does.
+WEATHER_KEY = [*COORDINATES, "date"]
 STATION_DAY = ["w_lat", "w_lon", "date"]
 
 
@@ -65,7 +67,7 @@ def latest_weather(weather: DataFrame) -> DataFrame:
     return (
         nan_as_null(weather)
         .filter(is_located() & F.col("date").isNotNull())
-        .groupBy(*COORDINATES, "date")
+        .groupBy(*WEATHER_KEY)
         .agg(
             F.max("weather_row").alias("weather_row"),
             *(F.max_by(name, "weather_row").alias(name) for name in WEATHER_MEASURES),

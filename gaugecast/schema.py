@@ -12,6 +12,10 @@ MEASURES = ("t1", "t2", "x1", "x2")
 TARGET = "x2"
 WEATHER_MEASURES = ("temperature_2m_mean", "precipitation_sum")
 
+READING_KEY = ["deviceid", "timedate"]
+DAY_KEY = ["deviceid", "date"]
+MONTH_KEY = ["deviceid", "year", "month"]
+
 # The order of a device's series. Missing times come last and arrival breaks ties.
 TIME_ORDER = ("timedate", "seq")
 # A repeated station-day repeats a reading, so enriched rows need one more tie-breaker.

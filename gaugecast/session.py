@@ -1,7 +1,10 @@
 """Session set-up and the settings that the library reads from a session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -35,3 +38,10 @@ def setting(spark: SparkSession, name: str) -> int:
 def task_slots(spark: SparkSession) -> int:
     """Return how many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once and return their results, so that one's Spark jobs fill another's pauses."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

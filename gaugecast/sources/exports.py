@@ -2,7 +2,6 @@
 
 import logging
 import math
-import re
 import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -29,8 +28,6 @@ CSV_DIALECT = {
 # One task writes a single file, so larger results are written as ordered parts instead.
 SINGLE_FILE_ROWS = 20_000_000
 
-_SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|\w+=.*")
-
 
 def as_csv_text(rows: DataFrame) -> DataFrame:
     """Spell columns and values the way deliveries do: `deviceId`, `inf`, and an empty field for NaN."""
@@ -50,9 +47,8 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
 
     Refuses a location that holds anything other than an earlier export.
     """
-    spark = rows.sparkSession
-    if files.is_file(spark, folder) or not all(map(_SPARK_OUTPUT.fullmatch, files.find(spark, folder, "*"))):
-        raise FileExistsError(f"{folder} holds something other than an earlier export")
+    data = f"{partition_by[0]}=.*" if partition_by else r"part-.*\.csv"
+    files.require_only(rows.sparkSession, folder, f"{data}|_SUCCESS|_temporary")
     writer = as_csv_text(rows).write.options(**CSV_DIALECT, partitionOverwriteMode="static")
     writer.mode("overwrite").partitionBy(*partition_by).csv(folder)
 
@@ -68,19 +64,19 @@ def read_csv(spark: SparkSession, location: str) -> DataFrame:
     return with_canonical_names(spark.read.schema(schema).options(**options, **strict).csv(location))
 
 
-def write_named_files(rows: DataFrame, folder: str, order: str, file_format: str, **options: str) -> list[str]:
-    """Write each `file_name`'s rows as one file of that name, sorted by the `order` column, which is dropped.
+def write_named_files(rows: DataFrame, folder: str, file_format: str, **options: str) -> list[str]:
+    """Write rows to the files named in their `_file` column, in the order of their `_row` column.
 
-    Files appear under their names only when complete. Returns the names written.
+    Those two columns are not written. Files appear under their names only when complete. Returns the names.
     """
     spark = rows.sparkSession
     staging = files.OwnFolder(spark, f"{folder}/_staging-{uuid.uuid4().hex}")
     try:
-        by_file = rows.repartition(task_slots(spark), "file_name").sortWithinPartitions("file_name", order).drop(order)
+        by_file = rows.repartition(task_slots(spark), "_file").sortWithinPartitions("_file", "_row").drop("_row")
         writer = by_file.write.format(file_format).options(**options, maxRecordsPerFile="0")
-        writer.mode("append").partitionBy("file_name").save(staging.path)
-        parts = files.find(spark, staging.path, "file_name=*/part-*")
-        names = {part: unquote(part.split("/")[0].removeprefix("file_name=")) for part in parts}
+        writer.mode("append").partitionBy("_file").save(staging.path)
+        parts = files.find(spark, staging.path, "_file=*/part-*")
+        names = {part: unquote(part.split("/")[0].removeprefix("_file=")) for part in parts}
         files.move_all(spark, {f"{staging.path}/{part}": f"{folder}/{name}" for part, name in names.items()})
     finally:
         staging.remove()

@@ -47,6 +47,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0\0"))
 
 
+def require_only(spark: SparkSession, folder: str, expected: str) -> None:
+    """Refuse to go on if a location about to be written over holds names that do not match `expected`."""
+    strangers = [name for name in find(spark, folder, "*") if not re.fullmatch(rf"{expected}|\..*", name, re.DOTALL)]
+    if strangers or is_file(spark, folder):
+        raise FileExistsError(f"{folder} holds something other than this job's earlier output")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     system, location = _resolve(spark, path)

@@ -62,9 +62,14 @@ class Store(ABC):
         """The number that the next appended batch gets."""
         return max(self.batches, default=0) + 1
 
+    @property
+    def last_change(self) -> int | None:
+        """The number of the latest numbered change."""
+        return self._state.last_change
+
     def has_applied(self, change: int) -> bool:
         """Tell whether the numbered change, or a later one, is already in the store."""
-        return self._state.last_change is not None and change <= self._state.last_change
+        return self.last_change is not None and change <= self.last_change
 
     def scan(self, **options: str) -> DataFrame:
         """All complete rows, with the partition columns BATCH and PART."""
@@ -82,10 +87,9 @@ class Store(ABC):
         rows = self.scan().drop(PART)
         return rows.withColumnRenamed(BATCH, batch_column) if batch_column else rows.drop(BATCH)
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of `keys` on all its columns. Only their partitions are read."""
-        wanted = lookup_table(keys)
-        return join_matching_nulls(self._scan_parts_of(wanted), wanted, keys.columns, "left_semi").drop(BATCH, PART)
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of only those partitions that `rows` would belong to."""
+        return self._scan_parts_of(rows).drop(BATCH, PART)
 
     def append(self, rows: DataFrame, change: int | None = None) -> None:
         """Add rows as the next batch, without touching stored files.
@@ -213,4 +217,21 @@ class MonthlyStore(Store):
     """
 
     def part(self) -> Column:
-        return F.coalesce(F.year("date") * 100 + F.month("date"), F.lit(0))
+        return F.coalesce(self._month(F.col("date")), F.lit(0))
+
+    def read_dates(self, first: str, end: str) -> DataFrame:
+        """The rows from the ISO date `first` up to but not including `end`, read from those months alone."""
+        low, high = F.lit(first).cast("date"), F.lit(end).cast("date")
+        rows = self.scan().filter(F.col(PART).between(self._month(low), self._month(high)))
+        return rows.filter((F.col("date") >= low) & (F.col("date") < high)).drop(BATCH, PART)
+
+    @staticmethod
+    def _month(date: Column) -> Column:
+        return F.year(date) * 100 + F.month(date)
+
+
+class PlainStore(Store):
+    """A table that is only ever read whole, such as a quarantine, and so has a single partition."""
+
+    def part(self) -> Column:
+        return F.lit(0)

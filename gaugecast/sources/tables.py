@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -30,9 +31,11 @@ from gaugecast.sources.stores import BATCH, PART, DeviceStore
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 _FILE, _LINE, _BAD = "_file", "_line", "_bad"
 _SKIPPED_SCHEMA = "file_name string, deviceid string"
-_LOGGED_EXAMPLES = 20
+LOGGED_EXAMPLES = 20
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ def read_table(spark: SparkSession, location: str, arrival: str | None = None) -
     return _numbered(rows.drop(_BAD), arrival)
 
 
-def run_on_readable[T](spark: SparkSession, location: str, job: Callable[[Input], T], arrival: str = "seq") -> T:
+def run_on_readable(spark: SparkSession, location: str, job: Callable[[Input], T], arrival: str = "seq") -> T:
     """Run a job on a table, reporting and leaving out whole any file that cannot be read.
 
     CSV files are checked beforehand. Parquet is rarely damaged and costly to check, so it is examined
@@ -122,7 +125,7 @@ def _without_files(rows: DataFrame, damaged: DataFrame, arrival: str) -> Input:
     device = F.col("deviceid") if "deviceid" in rows.columns else F.lit(None).cast("string")
     devices = rows.join(names, _FILE, "left_semi").select(_FILE, device.alias("deviceid")).distinct()
     skipped = materialize(damaged.join(devices, _FILE, "left").toDF("file_name", "deviceid"))
-    if examples := skipped.take(_LOGGED_EXAMPLES):
+    if examples := skipped.take(LOGGED_EXAMPLES):
         named = "; ".join(f"{row.file_name} (device {row.deviceid or 'unknown'})" for row in examples)
         log.warning("Skipped %d unreadable file(s), among them: %s", damaged.count(), named)
     return Input(_numbered(rows.join(names, _FILE, "left_anti"), arrival), skipped)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +18,13 @@ def with_clusters(profiles: DataFrame, columns: Sequence[str], k: int = 5) -> Da
 
     No cluster is empty: there are `k` of them, or as many as there are distinct profiles if that is fewer.
     """
-    points = materialize(profiles).withColumn("_point", F.array(*columns))
-    distinct = sorted(row[0] for row in points.select("_point").distinct().limit(k + 1).collect())
+    profiles, profile = materialize(profiles), F.array(*columns)
+    distinct = sorted(row[0] for row in profiles.select(profile).distinct().limit(k + 1).collect())
     if len(distinct) <= k:
-        own_cluster = (F.when(F.col("_point") == F.lit(point), number) for number, point in enumerate(distinct))
-        return points.withColumn("cluster", F.coalesce(*own_cluster, F.lit(0))).drop("_point")
+        own_cluster = (F.when(profile == F.lit(point), number) for number, point in enumerate(distinct))
+        return profiles.withColumn("cluster", F.coalesce(*own_cluster, F.lit(0)))
 
+    points = profiles.withColumn("_point", array_to_vector(profile))
     for seed in _SEEDS:
         k_means = KMeans(featuresCol="_point", predictionCol="cluster", k=k, maxIter=_MAX_ITERATIONS, tol=0, seed=seed)
         clustered = k_means.fit(points).transform(points).drop("_point")

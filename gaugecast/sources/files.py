@@ -42,9 +42,9 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
         return []
     # Joined inside the JVM, since a call per file is slow on folders with a million of them.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0\0")
+    listing = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
     depth = pattern.count("/") + 1
-    return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0\0"))
+    return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0"))
 
 
 def require_only(spark: SparkSession, folder: str, expected: str) -> None:

@@ -1,21 +1,29 @@
 """Failures that a job's caller is expected to handle."""
 
 
-class MissingInputError(FileNotFoundError):
+class JobError(Exception):
+    """A job cannot run on what it was given."""
+
+
+class MissingInputError(JobError):
     """A location that a job must read holds no data."""
 
 
-class MissingColumnError(ValueError):
+class OccupiedOutputError(JobError):
+    """A location that a job would write over holds something other than its earlier output."""
+
+
+class MissingColumnError(JobError):
     """A table lacks a column that a job cannot do without."""
 
 
-class UnreadableInputError(ValueError):
+class UnreadableInputError(JobError):
     """A table that must be read whole has damaged files."""
 
 
-class NoTrainingRowsError(ValueError):
+class NoTrainingRowsError(JobError):
     """No labelled row is left to fit a model on."""
 
 
-class ModelMismatchError(ValueError):
+class ModelMismatchError(JobError):
     """A saved model or saved training progress does not fit the data it is used with."""

@@ -20,7 +20,8 @@ _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:-?inf|nan)"
 def split_fields(line: Column) -> Column:
     """The fields of a line, still quoted, or null if its quoting is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(_matches(line, f"{_FIELD}(?:,{_FIELD})*+"), quoted_fields)
+    well_quoted = _matches(line, f"{_FIELD}(?:,{_FIELD})*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
 
 
 def unquote(field: Column) -> Column:

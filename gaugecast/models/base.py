@@ -33,8 +33,19 @@ class Model(ABC):
         """Return the function that executors apply to each batch of rows."""
 
     @abstractmethod
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Return the model's weights or nodes as a table."""
+
+    def details(self) -> dict[str, Any]:
+        """Return what is saved beside the table."""
+        return {"features": list(self.features)}
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model with its feature names."""
+        """Write the model's table and details, in place of an earlier model but of nothing else."""
+        if not files.exists(spark, f"{path}/{_DETAILS_FILE}"):
+            files.require_only(spark, path, "part-00000-.*|_SUCCESS|_temporary")
+        self.to_table(spark).coalesce(1).write.mode("overwrite").parquet(path)
+        files.write_json(spark, f"{path}/{_DETAILS_FILE}", self.details())
 
     def prediction(self, replacing: Mapping[str, Column] | None = None) -> Column:
         """The prediction as a column. `replacing` gives stand-ins for some of the features."""
@@ -64,14 +75,6 @@ def collect_model_table(table: DataFrame, entries: str, order: Sequence[str]) ->
     return sorted(table.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
 
 
-def save_model_table(table: DataFrame, path: str, details: Mapping[str, Any]) -> None:
-    """Write a model's table and its details, in place of an earlier model but of nothing else."""
-    spark = table.sparkSession
-    files.require_only(spark, path, rf"part-.*|_SUCCESS|_temporary|{_DETAILS_FILE}")
-    table.coalesce(1).write.mode("overwrite").parquet(path)
-    files.write_json(spark, f"{path}/{_DETAILS_FILE}", details)
-
-
 def read_model_details(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read the details saved beside a model's table, such as its feature names."""
     return files.read_json(spark, f"{path}/{_DETAILS_FILE}")

@@ -84,14 +84,14 @@ def masking_importance(examples: Examples, model: Model) -> DataFrame:
     errors = F.array(*(F.abs(model.prediction(masked) - F.col(examples.label)) for masked in variants))
     base, *masked = (F.avg(F.col("errors")[place]) for place in range(len(variants)))
     features = (
-        F.struct(F.lit(name).alias("feature"), F.count("*").alias("n_rows"), base.alias("base_mae"), mae.alias("masked_mae"))
-        for name, mae in zip(model.features, masked)
+        F.struct(F.lit(name).alias("feature"), mae.alias("masked_mae")) for name, mae in zip(model.features, masked)
     )
     return (
         _labelled(examples)
         .select(errors.alias("errors"))
-        .agg(F.array(*features).alias("features"))
-        .select(F.inline("features"))
+        .agg(F.count("*").alias("n_rows"), base.alias("base_mae"), F.array(*features).alias("features"))
+        .select("*", F.inline("features"))
+        .select("feature", "n_rows", "base_mae", "masked_mae")
         .filter(F.col("n_rows") > 0)
         .withColumn("importance", F.col("masked_mae") - F.col("base_mae"))
     )

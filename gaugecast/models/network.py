@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import asdict
 from itertools import groupby
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.errors import ModelMismatchError
-from gaugecast.models.base import Model, Predictor, collect_model_table, read_model_details, save_model_table
+from gaugecast.models.base import Model, Predictor, collect_model_table, read_model_details
 from gaugecast.operators.scaling import Scaler
 from gaugecast.sources.scratch import small_table
 
@@ -66,16 +66,18 @@ class Network(Model):
         scaler = Scaler(**details["scaler"]) if details["scaler"] else None
         return cls.from_table(spark.read.parquet(path), details["features"], scaler)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write a table of NETWORK_TABLE_SCHEMA, with the feature names and the scaler."""
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as rows of NETWORK_TABLE_SCHEMA."""
         units = [
             (number, bias, weights)
             for number, layer in enumerate(self.layers, start=1)
             for bias, weights in zip(layer.biases.tolist(), layer.weights.T.tolist())
         ]
         rows = [(unit_id, *unit) for unit_id, unit in enumerate(units, start=1)]
-        details = {"features": self.features, "scaler": asdict(self.scaler) if self.scaler else None}
-        save_model_table(small_table(spark, rows, NETWORK_TABLE_SCHEMA), path, details)
+        return small_table(spark, rows, NETWORK_TABLE_SCHEMA)
+
+    def details(self) -> dict[str, Any]:
+        return {**super().details(), "scaler": asdict(self.scaler) if self.scaler else None}
 
     def predictor(self) -> Predictor:
         *hidden, output = self.layers

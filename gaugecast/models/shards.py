@@ -30,11 +30,6 @@ def deal(rows: DataFrame, keys: Sequence[str], shards: int) -> DataFrame:
     return rows.repartition(shards, *keys).sortWithinPartitions(F.xxhash64(*keys))
 
 
-def as_matrix(batch: pa.RecordBatch, dtype: type = np.float64) -> np.ndarray:
-    """A batch of numeric columns as a matrix."""
-    return np.column_stack([values.to_numpy() for values in batch.columns]).astype(dtype, copy=False)
-
-
 def sum_over_partitions(
     rows: DataFrame, summands: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], partitions: int
 ) -> np.ndarray:
@@ -52,7 +47,7 @@ class Shards:
     def __init__(self, dealt: DataFrame, count: int, dtype: type):
         self._count, self._width, self._dtype = count, len(dealt.columns), dtype
         self._packed = dealt.mapInArrow(
-            lambda batches: (_pack(as_matrix(batch, dtype)) for batch in batches), "numbers binary"
+            lambda batches: (_pack(np.column_stack(batch.columns).astype(dtype)) for batch in batches), "numbers binary"
         )
 
     def __enter__(self) -> "Shards":

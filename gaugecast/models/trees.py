@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.errors import ModelMismatchError
-from gaugecast.models.base import Model, Predictor, collect_model_table, read_model_details, save_model_table
+from gaugecast.models.base import Model, Predictor, collect_model_table, read_model_details
 from gaugecast.sources.scratch import small_table
 
 TREE_TABLE_SCHEMA = (
@@ -97,15 +97,15 @@ class TreeEnsemble(Model):
         stored = cls.from_table(spark.read.parquet(path), read_model_details(spark, path)["features"])
         return cls(stored.features, stored.trees[1:], base=stored.trees[0][0].leaf_value)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write a table of TREE_TABLE_SCHEMA, whose first tree is the lone leaf `base`, and the feature names."""
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as rows of TREE_TABLE_SCHEMA. The first tree is the lone leaf `base`."""
         trees = [[Node(leaf_value=self.base)], *self.trees]
         rows = [(number, [node._asdict() for node in tree]) for number, tree in enumerate(trees)]
-        save_model_table(small_table(spark, rows, TREE_TABLE_SCHEMA), path, {"features": self.features})
+        return small_table(spark, rows, TREE_TABLE_SCHEMA)
 
     def predictor(self) -> Predictor:
-        groups = [self.trees[start : start + _TREES_PER_LOOKUP] for start in range(0, len(self.trees), _TREES_PER_LOOKUP)]
-        lookups = [_leaf_values(trees, self.features) for trees in groups]
+        starts = range(0, len(self.trees), _TREES_PER_LOOKUP)
+        lookups = [_leaf_values(self.trees[start : start + _TREES_PER_LOOKUP], self.features) for start in starts]
         base = self.base
 
         def predict(inputs: np.ndarray) -> np.ndarray:

@@ -45,7 +45,8 @@ def clock_features(readings: DataFrame) -> DataFrame:
     features = {}
     for name in MEASURES:
         features[f"{name}_mean_1h"] = F.try_divide(past_hour(f"{name}_sum"), past_hour(f"{name}_count"))
-        features[f"{name}_day_before"] = F.when(same_time_yesterday, F.max_by(f"{name}_latest", yesterday).over(forwards))
+        value_yesterday = F.max_by(f"{name}_latest", yesterday).over(forwards)
+        features[f"{name}_day_before"] = F.when(same_time_yesterday, value_yesterday)
     per_instant = copies.withColumns(features).filter(ahead == _OWN_HOUR)
     joined = readings.select("seq", "deviceid", "timedate").join(per_instant, ["deviceid", "timedate"], "left")
     return joined.select("seq", "deviceid", "timedate", *features)

@@ -56,6 +56,10 @@ class Examples:
         """The rows to predict."""
         return self.rows.filter(F.col("role") == "score")
 
+    def inputs(self) -> Column:
+        """A row's features as one array."""
+        return F.array(*map(column, self.features)).cast("array<double>")
+
     def with_rows(self, rows: DataFrame) -> Self:
         """The same description over other rows."""
         return replace(self, rows=rows)
@@ -94,7 +98,9 @@ def reading_features(enriched: DataFrame, target_history: bool = False) -> tuple
     return _numeric_except(enriched, {TARGET, *NOT_READING_FEATURES, *leaking})
 
 
-def reading_examples(enriched: DataFrame, target_history: bool = False, keep: Sequence[str] = ("year", "month")) -> Examples:
+def reading_examples(
+    enriched: DataFrame, target_history: bool = False, keep: Sequence[str] = ("year", "month")
+) -> Examples:
     """Split enriched readings by their period label, and put 0 in place of missing and infinite features.
 
     The `keep` columns are carried along where the input has them.

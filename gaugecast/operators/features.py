@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugecast.functions.clock import calendar_features
 from gaugecast.functions.values import column
 from gaugecast.operators.rolling import TrailingMean, columns_with_extremes, with_trailing_means
-from gaugecast.operators.series import OFFSET, block_window, cut_series, without_context
+from gaugecast.operators.series import OFFSET, BlockPlan, block_window, cut_series, without_context
 from gaugecast.operators.weather import attach_weather
 from gaugecast.schema import (
     ENRICHED_ORDER,
@@ -22,6 +22,7 @@ from gaugecast.schema import (
     identified,
     present,
 )
+from gaugecast.session import side_by_side
 
 # A reading's place in its device's series. Copies made by a repeated station-day share it.
 READING_NUMBER = "_reading_number"
@@ -44,12 +45,15 @@ def enrich(readings: DataFrame, stations: DataFrame, weather: DataFrame, numbere
     saves a daily collapse that follows directly from ordering the rows again.
     """
     readings = identified(conform(readings, required=("deviceid", *TIME_ORDER)))
-    extreme = columns_with_extremes(readings, present(readings, (*MEASURES, *WEATHER_MEASURES)))
-    extreme |= columns_with_extremes(weather, present(weather, WEATHER_MEASURES))
-    joined = attach_weather(readings, stations, weather)
-
-    rows = cut_series(joined, ENRICHED_ORDER, ENRICHED_LOOK_BACK, sized_by=readings.select("deviceid", *TIME_ORDER))
-    rows = _with_history(rows, present(rows, WEATHER_MEASURES), block_window(ENRICHED_ORDER), extreme)
+    joined, blocks, extreme_measures, extreme_weather = side_by_side(
+        readings.sparkSession,
+        lambda: attach_weather(readings, stations, weather),
+        lambda: BlockPlan.measure(readings, TIME_ORDER, ENRICHED_LOOK_BACK),
+        lambda: columns_with_extremes(readings, present(readings, (*MEASURES, *WEATHER_MEASURES))),
+        lambda: columns_with_extremes(weather, present(weather, WEATHER_MEASURES)),
+    )
+    window, extreme = block_window(present(joined, ENRICHED_ORDER)), extreme_measures | extreme_weather
+    rows = _with_history(blocks.cut(joined), present(joined, WEATHER_MEASURES), window, extreme)
     if numbered:
         rows = rows.withColumn(READING_NUMBER, F.col(OFFSET) + F.dense_rank().over(block_window(TIME_ORDER)))
     rows = without_context(rows)

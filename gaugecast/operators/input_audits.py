@@ -49,8 +49,8 @@ def label_agreement(readings: DataFrame) -> DataFrame:
 def weather_outcomes(readings: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """Per device: how many readings get no weather or get it twice, and why, and how many rows they become."""
     days = identified(readings).groupBy("deviceid", date_of().alias("date")).agg(F.count("*").alias("n_readings"))
-    complete = F.bool_and(F.least(*map(is_finite, WEATHER_MEASURES)))
-    reports = keyed_by_station(weather).groupBy(*STATION_DAY).agg(F.count("*").alias("matches"), complete.alias("complete"))
+    complete = F.bool_and(F.least(*map(is_finite, WEATHER_MEASURES))).alias("complete")
+    reports = keyed_by_station(weather).groupBy(*STATION_DAY).agg(F.count("*").alias("matches"), complete)
     outcome = (
         F.when(F.col("registered").isNull(), "unregistered")
         .when(F.col("w_lat").isNull(), "no_station")

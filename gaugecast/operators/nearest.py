@@ -22,6 +22,11 @@ def is_located() -> Column:
     return is_finite("latitude") & is_finite("longitude")
 
 
+def distinct_stations(weather: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The distinct pairs of finite coordinates as `w_lat` and `w_lon`, per value of the `within` columns."""
+    return weather.filter(is_located()).select(*within, *COORDINATES).toDF(*within, "w_lat", "w_lon").distinct()
+
+
 def with_nearest_station(places: DataFrame, stations: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add `w_lat`, `w_lon` and `distance` of each place's nearest station, however far away it is.
 
@@ -29,7 +34,7 @@ def with_nearest_station(places: DataFrame, stations: DataFrame, within: Sequenc
     columns compete. Ties go to the lowest latitude, then longitude. The new columns are null for places
     without finite coordinates or without any station.
     """
-    stations = stations.filter(is_located()).select(*within, *COORDINATES).toDF(*within, "w_lat", "w_lon").distinct()
+    stations = distinct_stations(stations, within)
     limit = setting(places.sparkSession, "stationScanLimit")
     if not within and 0 < len(few := stations.limit(limit + 1).collect()) <= limit:
         matched = places.withColumn("_best", F.when(is_located(), _best_of(few)))

@@ -30,10 +30,11 @@ def restore_times(undated: DataFrame, readings: DataFrame) -> DataFrame:
     restorable = F.col("status") == "restored"
 
     times = number_series(times.join(statuses.filter(restorable), "deviceid", "left_semi"), TIME_ORDER, "_position")
+    times = times.select("deviceid", "_position", F.col("timedate").alias("_time"))
     paired = (
         number_series(undated.drop("status"), ["row_pos"], "_position")
         .join(statuses, "deviceid")
-        .join(times.select("deviceid", "_position", F.col("timedate").alias("_time")), ["deviceid", "_position"], "left")
+        .join(times, ["deviceid", "_position"], "left")
     )
     restored = {"timedate": F.col("_time"), **calendar_parts("_time")}
     for name in restored.keys() & undated.columns:

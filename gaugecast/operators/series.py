@@ -10,7 +10,9 @@ first is constant, so even rows that all share one timestamp, or have none, end
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -31,6 +33,50 @@ _MAX_BLOCKS = 32_768
 _DIVISION_RULE = ("_axis", "_low", "_width", "_parts")
 
 
+@dataclass(frozen=True)
+class BlockPlan:
+    """Where the long series of a table are cut.
+
+    `divisions` holds, level by level, the rule that divides each crowded cell, and `blocks` assigns the
+    final cells to blocks. Both are bounded in size and cover the long series only.
+    """
+
+    axes: dict[str, str]
+    divisions: Sequence[DataFrame] = ()
+    blocks: DataFrame | None = None
+
+    @classmethod
+    def measure(cls, rows: DataFrame, order: Sequence[str], look_back: int = 0) -> Self:
+        """Plan blocks from a few counts over the device and those `order` columns that `rows` has."""
+        types = dict(rows.dtypes)
+        axes = {name: types[name] for name in order if name in types}
+        total = rows.count()
+        block_rows = _block_rows(rows, total)
+        if total <= block_rows:
+            return cls(axes)
+
+        cell, divisions = ["deviceid"], []
+        sizes, any_crowded = _collect(_cell_sizes(rows, cell, axes, block_rows).filter("_parts IS NOT NULL"))
+        cells = sizes
+        while any_crowded:
+            divisions.append(F.broadcast(sizes.filter("_parts IS NOT NULL").drop("_rows")))
+            rows, cell = _divide(rows.join(divisions[-1], cell), cell, axes)
+            sizes, any_crowded = _collect(_cell_sizes(rows, cell, axes, block_rows))
+            cells = cells.filter("_parts IS NULL").withColumn(cell[-1], F.lit(0)).unionByName(sizes)
+        return cls(axes, divisions, F.broadcast(_pack_cells(cells, cell, block_rows, look_back)) if divisions else None)
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """Add the columns that `cut_series` describes."""
+        if self.blocks is None:
+            zero = F.lit(0).cast("long")
+            return rows.withColumns({BLOCK: zero, OFFSET: zero, CONTEXT: F.lit(False)})
+        placed, cell = rows, ["deviceid"]
+        for division in self.divisions:
+            placed, cell = _divide(placed.join(division, cell, "left"), cell, self.axes)
+        placed = placed.join(self.blocks, cell, "left").fillna({BLOCK: 0, OFFSET: 0, CONTEXT: False})
+        return placed.select(*map(column, rows.columns), BLOCK, OFFSET, CONTEXT)
+
+
 def cut_series(
     rows: DataFrame, order: Sequence[str], look_back: int = 0, sized_by: DataFrame | None = None
 ) -> DataFrame:
@@ -44,33 +90,7 @@ def cut_series(
     It must hold the same devices and values of the ordering columns it has; offsets and `look_back` then
     count its rows.
     """
-    remaining = rows if sized_by is None else sized_by
-    axes = {name: kind for name in order if (kind := dict(remaining.dtypes).get(name))}
-    total = remaining.count()
-    block_rows = _block_rows(rows, total)
-    uncut = {BLOCK: F.lit(0).cast("long"), OFFSET: F.lit(0).cast("long"), CONTEXT: F.lit(False)}
-    if total <= block_rows:
-        return rows.withColumns(uncut)
-
-    cell = ["deviceid"]
-    sizes, any_crowded = _collect(_cell_sizes(remaining, cell, axes, block_rows).filter("_parts IS NOT NULL"))
-    if not any_crowded:
-        return rows.withColumns(uncut)
-
-    columns = rows.columns
-    cells = sizes
-    while any_crowded:
-        crowded = F.broadcast(sizes.filter("_parts IS NOT NULL").drop("_rows"))
-        finer = f"_cell{len(cell)}"
-        remaining = _divide(remaining.join(crowded, cell), axes, finer)
-        rows = _divide(rows.join(crowded, cell, "left"), axes, finer)
-        cell.append(finer)
-        sizes, any_crowded = _collect(_cell_sizes(remaining, cell, axes, block_rows))
-        cells = cells.filter("_parts IS NULL").withColumn(finer, F.lit(0)).unionByName(sizes)
-
-    blocks = F.broadcast(_pack_cells(cells, cell, block_rows, look_back))
-    placed = rows.join(blocks, cell, "left").fillna({BLOCK: 0, OFFSET: 0, CONTEXT: False})
-    return placed.select(*(column(name) for name in columns), BLOCK, OFFSET, CONTEXT)
+    return BlockPlan.measure(rows if sized_by is None else sized_by, order, look_back).cut(rows)
 
 
 def block_window(order: Sequence[str]) -> WindowSpec:
@@ -140,8 +160,8 @@ def _collect(sizes: DataFrame) -> tuple[DataFrame, bool]:
     return sizes.sparkSession.createDataFrame(table, sizes.schema), table["_parts"].null_count < len(table)
 
 
-def _divide(rows: DataFrame, axes: dict[str, str], name: str) -> DataFrame:
-    """Replace the joined division rule by the number of the part that each row falls in."""
+def _divide(rows: DataFrame, cell: list[str], axes: dict[str, str]) -> tuple[DataFrame, list[str]]:
+    """Replace the joined division rule by the part that each row falls in. Also returns the finer cell's columns."""
     chosen, low, width, parts = map(F.col, _DIVISION_RULE)
     value = F.coalesce(*(F.when(chosen == axis, _as_number(F.col(axis), kind)) for axis, kind in axes.items()))
     part = (
@@ -150,7 +170,8 @@ def _divide(rows: DataFrame, axes: dict[str, str], name: str) -> DataFrame:
         .when(width > 0, F.floor((value - low) / width * parts))
         .otherwise(0)
     )
-    return rows.withColumn(name, part).drop(*_DIVISION_RULE)
+    finer = f"_cell{len(cell)}"
+    return rows.withColumn(finer, part).drop(*_DIVISION_RULE), [*cell, finer]
 
 
 def _pack_cells(cells: DataFrame, cell: list[str], block_rows: int, look_back: int) -> DataFrame:

@@ -27,7 +27,9 @@ LEFT JOIN {LATEST_WEATHER} s ON s.date = days.date AND isfinite(s.temperature_2m
 QUALIFY row_number() OVER (PARTITION BY days.deviceid, days.date ORDER BY {SQUARED_DISTANCE}, w_lat, w_lon) = 1
 """
 
-DAILY_TABLE_OF_CHUNKS = daily(f"(SELECT row_number() OVER (ORDER BY file_name, line_no) AS seq, * FROM ({CHUNK_READINGS}))")
+DAILY_TABLE_OF_CHUNKS = daily(
+    f"(SELECT row_number() OVER (ORDER BY file_name, line_no) AS seq, * FROM ({CHUNK_READINGS}))"
+)
 
 CLOCK_FEATURES = f"""
 SELECT r.seq, r.deviceid, r.timedate,

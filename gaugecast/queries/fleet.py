@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugecast.models.network import Network
 from gaugecast.models.trees import TreeEnsemble
@@ -76,6 +75,6 @@ class Fleet:
     def lay_out_chunks(self) -> str:
         """Write the table `chunk_lines` back out as the files that it records, and return their folder."""
         folder = scratch_path(self.spark, "chunks")
-        lines = self.table("chunk_lines").select(F.col("file_name").alias("_file"), F.col("line_no").alias("_row"), "line")
+        lines = self.table("chunk_lines").withColumnsRenamed({"file_name": "_file", "line_no": "_row"})
         write_named_files(lines, folder, "text")
         return folder

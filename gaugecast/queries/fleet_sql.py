@@ -40,7 +40,7 @@ def cleaned(table: str, names: tuple[str, ...] = MEASURES) -> str:
 
 def split_group(time: str) -> str:
     """The date split of a time."""
-    return f"CASE WHEN {time} < DATE '2025-05-01' THEN 'train' WHEN {time} < DATE '2025-07-01' THEN 'val' ELSE 'test' END"
+    return f"if({time} < DATE '2025-05-01', 'train', if({time} < DATE '2025-07-01', 'val', 'test'))"
 
 
 IDENTIFIED = f"(FROM {cleaned('readings')} WHERE deviceid IS NOT NULL)"

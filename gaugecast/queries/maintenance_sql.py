@@ -12,7 +12,9 @@ from gaugecast.queries.fleet_sql import (
     enriched,
 )
 
-_NEW_ROWS = "(SELECT DISTINCT * FROM late_readings WHERE seq NOT IN (SELECT seq FROM readings) AND deviceid IS NOT NULL)"
+_NEW_ROWS = """(
+    SELECT DISTINCT * FROM late_readings WHERE seq NOT IN (SELECT seq FROM readings) AND deviceid IS NOT NULL
+)"""
 _ALL_ROWS = f"(FROM readings UNION ALL FROM {_NEW_ROWS})"
 
 READINGS_WITH_POSITION = f"""

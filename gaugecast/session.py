@@ -12,6 +12,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Telemetry packs about eight bytes to the row, so even small files are worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Recording the Python call site of every expression slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

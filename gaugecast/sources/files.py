@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from gaugecast.errors import OccupiedOutputError
+
 _CONCURRENT_MOVES = 16
 
 
@@ -51,7 +53,7 @@ def require_only(spark: SparkSession, folder: str, expected: str) -> None:
     """Refuse to go on if a location about to be written over holds names that do not match `expected`."""
     strangers = [name for name in find(spark, folder, "*") if not re.fullmatch(rf"{expected}|\..*", name, re.DOTALL)]
     if strangers or is_file(spark, folder):
-        raise FileExistsError(f"{folder} holds something other than this job's earlier output")
+        raise OccupiedOutputError(f"{folder} holds something other than this job's earlier output")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

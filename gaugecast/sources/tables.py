@@ -59,7 +59,7 @@ def read_table(spark: SparkSession, location: str, arrival: str | None = None) -
     return _numbered(rows.drop(_BAD), arrival)
 
 
-def run_on_readable(spark: SparkSession, location: str, job: Callable[[Input], T], arrival: str = "seq") -> T:
+def run_on_readable(spark: SparkSession, location: str, job: Callable[[Input], T], arrival: str | None = "seq") -> T:
     """Run a job on a table, reporting and leaving out whole any file that cannot be read.
 
     CSV files are checked beforehand. Parquet is rarely damaged and costly to check, so it is examined
@@ -119,7 +119,7 @@ def _damaged_parquet_files(rows: DataFrame) -> DataFrame:
     return listed.select(_plain_path(F.col("path")).alias(_FILE)).join(intact, _FILE, "left_anti")
 
 
-def _without_files(rows: DataFrame, damaged: DataFrame, arrival: str) -> Input:
+def _without_files(rows: DataFrame, damaged: DataFrame, arrival: str | None) -> Input:
     damaged = materialize(damaged)
     names = lookup_table(damaged)
     device = F.col("deviceid") if "deviceid" in rows.columns else F.lit(None).cast("string")

@@ -68,7 +68,9 @@ class ClosedDays:
         )
 
 
-def publish_closed_days(readings: DataFrame, output: str, grace_hours: int = 6, quorum: float = 0.2) -> DataStreamWriter:
+def publish_closed_days(
+    readings: DataFrame, output: str, grace_hours: int = 6, quorum: float = 0.2
+) -> DataStreamWriter:
     """Append each day's summaries once the share `quorum` of a batch's devices is `grace_hours` past its end."""
 
     def take(batch: DataFrame, batch_id: int) -> None:

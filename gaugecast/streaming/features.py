@@ -54,10 +54,9 @@ def keep_reporting_spells(readings: DataFrame, table: str, max_gap_minutes: int
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Readings within one interval as long as the gap are sure to share a spell.
-        pieces = (
-            timed(batch)
-            .groupBy("deviceid", F.floor(epoch_seconds() / max_gap))
-            .agg(F.min("timedate").alias("start_time"), F.max("timedate").alias("end_time"), F.count("*").alias("n_readings"))
+        intervals = timed(batch).groupBy("deviceid", F.floor(epoch_seconds() / max_gap))
+        pieces = intervals.agg(
+            F.min("timedate").alias("start_time"), F.max("timedate").alias("end_time"), F.count("*").alias("n_readings")
         )
         DeviceStore(batch.sparkSession, table).upsert(
             _join_spells(pieces, max_gap),
@@ -93,6 +92,10 @@ def _join_spells(spells: DataFrame, max_gap_seconds: int) -> DataFrame:
     return (
         spells.withColumn("spell", F.sum(starts_anew).over(in_order))
         .groupBy("deviceid", "spell")
-        .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("n_readings").alias("n_readings"))
+        .agg(
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.sum("n_readings").alias("n_readings"),
+        )
         .drop("spell")
     )

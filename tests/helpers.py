@@ -48,7 +48,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     expected = pa.table({field.name: expected[field.name].cast(field.type) for field in actual.schema})
 
     sortable = [field for field in actual.schema if not pa.types.is_nested(field.type)]
-    order = [(field.name, "ascending") for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))]
+    sortable.sort(key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in sortable]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         differing = np.flatnonzero(~_agree(actual[name], expected[name]))
@@ -61,6 +62,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _agree(actual: pa.ChunkedArray, expected: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_list(actual.type) and pa.types.is_floating(actual.type.value_type):
+        return _agree(pc.list_flatten(actual), pc.list_flatten(expected)).reshape(len(actual), -1).all(axis=1)
     if not pa.types.is_floating(actual.type):
         return np.array([a == b for a, b in zip(actual.to_pylist(), expected.to_pylist())], bool)
     tolerance = SINGLE_PRECISION_TOLERANCE if actual.type == pa.float32() else TOLERANCE

@@ -37,7 +37,8 @@ def write_daily_table(spark: SparkSession, enriched: str, output: str) -> DataFr
 def build_daily_store(spark: SparkSession, readings: str, devices: str, weather: str, table: str) -> None:
     """Go straight from readings to a daily table kept by device, which later deliveries can be merged into."""
     days = _days_of(read_readings(spark, readings), devices, weather)
-    DeviceStore(spark, table).upsert(days, DAY_KEY)
+    unmerged = {"n_new": F.lit(0).cast("long"), "inserted": F.lit(False)}
+    DeviceStore(spark, table).upsert(days.withColumns(unmerged), DAY_KEY)
 
 
 def merge_into_daily_store(

@@ -25,7 +25,7 @@ from gaugecast.queries.streams_sql import DAILY_SUMMARIES, ROLLING_FEATURES
 _HAS_ROLE = "period = 'train' AND isfinite(x2) OR period IN ('val', 'test')"
 _FILLED = f"coalesce({finite('#::DOUBLE')}, 0) AS #"
 
-TYPED_WEATHER = f"FROM {cleaned('weather', WEATHER)}"
+TYPED_WEATHER = f"FROM {cleaned('weather', ('latitude', 'longitude', *WEATHER))}"
 
 CHUNK_DATA_LINES = """
 FROM chunk_lines WHERE line <> '' AND file_name GLOB 'data_chunk_*.csv'

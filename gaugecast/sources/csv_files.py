@@ -61,11 +61,15 @@ class CsvFiles:
         return [row.name for row in sorted(found, key=lambda row: (row.place, row.name))]
 
 
+def source_file(identify_by: str = "file_name") -> Column:
+    """The `file_name` or `file_path` that a row was read from, without Spark's URL escapes."""
+    return F.url_decode(F.replace(F.col(f"_metadata.{identify_by}"), F.lit("+"), F.lit("%2B")))
+
+
 def file_lines(text: DataFrame, identify_by: str = "file_name") -> DataFrame:
-    """Give the rows of a batch or streaming text source their file and the start of their split."""
-    escaped = F.replace(F.col(f"_metadata.{identify_by}"), F.lit("+"), F.lit("%2B"))
+    """Give the rows of a text source their file and the start of their split."""
     return text.select(
-        F.url_decode(escaped).alias("file_name"),
+        source_file(identify_by).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )

@@ -71,15 +71,15 @@ class Store(ABC):
         """Tell whether the numbered change, or a later one, is already in the store."""
         return self.last_change is not None and change <= self.last_change
 
-    def scan(self, **options: str) -> DataFrame:
-        """All complete rows, with the partition columns BATCH and PART."""
+    def scan(self, *metadata: Column, **options: str) -> DataFrame:
+        """All complete rows, with the partition columns BATCH and PART and any columns made from `_metadata`."""
         if not self.batches:
             raise MissingInputError(f"nothing has been stored at {self.path}")
         reader = self.spark.read.schema(self._schema()).options(basePath=self.path, **options)
-        rows = reader.parquet(*(f"{self.path}/{BATCH}={batch}" for batch in self.batches))
+        rows = reader.parquet(*(f"{self.path}/{BATCH}={batch}" for batch in self.batches)).select("*", *metadata)
         if self._state.staged is None:
             return rows
-        staged = self._staged_rows()
+        staged = self._staged_rows().select("*", *metadata)
         return rows.join(staged.select(BATCH, PART).distinct(), [BATCH, PART], "left_anti").unionByName(staged)
 
     def read(self, batch_column: str | None = None) -> DataFrame:

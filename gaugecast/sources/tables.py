@@ -84,10 +84,10 @@ def _holds_csv(spark: SparkSession, location: str) -> bool:
 
 
 def _scan_parquet(spark: SparkSession, location: str, **options: str) -> DataFrame:
-    store = DeviceStore(spark, location)
-    rows = store.scan(**options) if store.batches else spark.read.options(**options).parquet(location)
-    origin = {_FILE: _plain_path(F.col("_metadata.file_path")), _LINE: F.col("_metadata.row_index")}
-    return with_canonical_names(rows.withColumns(origin).drop(BATCH, PART))
+    origin = _plain_path(F.col("_metadata.file_path")).alias(_FILE), F.col("_metadata.row_index").alias(_LINE)
+    if (store := DeviceStore(spark, location)).batches:
+        return store.scan(*origin, **options).drop(BATCH, PART)
+    return with_canonical_names(spark.read.options(**options).parquet(location).select("*", *origin))
 
 
 def _scan_csv(spark: SparkSession, location: str) -> DataFrame:

@@ -7,27 +7,36 @@ from gaugecast.functions.clock import date_of
 from gaugecast.operators.deliveries import latest_readings
 from gaugecast.operators.weather import attach_weather
 from gaugecast.schema import READING_KEY, identified
+from gaugecast.session import side_by_side
 from gaugecast.sources import chunks
-from gaugecast.sources.csv_files import CsvFiles, file_lines
+from gaugecast.sources.csv_files import source_file
 from gaugecast.sources.stores import DeviceStore, MonthlyStore, PlainStore
 from gaugecast.streaming.runner import for_each_batch
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def ingest_chunks(
-    spark: SparkSession, folder: str, store: str, quarantine: str, max_files_per_batch: int | None = None
+    spark: SparkSession, folder: str, store: str, quarantine: str, files_per_batch: int = chunks.FILES_PER_COMMIT
 ) -> DataStreamWriter:
-    """Watch a folder for CSV chunks, store their good lines by device and quarantine the bad ones."""
-
-    def load(lines: DataFrame, batch_id: int) -> None:
-        judged = chunks.judge_lines(CsvFiles.from_lines(lines))
-        PlainStore(lines.sparkSession, quarantine).append(chunks.bad_lines(judged), batch_id)
-        DeviceStore(lines.sparkSession, store).append(identified(chunks.good_rows(judged)), batch_id)
+    """Watch a folder for CSV chunks, store their good lines by device and quarantine the bad ones.
+
+    The stream carries the names of new files. Their lines are read as in a batch load, each by its own header.
+    """
+
+    def load(arrivals: DataFrame, batch_id: int) -> None:
+        names = [row.file_name for row in arrivals.distinct().collect()]
+        lines = chunks.judge_lines(chunks.read_chunks(spark, folder, names))
+        side_by_side(
+            spark,
+            lambda: PlainStore(spark, quarantine).append(chunks.bad_lines(lines), batch_id),
+            lambda: DeviceStore(spark, store).append(identified(chunks.good_rows(lines)), batch_id),
+        )
 
     # A chunk that is moved into the folder keeps its old modification time, and must still be read.
-    reader = spark.readStream.options(pathGlobFilter=chunks.CHUNK_PATTERN, maxFileAge="36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return for_each_batch(file_lines(reader.text(folder)), store, load)
+    options = {"pathGlobFilter": chunks.CHUNK_PATTERN, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    new_files = spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options)
+    return for_each_batch(new_files.select(source_file().alias("file_name")), store, load)
 
 
 def keep_latest_readings(readings: DataFrame, table: str) -> DataStreamWriter:

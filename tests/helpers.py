@@ -1,12 +1,17 @@
 """Building small tables, running DuckDB over them, and comparing results."""
 
 import datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.schema import READING_COLUMNS, READING_SCHEMA
@@ -32,6 +37,39 @@ def values(rows: DataFrame, name: str, order: str = "seq") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
 
+def write_files(folder: Path, **contents: str) -> str:
+    """Write each text as `<name>.csv`, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    for name, text in contents.items():
+        (folder / f"{name}.csv").write_text(text)
+    return str(folder)
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files of a store."""
+    return set(folder.glob("_batch=*/_part=*/*.parquet"))
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def crashing(owner: object, method: str, on_call: int = 1) -> Iterator[None]:
+    """Expect the block to be cut short, as by a crash, when it makes the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def crash_once(*args, **kwargs):
+        if next(calls) == on_call:
+            raise RuntimeError("simulated crash")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, crash_once), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with a view for each Parquet table of a folder."""
     with duckdb.connect() as connection:

@@ -7,8 +7,6 @@ a line's number. Deliveries are therefore read as text and taken apart with thes
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugecast.functions.values import not_nan
-
 # One RFC 4180 field. Possessive quantifiers keep matching linear on long noise.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
@@ -30,20 +28,16 @@ def unquote(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def parse(text: Column, kind: str) -> Column:
-    """The text as a value of the given type; null if it is misspelt or means NaN.
-
-    Times keep their wall clock: a trailing zone is ignored.
-    """
-    return not_nan(_typed(text, kind)) if kind == "double" else _typed(text, kind)
-
-
 def is_misspelt(text: Column, kind: str) -> Column:
     """Whether the text is there but is no value of the given type."""
-    return text.isNotNull() & _typed(text, kind).isNull()
+    return text.isNotNull() & parse(text, kind).isNull()
+
 
+def parse(text: Column, kind: str) -> Column:
+    """The text as a value of the given type, or null if it is misspelt.
 
-def _typed(text: Column, kind: str) -> Column:
+    Times keep their wall clock: a trailing zone is ignored.
+    """
     match kind:
         case "string":
             return text

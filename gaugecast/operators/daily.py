@@ -18,6 +18,7 @@ def collapse_days(rows: DataFrame, counted: bool = False) -> DataFrame:
 
     Takes raw or enriched readings; rows without a device or time are dropped. The device type and the
     period label are those of the day's first row. `counted` adds the number of rows as `n_readings`.
+    Enriched readings know their order, so only partial sums are shuffled. Others are numbered first.
     """
     defaults = {"devicetype": 0, "period": None}
     rows = timed(conform(rows, required=("deviceid", "timedate", "t1", "t2", "x2"), defaults=defaults))

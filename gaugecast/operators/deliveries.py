@@ -15,7 +15,7 @@ def unseen_rows(delivery: DataFrame, known: DataFrame) -> DataFrame:
     """
     first, last = delivery.agg(F.min("seq"), F.max("seq")).first()
     overlap = known.select("seq").filter(F.col("seq").between(first, last))
-    return delivery.distinct().join(overlap, "seq", "left_anti")
+    return delivery.dropDuplicates(["seq"]).join(overlap, "seq", "left_anti")
 
 
 def series_with_new_rows(known: DataFrame, new_rows: DataFrame) -> DataFrame:

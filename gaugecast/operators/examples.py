@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.functions.clock import split_by_date, year_and_month
 from gaugecast.functions.values import column, finite, finite_or_zero, is_finite, numeric_columns
-from gaugecast.operators.features import history_columns
+from gaugecast.operators.features import READING_NUMBER, history_columns
 from gaugecast.schema import TARGET, conform, identified, present
 from gaugecast.sources.scratch import materialize, small_table
 
@@ -18,7 +18,7 @@ CATEGORIES = ("devicetype", "period_type")
 
 # Features are chosen by exclusion: every numeric column is one unless it is the label or listed here.
 NOT_READING_FEATURES = (
-    *("seq", "weather_row", "row_pos", "run"),
+    *("seq", "weather_row", "row_pos", "position", "run", "line_no", READING_NUMBER),
     *("devicetype", "latitude", "longitude", "year", "month", "day", "hour"),
 )
 NOT_DAILY_FEATURES = ("year", "month", "n_readings", "n_new", *CATEGORIES)

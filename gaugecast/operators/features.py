@@ -1,14 +1,14 @@
 """Per-reading features: weather, calendar columns, and rolling means and lags counted in rows."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugecast.functions.clock import calendar_features
 from gaugecast.functions.values import column
-from gaugecast.operators.rolling import TrailingMean, columns_with_extremes, with_trailing_means
-from gaugecast.operators.series import OFFSET, BlockPlan, block_window, cut_series, without_context
+from gaugecast.operators.rolling import columns_with_extremes, trailing_mean
+from gaugecast.operators.series import BLOCK, OFFSET, BlockPlan, block_window, cut_series, without_context
 from gaugecast.operators.weather import attach_weather
 from gaugecast.schema import (
     ENRICHED_ORDER,
@@ -25,38 +25,42 @@ from gaugecast.schema import (
 from gaugecast.session import side_by_side
 
 # A reading's place in its device's series. Copies made by a repeated station-day share it.
-READING_NUMBER = "_reading_number"
+READING_NUMBER = "reading_no"
 
 # How many earlier rows can influence a row's features.
 MEASURE_LOOK_BACK = ROWS_PER_DAY
 ENRICHED_LOOK_BACK = ROWS_PER_THREE_DAYS - 1
 
+_GROUP = "_device_group"
+
 
 def history_columns(measure: str) -> tuple[str, str]:
     """The names of a measure's rolling mean and lag."""
     return f"{measure}_roll_mean_1h", f"{measure}_lag_24h"
 
 
-def enrich(readings: DataFrame, stations: DataFrame, weather: DataFrame, numbered: bool = False) -> DataFrame:
-    """Add weather, calendar, rolling and lag columns to every reading that names its device.
+def enrich(
+    readings: DataFrame, stations: DataFrame, weather: DataFrame, device_group: Column | None = None
+) -> DataFrame:
+    """Add weather, calendar, rolling and lag columns and READING_NUMBER to every reading that names its device.
 
     `stations` is the station map. Unknown columns pass through, and absent measures get no features.
-    Devices without a station keep their rows, with null weather. `numbered` adds READING_NUMBER, which
-    saves a daily collapse that follows directly from ordering the rows again.
+    Devices without a station keep their rows, with null weather. Given a store's `device_group`, the rows
+    come out partitioned so that the store can write them without another shuffle.
     """
     readings = identified(conform(readings, required=("deviceid", *TIME_ORDER)))
     joined, blocks, extreme_measures, extreme_weather = side_by_side(
         readings.sparkSession,
         lambda: attach_weather(readings, stations, weather),
         lambda: BlockPlan.measure(readings, TIME_ORDER, ENRICHED_LOOK_BACK),
-        lambda: columns_with_extremes(readings, present(readings, (*MEASURES, *WEATHER_MEASURES))),
-        lambda: columns_with_extremes(weather, present(weather, WEATHER_MEASURES)),
+        lambda: _extreme_columns(readings),
+        lambda: _extreme_columns(weather),
     )
-    window, extreme = block_window(present(joined, ENRICHED_ORDER)), extreme_measures | extreme_weather
-    rows = _with_history(blocks.cut(joined), present(joined, WEATHER_MEASURES), window, extreme)
-    if numbered:
-        rows = rows.withColumn(READING_NUMBER, F.col(OFFSET) + F.dense_rank().over(block_window(TIME_ORDER)))
-    rows = without_context(rows)
+    rows = blocks.cut(joined)
+    if device_group is not None:
+        rows = rows.withColumn(_GROUP, device_group).repartition(_GROUP, BLOCK)
+    window = block_window(present(rows, ENRICHED_ORDER), within=present(rows, [_GROUP]))
+    rows = without_context(_with_history(rows, window, extreme_measures | extreme_weather)).drop(_GROUP)
 
     # Calendar columns are computed last, so that they are not carried through the shuffle.
     calendar = calendar_features()
@@ -67,22 +71,29 @@ def enrich(readings: DataFrame, stations: DataFrame, weather: DataFrame, numbere
 def measure_history(readings: DataFrame) -> DataFrame:
     """Add each measure's one-hour rolling mean and 24-hour lag to readings, without any weather."""
     readings = identified(conform(readings, required=("deviceid", *TIME_ORDER)))
-    extreme = columns_with_extremes(readings, present(readings, MEASURES))
-    blocks = cut_series(readings, TIME_ORDER, MEASURE_LOOK_BACK)
-    return without_context(_with_history(blocks, (), block_window(TIME_ORDER), extreme))
+    blocks, extreme = side_by_side(
+        readings.sparkSession,
+        lambda: cut_series(readings, TIME_ORDER, MEASURE_LOOK_BACK),
+        lambda: _extreme_columns(readings),
+    )
+    return without_context(_with_history(blocks, block_window(TIME_ORDER), extreme)).drop(READING_NUMBER)
 
 
-def _with_history(
-    rows: DataFrame, weather_measures: Sequence[str], window: WindowSpec, extreme: Collection[str]
-) -> DataFrame:
-    lags, means, added = {}, [], []
-    for measure in present(rows, MEASURES):
+def _extreme_columns(rows: DataFrame) -> set[str]:
+    return columns_with_extremes(rows, present(rows, (*MEASURES, *WEATHER_MEASURES)))
+
+
+def _with_history(blocks: DataFrame, window: WindowSpec, extreme: Collection[str]) -> DataFrame:
+    """Add all that depends on earlier rows, in two passes over the sorted blocks."""
+    totals, history = {"_previous_seq": F.lag("seq").over(window)}, {}
+    for measure in present(blocks, MEASURES):
         mean_name, lag_name = history_columns(measure)
-        means.append(TrailingMean(mean_name, measure, ROWS_PER_HOUR))
-        lags[lag_name] = F.lag(measure, ROWS_PER_DAY).over(window)
-        added += [mean_name, lag_name]
-    for measure in weather_measures:
-        means.append(TrailingMean(f"weather_{measure}_roll_3d", measure, ROWS_PER_THREE_DAYS))
-        added.append(means[-1].name)
-    layout = dict.fromkeys([*rows.columns, *added])
-    return with_trailing_means(rows.withColumns(lags), means, window, extreme).select(*map(column, layout))
+        needed, history[mean_name] = trailing_mean(measure, ROWS_PER_HOUR, window, extreme)
+        history[lag_name] = F.lag(measure, ROWS_PER_DAY).over(window)
+        totals |= needed
+    for measure in present(blocks, WEATHER_MEASURES):
+        needed, history[f"weather_{measure}_roll_3d"] = trailing_mean(measure, ROWS_PER_THREE_DAYS, window, extreme)
+        totals |= needed
+    readings_so_far = F.count_if(~F.col("seq").eqNullSafe(F.col("_previous_seq")))
+    history[READING_NUMBER] = F.col(OFFSET) + readings_so_far.over(window.rowsBetween(Window.unboundedPreceding, 0))
+    return blocks.withColumns(totals).withColumns(history).drop(*totals)

@@ -21,11 +21,13 @@ _LARGEST_ORDINARY_VALUE = 10_000.0
 
 
 class TrailingMean(NamedTuple):
-    """The mean of the finite values of `source` in the last `size` rows, the current one included."""
+    """A mean in two steps: first add the columns `totals`, then compute `mean` from them.
 
-    name: str
-    source: str
-    size: int
+    Spark runs one window operator per step, however many means share it.
+    """
+
+    totals: dict[str, Column]
+    mean: Column
 
 
 def columns_with_extremes(rows: DataFrame, names: Sequence[str]) -> set[str]:
@@ -36,24 +38,21 @@ def columns_with_extremes(rows: DataFrame, names: Sequence[str]) -> set[str]:
     return {name for name, value in zip(names, largest) if (value or 0) > _LARGEST_ORDINARY_VALUE}
 
 
-def with_trailing_means(
-    rows: DataFrame, means: Sequence[TrailingMean], window: WindowSpec, extreme: Collection[str]
-) -> DataFrame:
-    """Add trailing means, null where a frame has no finite value. `extreme` is from `columns_with_extremes`."""
+def trailing_mean(source: str, size: int, window: WindowSpec, extreme: Collection[str]) -> TrailingMean:
+    """The mean of the finite values of `source` in the last `size` rows, the current one included.
+
+    It is null where there is none. `extreme` is the result of `columns_with_extremes`.
+    """
     so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    totals, results = {}, {}
-    for name, source, size in means:
-        summed, counted, value = f"_sum_{name}", f"_count_{name}", finite_or_zero(source)
-        totals[counted] = F.count(finite(source)).over(so_far)
-        if source in extreme:
-            run = _run_length(size)
-            totals[summed] = F.sum(value).over(window.rowsBetween(1 - run, 0))
-            frame_sum = reduce(add, (F.lag(summed, back, 0.0).over(window) for back in range(0, size, run)))
-        else:
-            totals[summed] = F.sum(value).over(so_far)
-            frame_sum = _growth(summed, size, window)
-        results[name] = F.try_divide(frame_sum, _growth(counted, size, window))
-    return rows.withColumns(totals).withColumns(results).drop(*totals)
+    summed, counted = f"_sum_{source}", f"_count_{source}"
+    if source in extreme:
+        run = _run_length(size)
+        summed_rows = window.rowsBetween(1 - run, 0)
+        frame_sum = reduce(add, (F.lag(summed, back, 0.0).over(window) for back in range(0, size, run)))
+    else:
+        summed_rows, frame_sum = so_far, _growth(summed, size, window)
+    totals = {summed: F.sum(finite_or_zero(source)).over(summed_rows), counted: F.count(finite(source)).over(so_far)}
+    return TrailingMean(totals, F.try_divide(frame_sum, _growth(counted, size, window)))
 
 
 def _growth(total: str, size: int, window: WindowSpec) -> Column:

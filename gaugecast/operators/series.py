@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.functions.clock import epoch_seconds
 from gaugecast.functions.values import column
-from gaugecast.session import setting, task_slots
+from gaugecast.session import setting, shuffle_partitions, task_slots
 from gaugecast.sources.scratch import materialize, small_table
 
 BLOCK = "_block"
@@ -93,9 +93,13 @@ def cut_series(
     return BlockPlan.measure(rows if sized_by is None else sized_by, order, look_back).cut(rows)
 
 
-def block_window(order: Sequence[str]) -> WindowSpec:
-    """The window over one block of one device's series."""
-    return Window.partitionBy("deviceid", BLOCK).orderBy(*(F.asc_nulls_last(name) for name in order))
+def block_window(order: Sequence[str], within: Sequence[str] = ()) -> WindowSpec:
+    """The window over one block of one device's series.
+
+    If rows are already partitioned by BLOCK and by columns that follow from the device, naming those as
+    `within` saves shuffling them again.
+    """
+    return Window.partitionBy(*within, "deviceid", BLOCK).orderBy(*map(F.asc_nulls_last, order))
 
 
 def without_context(blocks: DataFrame) -> DataFrame:
@@ -126,7 +130,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
 def _block_rows(rows: DataFrame, total: int) -> int:
     spark = rows.sparkSession
-    tasks = max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(task_slots(spark), shuffle_partitions(spark))
     return max(setting(spark, "minBlockRows"), total // min(_BLOCKS_PER_TASK * tasks, _MAX_BLOCKS) + 1)
 
 

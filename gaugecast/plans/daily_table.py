@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from gaugecast.functions.clock import date_of
 from gaugecast.operators.daily import collapse_days
 from gaugecast.operators.deliveries import series_with_new_rows, unseen_rows
-from gaugecast.operators.features import enrich
+from gaugecast.operators.features import READING_NUMBER, enrich
 from gaugecast.plans.enrichment import read_stations_and_weather
 from gaugecast.plans.raw_tables import read_readings
 from gaugecast.schema import DAY_KEY
 from gaugecast.sources.exports import write_csv
 from gaugecast.sources.scratch import materialize
 from gaugecast.sources.stores import DeviceStore
-from gaugecast.sources.tables import run_on_readable
+from gaugecast.sources.tables import Input, run_on_readable
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def write_daily_table(spark: SparkSession, enriched: str, output: str) -> DataFr
 
     Unreadable files are reported and left out. Nothing is written if there is no day.
     """
-    days = run_on_readable(spark, enriched, lambda source: materialize(collapse_days(source.rows)))
+    days = run_on_readable(spark, enriched, _collapse_readable)
     if n_days := days.count():
         write_csv(days, output)
         log.info("Wrote the daily table to %s: %d rows, %d columns", output, n_days, len(days.columns))
@@ -58,6 +58,12 @@ def merge_into_daily_store(
     DeviceStore(spark, table).upsert(_days_of(series, devices, weather).join(changes, DAY_KEY), DAY_KEY)
 
 
+def _collapse_readable(source: Input) -> DataFrame:
+    # A skipped file leaves holes in the stored numbering.
+    rows = source.rows if source.skipped.isEmpty() else source.rows.drop(READING_NUMBER)
+    return materialize(collapse_days(rows))
+
+
 def _days_of(readings: DataFrame, devices: str, weather: str) -> DataFrame:
     stations, reports = read_stations_and_weather(readings.sparkSession, devices, weather)
-    return collapse_days(enrich(readings, stations, reports, numbered=True))
+    return collapse_days(enrich(readings, stations, reports))

@@ -44,7 +44,8 @@ def enrich_new_devices(spark: SparkSession, readings: str, devices: str, weather
             if rows.isEmpty():
                 log.info("All devices are already enriched")
                 return skipped
-        target.append(enrich(rows, *read_stations_and_weather(spark, devices, weather)))
+        stations, reports = read_stations_and_weather(spark, devices, weather)
+        target.append(enrich(rows, stations, reports, target.device_group()), gathered=True)
         return skipped
 
     return run_on_readable(spark, readings, enrich_readable)

@@ -7,6 +7,7 @@ from gaugecast.errors import NoTrainingRowsError
 from gaugecast.functions.values import column, nan_as_null
 from gaugecast.operators import clock_features, scaling
 from gaugecast.operators.examples import first_devices
+from gaugecast.operators.features import READING_NUMBER
 from gaugecast.operators.weather import nearest_reporting_weather
 from gaugecast.plans.daily_table import write_daily_table
 from gaugecast.plans.end_to_end import daily_table_from_chunks
@@ -32,7 +33,7 @@ def nearest_reporting_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of readings with weather, calendar, rolling and lag columns."""
-    return DeviceStore(spark, Fleet(spark, data_dir).store_enriched()).read()
+    return DeviceStore(spark, Fleet(spark, data_dir).store_enriched()).read().drop(READING_NUMBER)
 
 
 def collapse_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,13 +42,13 @@ class Fleet:
         """Each registered device's nearest weather station."""
         return station_map(self.table("devices"), self.table("weather"))
 
-    def enriched(self, numbered: bool = False) -> DataFrame:
+    def enriched(self) -> DataFrame:
         """The readings with weather, calendar, rolling and lag columns."""
-        return enrich(self.readings(), self.stations(), self.table("weather"), numbered)
+        return enrich(self.readings(), self.stations(), self.table("weather"))
 
     def daily(self) -> DataFrame:
         """The enriched readings collapsed to device-days."""
-        return collapse_days(self.enriched(numbered=True))
+        return collapse_days(self.enriched())
 
     def reading_examples(self) -> Examples:
         """The input of the per-reading models."""

@@ -12,6 +12,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM only interprets longer methods, so very wide rows are faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A year of one device's readings fits in a window's in-memory buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
     # Telemetry packs about eight bytes to the row, so even small files are worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of every expression slows down the building of wide plans.
@@ -21,9 +26,9 @@ SESSION_DEFAULTS = {
 
 # Each can be overridden as spark.gaugecast.<name>. They choose between plans and never change results.
 SETTING_DEFAULTS = {
-    "minBlockRows": 25_000,
+    "minBlockRows": 8_000,
     "broadcastBytes": 16 * 1024 * 1024,
-    "broadcastRows": 2_000_000,
+    "broadcastRows": 1_000_000,
     "stationScanLimit": 512,
 }
 
@@ -44,6 +49,11 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return into how many partitions a shuffle divides its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once and return their results, so that one's Spark jobs fill another's pauses."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -3,7 +3,7 @@
 Files are read as splittable text, so a huge file is spread over many tasks like any other.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, count
 
@@ -82,7 +82,37 @@ def has_column(name: str) -> Column:
 
 def field(name: str | Column) -> Column:
     """A record's text in the first column of that name; null if it is empty or the file lacks the column."""
-    return csv_text.unquote(F.get("fields", (F.array_position("columns", name) - 1).cast("int")))
+    return csv_text.unquote(_raw_field(name))
+
+
+class TypedRecords:
+    """Records of which some columns have been read as given types.
+
+    Finding, unquoting and typing the fields are separate steps. As one expression they would be repeated
+    so often that the generated code became too long for the JVM to compile.
+    """
+
+    def __init__(self, records: DataFrame, kinds: Mapping[str, str]):
+        self._slots = {name: f"field{place}" for place, name in enumerate(kinds)}
+        self.rows = (
+            records.withColumn("_raw", self._step(_raw_field))
+            .withColumn("_texts", self._step(lambda name: csv_text.unquote(self._get("_raw", name))))
+            .withColumn("_values", self._step(lambda name: csv_text.parse(self._get("_texts", name), kinds[name])))
+        )
+
+    def value(self, name: str) -> Column:
+        """The column's value on `rows`; null if it is empty, misspelt or absent from the file."""
+        return self._get("_values", name)
+
+    def is_misspelt(self, name: str) -> Column:
+        """Whether the column holds text that is no value of its type."""
+        return self._get("_texts", name).isNotNull() & self.value(name).isNull()
+
+    def _step(self, compute: Callable[[str], Column]) -> Column:
+        return evaluated_once(F.struct(*(compute(name).alias(slot) for name, slot in self._slots.items())))
+
+    def _get(self, step: str, name: str) -> Column:
+        return F.col(step)[self._slots[name]]
 
 
 def is_malformed() -> Column:
@@ -94,7 +124,8 @@ def infer_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """Type undeclared columns: double if all their values are numbers, otherwise string."""
     if not names:
         return {}
-    (holds_text,) = records.agg(*(F.bool_or(csv_text.is_misspelt(field(name), "double")) for name in names)).collect()
+    as_numbers = TypedRecords(records, dict.fromkeys(names, "double"))
+    (holds_text,) = as_numbers.rows.agg(*(F.bool_or(as_numbers.is_misspelt(name)) for name in names)).collect()
     return {name: "string" if is_text else "double" for name, is_text in zip(names, holds_text)}
 
 
@@ -117,6 +148,10 @@ def with_arrival_order(rows: DataFrame, name: str) -> DataFrame:
     return rows.join(ranks, "file_name").select(arrival.alias(name), "*").drop("_file_rank", *LINE_KEY)
 
 
+def _raw_field(name: str | Column) -> Column:
+    return F.get("fields", (F.array_position("columns", name) - 1).cast("int"))
+
+
 def _describe_splits(lines: DataFrame) -> DataFrame:
     """For each split of each file: what turns its row ids into line numbers, and the file's header."""
     text_id = F.when(F.col("line") != "", F.col("_id"))
@@ -139,7 +174,7 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
 def _header_names(header: Column) -> Column:
     def spelled(raw: Column) -> Column:
         name = F.coalesce(csv_text.unquote(raw), F.lit(""))
-        keys = (F.when(F.lower(name) == key, CSV_SPELLING[key]) for key in ("deviceid", "timedate"))
+        keys = (F.when(name.rlike(rf"(?i)\A{key}\z"), CSV_SPELLING[key]) for key in ("deviceid", "timedate"))
         return F.coalesce(*keys, name)
 
     return F.coalesce(F.transform(csv_text.split_fields(header), spelled), F.array())

@@ -5,6 +5,7 @@ Beside the data lies a journal that says which batches are complete. A write tha
 therefore invisible and can simply be run again. One job writes to a store at a time.
 """
 
+import math
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -17,13 +18,15 @@ from pyspark.sql.types import StructType
 from gaugecast.errors import MissingInputError
 from gaugecast.operators.lookup import join_matching_nulls, lookup_table
 from gaugecast.schema import present
-from gaugecast.session import task_slots
+from gaugecast.session import shuffle_partitions, task_slots
 from gaugecast.sources.files import Journal, OwnFolder
 from gaugecast.sources.scratch import materialize
 
 BATCH = "_batch"
 PART = "_part"
 
+_GROUPS_PER_PARTITION = 8
+
 # Rows are sorted within each file by those of these columns that the table has.
 _FILE_ORDER = ("deviceid", "row_pos", "date", "timedate", "seq", "weather_row", "file_name", "line_no")
 
@@ -91,15 +94,16 @@ class Store(ABC):
         """The stored rows of only those partitions that `rows` would belong to."""
         return self._scan_parts_of(rows).drop(BATCH, PART)
 
-    def append(self, rows: DataFrame, change: int | None = None) -> None:
+    def append(self, rows: DataFrame, change: int | None = None, gathered: bool = False) -> None:
         """Add rows as the next batch, without touching stored files.
 
         `change` is a rising number, such as a stream's batch id. A change that is offered again is ignored.
+        `gathered` says that each task already holds rows of only a few partitions, which saves a shuffle.
         """
         if change is not None and self.has_applied(change):
             return
         batch = self.next_batch
-        writer = self._clustered(rows, [PART]).write.partitionBy(PART)
+        writer = self._clustered(rows, [PART], shuffle=not gathered).write.partitionBy(PART)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path}/{BATCH}={batch}")
         self._commit(rows, change, batches=[*self.batches, batch])
 
@@ -163,9 +167,10 @@ class Store(ABC):
     def _staged_rows(self) -> DataFrame:
         return self.spark.read.schema(self._schema()).parquet(f"{self.path}/{self._state.staged}")
 
-    def _clustered(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+    def _clustered(self, rows: DataFrame, folders: list[str], shuffle: bool = True) -> DataFrame:
         """Gather each partition's rows. Unlike a repartition, a rebalance splits a hot one over many tasks."""
-        return self._sorted(rows.withColumn(PART, self.part()).hint("rebalance", *folders), folders)
+        rows = rows.withColumn(PART, self.part())
+        return self._sorted(rows.hint("rebalance", *folders) if shuffle else rows, folders)
 
     @staticmethod
     def _sorted(rows: DataFrame, folders: list[str]) -> DataFrame:
@@ -201,6 +206,11 @@ class DeviceStore(Store):
     def part(self) -> Column:
         return self._bucket(F.col("deviceid"))
 
+    def device_group(self) -> Column:
+        """Groups of devices, each within one bucket, and numerous enough to fill all shuffle partitions evenly."""
+        per_bucket = math.ceil(_GROUPS_PER_PARTITION * shuffle_partitions(self.spark) / self._state.buckets)
+        return F.pmod(F.xxhash64("deviceid"), F.lit(self._state.buckets * per_bucket))
+
     def read_device(self, deviceid: str) -> DataFrame:
         """One device's rows in order, read from its bucket alone."""
         rows = self.scan().filter((F.col(PART) == self._bucket(F.lit(deviceid))) & (F.col("deviceid") == deviceid))

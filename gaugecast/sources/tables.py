@@ -11,15 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.errors import MissingInputError, UnreadableInputError
-from gaugecast.functions import csv_text
-from gaugecast.functions.values import column
+from gaugecast.functions.values import column, nan_as_null
 from gaugecast.operators.lookup import lookup_table
 from gaugecast.schema import COLUMN_TYPES, canonical_name, with_canonical_names
 from gaugecast.sources import files
 from gaugecast.sources.csv_files import (
     LINE_KEY,
     CsvFiles,
-    field,
+    TypedRecords,
     file_lines,
     infer_types,
     is_malformed,
@@ -97,16 +96,16 @@ def _scan_csv(spark: SparkSession, location: str) -> DataFrame:
     headers = csv.column_names()
     undeclared = [header for header in headers if canonical_name(header) not in COLUMN_TYPES]
     inferred = infer_types(csv.records.filter(~is_malformed()), undeclared)
+    kinds = {header: inferred.get(header) or COLUMN_TYPES[canonical_name(header)] for header in headers}
+    typed = TypedRecords(csv.records, kinds)
 
     values, bad = {}, is_malformed()
     for header in headers:
         name = unused_name(header, [*COLUMN_TYPES, *values]) if header in inferred else canonical_name(header)
-        kind = inferred.get(header) or COLUMN_TYPES[name]
-        value = csv_text.parse(field(header), kind)
-        values[name] = F.coalesce(values[name], value) if name in values else value
-        bad |= csv_text.is_misspelt(field(header), kind)
-    origin = {_FILE: F.col("file_name"), _LINE: F.col("line_no"), _BAD: bad}
-    return materialize(csv.records.select(*(value.alias(name) for name, value in (values | origin).items())))
+        values[name] = F.coalesce(values[name], typed.value(header)) if name in values else typed.value(header)
+        bad |= typed.is_misspelt(header)
+    values |= {_FILE: F.col("file_name"), _LINE: F.col("line_no"), _BAD: bad}
+    return materialize(nan_as_null(typed.rows.select(*(value.alias(name) for name, value in values.items()))))
 
 
 def _damaged_parquet_files(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def test_fields_are_split_by_strict_quoting(spark):
 @pytest.mark.parametrize(
     ("kind", "accepted", "refused"),
     [
-        ("double", {"1e2": 100, ".5": 0.5, "-INF": -math.inf, "NaN": None}, ["Infinity", " 1", "1d", "0x10", "1,5"]),
+        ("double", {"1e2": 100, ".5": 0.5, "-INF": -math.inf, "NaN": math.nan}, ["Infinity", " 1", "1d", "0x10", "1,5"]),
         ("int", {"7": 7, "7.0": 7, "-2147483648": -(2**31)}, ["7.5", "2147483648", "seven"]),
         (
             "timestamp_ntz",
@@ -66,7 +67,8 @@ def test_fields_are_split_by_strict_quoting(spark):
     ],
 )
 def test_values_are_read_by_strict_spelling(spark, kind, accepted, refused):
-    assert evaluate(spark, lambda text: csv_text.parse(text, kind), "string", *accepted) == list(accepted.values())
+    parsed = evaluate(spark, lambda text: csv_text.parse(text, kind), "string", *accepted)
+    np.testing.assert_equal(parsed, list(accepted.values()))
     misspelt = evaluate(spark, lambda text: csv_text.is_misspelt(text, kind), "string", None, *accepted, *refused)
     assert misspelt == [False] * (1 + len(accepted)) + [True] * len(refused)
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gaugecast.operators.rolling import TrailingMean, columns_with_extremes, with_trailing_means
+from gaugecast.operators.rolling import columns_with_extremes, trailing_mean
 from gaugecast.operators.series import BLOCK, OFFSET, block_window, cut_series, number_rows, without_context
 from gaugecast.schema import TIME_ORDER
 from gaugecast.sources.scratch import small_table
@@ -65,8 +65,8 @@ def test_a_whole_table_is_numbered_in_order(spark, configure):
 def trailing_means(spark, numbers, size):
     rows = make_readings(spark, *({"t1": number} for number in numbers))
     window = Window.partitionBy("deviceid").orderBy("seq")
-    extreme = columns_with_extremes(rows, ["t1"])
-    return values(with_trailing_means(rows, [TrailingMean("mean", "t1", size)], window, extreme), "mean")
+    totals, mean = trailing_mean("t1", size, window, columns_with_extremes(rows, ["t1"]))
+    return values(rows.withColumns(totals).withColumn("mean", mean), "mean")
 
 
 def test_trailing_means_skip_missing_and_infinite_values(spark):

@@ -1,4 +1,7 @@
-"""Missing and infinite numbers. NaN means missing, like null; a finite value is neither, nor infinite."""
+"""Naming columns, and telling numbers from missing and infinite values.
+
+NaN means missing, like null. A finite value is neither of these, nor infinite.
+"""
 
 import math
 
@@ -17,6 +20,11 @@ def column(value: Column | str) -> Column:
     return value if isinstance(value, Column) else F.col(quoted(value))
 
 
+def evaluated_once(value: Column) -> Column:
+    """Shield a costly expression from filters, which would be pushed below it and repeat it at every use."""
+    return F.explode(F.array(value))
+
+
 def finite(value: Column | str) -> Column:
     """The value where it is finite, otherwise null. Spark orders NaN above infinity."""
     value = column(value)

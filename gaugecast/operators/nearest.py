@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from gaugecast.functions.values import is_finite
+from gaugecast.functions.values import evaluated_once, is_finite
 from gaugecast.operators.lookup import lookup_table
 from gaugecast.session import setting
 from gaugecast.sources.scratch import materialize
@@ -37,7 +37,7 @@ def with_nearest_station(places: DataFrame, stations: DataFrame, within: Sequenc
     stations = distinct_stations(stations, within)
     limit = setting(places.sparkSession, "stationScanLimit")
     if not within and 0 < len(few := stations.limit(limit + 1).collect()) <= limit:
-        matched = places.withColumn("_best", F.when(is_located(), _best_of(few)))
+        matched = places.withColumn("_best", evaluated_once(F.when(is_located(), _best_of(few))))
     else:
         spot = [*within, *COORDINATES]
         best = _search_grid(places.filter(is_located()).select(*spot).distinct(), stations, list(within))

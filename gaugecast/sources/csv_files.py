@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugecast.functions import csv_text
+from gaugecast.functions.values import evaluated_once
 from gaugecast.operators.lookup import lookup_table
 from gaugecast.operators.series import number_rows
 from gaugecast.schema import CSV_SPELLING
@@ -136,11 +137,6 @@ def unused_name(name: str, taken: Iterable[str]) -> str:
     return next(candidate for candidate in candidates if candidate.lower() not in lowered)
 
 
-def evaluated_once(value: Column) -> Column:
-    """Shield a costly expression from filters, which would be pushed below it and repeat it at every use."""
-    return F.explode(F.array(value))
-
-
 def with_arrival_order(rows: DataFrame, name: str) -> DataFrame:
     """Replace file_name and line_no by one number that sorts as they do, placed first."""
     ranks = lookup_table(number_rows(rows.select("file_name").distinct(), ["file_name"], "_file_rank"))

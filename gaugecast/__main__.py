@@ -7,7 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from gaugecast.errors import JobError
-from gaugecast.plans import daily_table, end_to_end, enrichment, file_exports, forecasts, ingest, raw_tables
+from gaugecast.plans import daily_table, end_to_end, enrichment, file_exports, forecasts, ingest, raw_tables, training
 from gaugecast.session import build_session
 
 JOBS = (
@@ -15,6 +15,7 @@ JOBS = (
     file_exports.export_devices,
     ingest.partition_chunks,
     ingest.load_chunks,
+    ingest.stack_chunks,
     raw_tables.build_sorted_store,
     raw_tables.append_delivery,
     raw_tables.merge_delivery,
@@ -30,6 +31,9 @@ JOBS = (
     forecasts.trees_from_days,
     forecasts.network_from_readings,
     forecasts.network_from_days,
+    training.train_daily_trees,
+    training.train_reading_trees,
+    training.train_reading_network,
     forecasts.from_saved_models,
     end_to_end.daily_table_from_chunks,
     end_to_end.forecast_from_chunks,

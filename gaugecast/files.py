@@ -49,6 +49,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0"))
 
 
+def any_file(spark: SparkSession, path: str, suffix: str) -> str | None:
+    """Return one file at or anywhere under a path whose name has the suffix, without listing them all."""
+    system, location = _resolve(spark, path)
+    listing = system.listFiles(location, True)
+    while listing.hasNext():
+        if (found := listing.next().getPath().toString()).endswith(suffix):
+            return found
+    return None
+
+
 def require_only(spark: SparkSession, folder: str, expected: str) -> None:
     """Refuse to go on if a location about to be written over holds names that do not match `expected`."""
     strangers = [name for name in find(spark, folder, "*") if not re.fullmatch(rf"{expected}|\..*", name, re.DOTALL)]

@@ -21,7 +21,11 @@ def column(value: Column | str) -> Column:
 
 
 def evaluated_once(value: Column) -> Column:
-    """Shield a costly expression from filters, which would be pushed below it and repeat it at every use."""
+    """Make a costly expression a step of its own.
+
+    Filters are not pushed below it, where they would repeat it at every use. It also starts a new method
+    in the generated code, and the JVM compiles short methods much sooner.
+    """
     return F.explode(F.array(value))
 
 

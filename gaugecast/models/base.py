@@ -10,9 +10,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugecast import files
 from gaugecast.errors import ModelMismatchError
 from gaugecast.functions.values import column
-from gaugecast.sources import files
 
 # A model travels to every executor, so its weights or nodes are counted before it is loaded.
 MAX_MODEL_ENTRIES = 5_000_000

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugecast.sources.scratch import materialize
+from gaugecast.scratch import materialize
 
 _MAX_ITERATIONS = 300
 _SEEDS = range(42, 52)

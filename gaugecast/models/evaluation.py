@@ -11,7 +11,7 @@ from gaugecast.models.scoring import monthly_forecast
 from gaugecast.models.trees import TreeEnsemble
 from gaugecast.operators.examples import Examples
 from gaugecast.schema import MONTH_KEY
-from gaugecast.sources.scratch import materialize, small_table
+from gaugecast.scratch import materialize, small_table
 
 
 def error_by_device(examples: Examples, model: Model) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugecast.errors import ModelMismatchError
 from gaugecast.models.base import Model, Predictor, collect_model_table, read_model_details
 from gaugecast.operators.scaling import Scaler
-from gaugecast.sources.scratch import small_table
+from gaugecast.scratch import small_table
 
 NETWORK_TABLE_SCHEMA = "unit_id bigint, layer int, bias double, weights array<double>"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.errors import ModelMismatchError
 from gaugecast.models.base import Model, Predictor, collect_model_table, read_model_details
-from gaugecast.sources.scratch import small_table
+from gaugecast.scratch import small_table
 
 TREE_TABLE_SCHEMA = (
     "tree_id bigint, nodes array<struct<feature string, threshold double, low int, high int, leaf_value double>>"

@@ -11,7 +11,7 @@ from gaugecast.functions.clock import split_by_date, year_and_month
 from gaugecast.functions.values import column, finite, finite_or_zero, is_finite, numeric_columns
 from gaugecast.operators.features import READING_NUMBER, history_columns
 from gaugecast.schema import TARGET, conform, identified, present
-from gaugecast.sources.scratch import materialize, small_table
+from gaugecast.scratch import materialize, small_table
 
 DAILY_TARGET = "x2_mean"
 CATEGORIES = ("devicetype", "period_type")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugecast.functions.values import column, finite
 from gaugecast.operators.examples import is_scoring_period, is_training_period, reading_features
 from gaugecast.operators.scaling import MIN_DEVIATION
-from gaugecast.sources.scratch import small_table
+from gaugecast.scratch import small_table
 
 
 def drift(enriched: DataFrame) -> DataFrame:

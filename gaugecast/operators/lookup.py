@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from gaugecast import files
+from gaugecast.scratch import scratch_path
 from gaugecast.session import setting
-from gaugecast.sources import files
-from gaugecast.sources.scratch import scratch_path
 
 
 def lookup_table(table: DataFrame) -> DataFrame:

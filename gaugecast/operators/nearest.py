@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from gaugecast.functions.values import evaluated_once, is_finite
 from gaugecast.operators.lookup import lookup_table
+from gaugecast.scratch import materialize
 from gaugecast.session import setting
-from gaugecast.sources.scratch import materialize
 
 COORDINATES = ("latitude", "longitude")
 
-_GRID_SIDE = 4
-_STATIONS_PER_CELL = 48
+_GRID_SIDE = 8
+_STATIONS_PER_CELL = 96
 
 
 def is_located() -> Column:

@@ -8,7 +8,7 @@ from gaugecast.functions.values import is_finite
 from gaugecast.operators.examples import is_training_period
 from gaugecast.operators.lookup import lookup_table
 from gaugecast.schema import MEASURES, TARGET, timed
-from gaugecast.sources.scratch import materialize
+from gaugecast.scratch import materialize
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugecast.functions.clock import epoch_seconds
-from gaugecast.functions.values import column
+from gaugecast.functions.values import column, evaluated_once
+from gaugecast.scratch import materialize, small_table
 from gaugecast.session import setting, shuffle_partitions, task_slots
-from gaugecast.sources.scratch import materialize, small_table
 
 BLOCK = "_block"
 OFFSET = "_offset"
@@ -175,7 +175,7 @@ def _divide(rows: DataFrame, cell: list[str], axes: dict[str, str]) -> tuple[Dat
         .otherwise(0)
     )
     finer = f"_cell{len(cell)}"
-    return rows.withColumn(finer, part).drop(*_DIVISION_RULE), [*cell, finer]
+    return rows.withColumn(finer, evaluated_once(part)).drop(*_DIVISION_RULE), [*cell, finer]
 
 
 def _pack_cells(cells: DataFrame, cell: list[str], block_rows: int, look_back: int) -> DataFrame:

@@ -8,7 +8,7 @@ from gaugecast.functions.values import column, is_finite, nan_as_null
 from gaugecast.operators.lookup import lookup_table
 from gaugecast.operators.nearest import COORDINATES, is_located, with_nearest_station
 from gaugecast.schema import WEATHER_MEASURES, identified, timed
-from gaugecast.sources.scratch import materialize
+from gaugecast.scratch import materialize
 
 # A station and day as the weather table names them, and as the station map does.
 WEATHER_KEY = [*COORDINATES, "date"]

@@ -12,8 +12,8 @@ from gaugecast.operators.features import READING_NUMBER, enrich
 from gaugecast.plans.enrichment import read_stations_and_weather
 from gaugecast.plans.raw_tables import read_readings
 from gaugecast.schema import DAY_KEY
-from gaugecast.sources.exports import write_csv
-from gaugecast.sources.scratch import materialize
+from gaugecast.scratch import materialize
+from gaugecast.sources.exports import read_csv, write_csv
 from gaugecast.sources.stores import DeviceStore
 from gaugecast.sources.tables import Input, run_on_readable
 
@@ -34,6 +34,12 @@ def write_daily_table(spark: SparkSession, enriched: str, output: str) -> DataFr
     return days
 
 
+def read_daily_table(spark: SparkSession, location: str) -> DataFrame:
+    """Read a daily table, whether it is a store or CSV. CSV is parsed only once however often it is used."""
+    store = DeviceStore(spark, location)
+    return store.read() if store.batches else materialize(read_csv(spark, location))
+
+
 def build_daily_store(spark: SparkSession, readings: str, devices: str, weather: str, table: str) -> None:
     """Go straight from readings to a daily table kept by device, which later deliveries can be merged into."""
     days = _days_of(read_readings(spark, readings), devices, weather)

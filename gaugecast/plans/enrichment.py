@@ -13,7 +13,7 @@ from gaugecast.operators.repair import restore_times
 from gaugecast.operators.weather import WEATHER_KEY, station_map
 from gaugecast.plans.raw_tables import read_readings
 from gaugecast.schema import conform, identified
-from gaugecast.sources.scratch import materialize
+from gaugecast.scratch import materialize
 from gaugecast.sources.stores import DeviceStore
 from gaugecast.sources.tables import LOGGED_EXAMPLES, Input, read_table, run_on_readable
 

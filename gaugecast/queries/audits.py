@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.operators import feature_audits, input_audits, series_audits
 from gaugecast.queries.fleet import Fleet
-from gaugecast.sources.scratch import materialize
+from gaugecast.scratch import materialize
 
 
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:

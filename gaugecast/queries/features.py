@@ -13,7 +13,7 @@ from gaugecast.plans.daily_table import write_daily_table
 from gaugecast.plans.end_to_end import daily_table_from_chunks
 from gaugecast.queries.fleet import Fleet
 from gaugecast.schema import DAY_KEY
-from gaugecast.sources.scratch import materialize, scratch_path
+from gaugecast.scratch import materialize, scratch_path
 from gaugecast.sources.stores import DeviceStore
 
 TRIAL_DEVICES = 50

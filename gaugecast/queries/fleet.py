@@ -11,8 +11,8 @@ from gaugecast.operators.examples import STANDARD_FEATURES, Examples, daily_exam
 from gaugecast.operators.features import enrich
 from gaugecast.operators.weather import station_map
 from gaugecast.plans.enrichment import enrich_new_devices
-from gaugecast.sources.exports import write_named_files
-from gaugecast.sources.scratch import materialize, scratch_path
+from gaugecast.scratch import materialize, scratch_path
+from gaugecast.sources.exports import write_csv, write_named_files
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,12 @@ class Fleet:
         enrich_new_devices(self.spark, *self.paths("readings", "devices", "weather"), output)
         return output
 
+    def store_daily(self) -> str:
+        """Write the daily table as CSV into scratch space and return its location."""
+        output = scratch_path(self.spark, "daily")
+        write_csv(self.daily(), output)
+        return output
+
     def lay_out_chunks(self) -> str:
         """Write the table `chunk_lines` back out as the files that it records, and return their folder."""
         folder = scratch_path(self.spark, "chunks")

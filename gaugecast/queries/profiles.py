@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugecast.models.clusters import with_clusters
 from gaugecast.operators import profiles
 from gaugecast.queries.fleet import Fleet
-from gaugecast.sources.scratch import materialize
+from gaugecast.scratch import materialize
 
 
 def target_profile_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

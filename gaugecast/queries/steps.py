@@ -20,10 +20,10 @@ from gaugecast.plans.file_exports import device_label
 from gaugecast.plans.forecasts import export_forecast
 from gaugecast.queries.fleet import Fleet
 from gaugecast.schema import DAY_KEY, MEASURES, MONTH_KEY, READING_FIELDS, TIME_ORDER, conform, identified
+from gaugecast.scratch import scratch_path
 from gaugecast.sources.chunks import read_chunks
 from gaugecast.sources.csv_files import LINE_KEY, field, is_malformed
 from gaugecast.sources.exports import read_csv, write_csv
-from gaugecast.sources.scratch import scratch_path
 from gaugecast.sources.tables import read_table, run_on_readable
 
 

@@ -3,24 +3,40 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugecast.sources.files import OwnFolder
+from gaugecast.files import OwnFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folders: dict[tuple[str, str | None], OwnFolder] = {}
 _folders_lock = threading.Lock()
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return a new, unused location that lasts until the application ends."""
-    return f"{_scratch_folder(spark).path}/{label}-{uuid.uuid4().hex}"
+    """Return a new, unused location. It lasts to the end of the current scope, or else of the application."""
+    folder = _scope.get() or _scratch_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back, on leaving, the scratch space used inside. For the steps of long loops and of streams."""
+    folder = OwnFolder(spark, scratch_path(spark, "scope"))
+    entered = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(entered)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

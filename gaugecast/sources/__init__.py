@@ -1 +1 @@
-"""Reading and writing: CSV deliveries and exports, Parquet stores and shared scratch space."""
+"""Reading and writing: CSV deliveries and exports, Parquet tables and stores."""

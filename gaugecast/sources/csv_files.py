@@ -15,7 +15,7 @@ from gaugecast.functions.values import evaluated_once
 from gaugecast.operators.lookup import lookup_table
 from gaugecast.operators.series import number_rows
 from gaugecast.schema import CSV_SPELLING
-from gaugecast.sources.scratch import materialize
+from gaugecast.scratch import materialize
 
 LINE_KEY = ("file_name", "line_no")
 

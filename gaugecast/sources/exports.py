@@ -9,11 +9,11 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugecast import files
 from gaugecast.errors import MissingInputError
 from gaugecast.functions.values import column, not_nan, quoted
 from gaugecast.schema import COLUMN_TYPES, canonical_name, with_canonical_names, with_csv_names
 from gaugecast.session import task_slots
-from gaugecast.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -53,12 +53,18 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     writer.mode("overwrite").partitionBy(*partition_by).csv(folder)
 
 
-def read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read an export back. Known columns take their declared types and all others are numbers."""
-    if not files.exists(spark, location):
-        raise MissingInputError(f"there is no CSV table at {location}")
+def read_csv(spark: SparkSession, location: str, schema_if_empty: str | None = None) -> DataFrame:
+    """Read an export back. Known columns take their declared types and all others are numbers.
+
+    An export of no rows may have no file to take the header from. It reads as `schema_if_empty`, if given.
+    """
     options = {**CSV_DIALECT, "multiLine": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-    header = spark.read.options(**options).csv(location).columns
+    sample = files.any_file(spark, location, ".csv") if files.exists(spark, location) else None
+    if sample is None:
+        if schema_if_empty is None:
+            raise MissingInputError(f"there is no CSV table at {location}")
+        return spark.read.schema(schema_if_empty).options(**options).csv(location)
+    header = spark.read.options(**options).csv(files.escape_glob(sample)).columns
     schema = ", ".join(f"{quoted(name)} {COLUMN_TYPES.get(canonical_name(name), 'double')}" for name in header)
     strict = {"mode": "FAILFAST", "enforceSchema": "false", "positiveInf": "inf", "negativeInf": "-inf"}
     return with_canonical_names(spark.read.schema(schema).options(**options, **strict).csv(location))

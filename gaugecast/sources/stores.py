@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugecast.errors import MissingInputError
+from gaugecast.files import Journal, OwnFolder
 from gaugecast.operators.lookup import join_matching_nulls, lookup_table
 from gaugecast.schema import present
+from gaugecast.scratch import materialize
 from gaugecast.session import shuffle_partitions, task_slots
-from gaugecast.sources.files import Journal, OwnFolder
-from gaugecast.sources.scratch import materialize
 
 BATCH = "_batch"
 PART = "_part"
@@ -34,7 +34,7 @@ _FILE_ORDER = ("deviceid", "row_pos", "date", "timedate", "seq", "weather_row",
 @dataclass(frozen=True)
 class _State:
     version: int = 0
-    batches: list[int] = field(default_factory=list)
+    n_batches: int = 0
     columns: list[dict] = field(default_factory=list)
     buckets: int | None = None
     last_change: int | None = None
@@ -56,14 +56,9 @@ class Store(ABC):
         """The number of the partition that a row belongs to."""
 
     @property
-    def batches(self) -> list[int]:
+    def batches(self) -> range:
         """The numbers of the complete batches. Empty while nothing has been stored."""
-        return self._state.batches
-
-    @property
-    def next_batch(self) -> int:
-        """The number that the next appended batch gets."""
-        return max(self.batches, default=0) + 1
+        return range(1, self._state.n_batches + 1)
 
     @property
     def last_change(self) -> int | None:
@@ -102,10 +97,10 @@ class Store(ABC):
         """
         if change is not None and self.has_applied(change):
             return
-        batch = self.next_batch
+        batch = len(self.batches) + 1
         writer = self._clustered(rows, [PART], shuffle=not gathered).write.partitionBy(PART)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path}/{BATCH}={batch}")
-        self._commit(rows, change, batches=[*self.batches, batch])
+        self._commit(rows, change, n_batches=batch)
 
     def upsert(
         self,

@@ -10,11 +10,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugecast import files
 from gaugecast.errors import MissingInputError, UnreadableInputError
 from gaugecast.functions.values import column, nan_as_null
 from gaugecast.operators.lookup import lookup_table
 from gaugecast.schema import COLUMN_TYPES, canonical_name, with_canonical_names
-from gaugecast.sources import files
+from gaugecast.scratch import materialize, small_table
 from gaugecast.sources.csv_files import (
     LINE_KEY,
     CsvFiles,
@@ -25,7 +26,6 @@ from gaugecast.sources.csv_files import (
     unused_name,
     with_arrival_order,
 )
-from gaugecast.sources.scratch import materialize, small_table
 from gaugecast.sources.stores import BATCH, PART, DeviceStore
 
 log = logging.getLogger(__name__)

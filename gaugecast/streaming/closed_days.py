@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gaugecast.files import Journal
 from gaugecast.functions.clock import date_of
 from gaugecast.operators.daily import collapse_days
 from gaugecast.schema import DAY_KEY, timed
 from gaugecast.session import side_by_side
-from gaugecast.sources.files import Journal
 from gaugecast.sources.stores import MonthlyStore
 from gaugecast.streaming.runner import for_each_batch
 

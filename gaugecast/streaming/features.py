@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gaugecast.files import Journal
 from gaugecast.functions.clock import date_of, epoch_seconds, seconds_between
 from gaugecast.operators.daily import collapse_days
 from gaugecast.operators.examples import reading_examples
@@ -12,8 +13,7 @@ from gaugecast.operators.lookup import lookup_table
 from gaugecast.operators.scaling import feature_moments
 from gaugecast.operators.weather import device_days
 from gaugecast.schema import DAY_KEY, MEASURES, timed
-from gaugecast.sources.files import Journal
-from gaugecast.sources.scratch import small_table
+from gaugecast.scratch import small_table
 from gaugecast.sources.stores import DeviceStore, MonthlyStore
 from gaugecast.streaming.history import STALE, ReadingHistory
 from gaugecast.streaming.runner import for_each_batch

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.schema import READING_COLUMNS, READING_SCHEMA
-from gaugecast.sources.scratch import small_table
+from gaugecast.scratch import small_table
 
 TOLERANCE = 1e-7
 SINGLE_PRECISION_TOLERANCE = 1e-6

@@ -9,8 +9,8 @@ from gaugecast.errors import MissingInputError, UnreadableInputError
 from gaugecast.plans import daily_table, end_to_end, enrichment
 from gaugecast.queries import maintenance_sql, steps
 from gaugecast.queries.fleet import Fleet
+from gaugecast.scratch import small_table
 from gaugecast.sources.exports import read_csv
-from gaugecast.sources.scratch import small_table
 from gaugecast.sources.stores import DeviceStore, Store
 from gaugecast.sources.tables import read_table
 from tests.helpers import assert_same_rows, at, crashing, data_files, make_readings, run_sql, write_files

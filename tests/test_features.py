@@ -10,7 +10,7 @@ from gaugecast.operators.daily import collapse_days
 from gaugecast.operators.examples import STANDARD_FEATURES, one_hot, reading_examples
 from gaugecast.operators.features import enrich
 from gaugecast.operators.scaling import Scaler
-from gaugecast.sources.scratch import small_table
+from gaugecast.scratch import small_table
 from tests.helpers import at, make_readings, values
 
 

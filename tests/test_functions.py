@@ -10,7 +10,7 @@ from gaugecast.errors import MissingColumnError
 from gaugecast.functions import clock, csv_text
 from gaugecast.functions.values import finite_or_zero, is_finite
 from gaugecast.schema import conform
-from gaugecast.sources.scratch import small_table
+from gaugecast.scratch import small_table
 from tests.helpers import at
 
 
@@ -57,7 +57,11 @@ def test_fields_are_split_by_strict_quoting(spark):
 @pytest.mark.parametrize(
     ("kind", "accepted", "refused"),
     [
-        ("double", {"1e2": 100, ".5": 0.5, "-INF": -math.inf, "NaN": math.nan}, ["Infinity", " 1", "1d", "0x10", "1,5"]),
+        (
+            "double",
+            {"1e2": 100, ".5": 0.5, "-INF": -math.inf, "NaN": math.nan},
+            ["Infinity", " 1", "1d", "0x10", "1,5"],
+        ),
         ("int", {"7": 7, "7.0": 7, "-2147483648": -(2**31)}, ["7.5", "2147483648", "seven"]),
         (
             "timestamp_ntz",

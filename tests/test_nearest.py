@@ -6,7 +6,7 @@ import random
 import pytest
 
 from gaugecast.operators.nearest import with_nearest_station
-from gaugecast.sources.scratch import small_table
+from gaugecast.scratch import small_table
 
 PLACES = "latitude double, longitude double"
 

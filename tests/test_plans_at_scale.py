@@ -5,9 +5,13 @@ from unittest import mock
 
 import pytest
 
+from gaugecast import files, scratch
+from gaugecast.operators.daily import collapse_days
 from gaugecast.operators.lookup import lookup_table
 from gaugecast.queries import features
-from gaugecast.sources import scratch
+from gaugecast.queries.fleet import Fleet
+from gaugecast.session import side_by_side
+from gaugecast.sources.tables import read_table
 from tests.helpers import final_plan
 
 
@@ -19,6 +23,13 @@ def test_readings_reach_the_daily_table_in_one_shuffle_and_without_python(spark,
     assert "x1#" not in plan
 
 
+def test_stored_enriched_readings_collapse_without_being_shuffled_or_ordered_again(spark, small_dir):
+    plan = final_plan(collapse_days(read_table(spark, Fleet(spark, small_dir).store_enriched())))
+    assert "Window" not in plan
+    assert plan.count("Exchange") == 1
+    assert plan.index("Exchange") < plan.index("partial_avg")
+
+
 def test_a_lookup_is_broadcast_only_when_small_and_otherwise_splits_a_hot_key(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
@@ -36,6 +47,14 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scope_gives_back_the_scratch_space_of_all_its_threads(spark):
+    with scratch.scratch_scope(spark):
+        (table,) = side_by_side(spark, lambda: scratch.materialize(spark.range(1)))
+        path = table.inputFiles()[0]
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

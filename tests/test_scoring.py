@@ -17,7 +17,7 @@ from gaugecast.plans.forecasts import from_saved_models
 from gaugecast.queries import evaluation, fleet_sql, forecasts, forecasts_sql
 from gaugecast.queries.fleet import Fleet
 from gaugecast.schema import MONTH_KEY
-from gaugecast.sources.scratch import materialize
+from gaugecast.scratch import materialize
 from tests.awkward_fleet import random_tree
 from tests.helpers import assert_same_rows, run_sql
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugecast.operators.rolling import columns_with_extremes, trailing_mean
 from gaugecast.operators.series import BLOCK, OFFSET, block_window, cut_series, number_rows, without_context
 from gaugecast.schema import TIME_ORDER
-from gaugecast.sources.scratch import small_table
+from gaugecast.scratch import small_table
 from tests.helpers import at, make_readings, values
 
 MINUTES = st.one_of(st.none(), st.integers(0, 3), st.integers(-(10**7), 10**7))

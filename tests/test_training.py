@@ -18,7 +18,7 @@ from gaugecast.models.shards import Shards, deal
 from gaugecast.models.trees import Node, TreeEnsemble
 from gaugecast.operators.examples import Examples
 from gaugecast.operators.scaling import Scaler
-from gaugecast.sources.scratch import small_table
+from gaugecast.scratch import small_table
 
 FEATURES = ("a", "b", "constant")
 TREES = TreeSettings(rounds=30, learning_rate=0.2, trees_per_pass=10)

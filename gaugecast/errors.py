@@ -17,6 +17,10 @@ class MissingColumnError(JobError):
     """A table lacks a column that a job cannot do without."""
 
 
+class ColumnTypeError(JobError):
+    """Rows offered to a store give a column another type than it has there."""
+
+
 class UnreadableInputError(JobError):
     """A table that must be read whole has damaged files."""
 

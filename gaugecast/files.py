@@ -74,15 +74,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file its final name. A file that already has that name is written over."""
-    system, old = _resolve(spark, source)
-    new = spark._jvm.org.apache.hadoop.fs.Path(target)
-    if system.exists(new):
-        hadoop = spark._jvm.org.apache.hadoop.fs
+    system, old = _resolve_without_checksums(spark, source)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    if not system.rename(old, hadoop.Path(target)):
+        # Most file systems rename onto an existing file only when asked to in so many words.
         options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(old, new, options)
-    elif not system.rename(old, new):
-        raise OSError(f"could not move {source} to {target}")
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(old, hadoop.Path(target), options)
 
 
 def move_all(spark: SparkSession, targets: dict[str, str]) -> None:
@@ -95,7 +93,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file that readers see either whole or not at all."""
     folder, name = path.rsplit("/", 1)
     draft = f"{folder}/.{name}.draft"
-    system, location = _resolve(spark, draft)
+    system, location = _resolve_without_checksums(spark, draft)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
@@ -169,3 +167,9 @@ class OwnFolder:
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _resolve_without_checksums(spark: SparkSession, path: str):
+    """On local disks Hadoop keeps a checksum beside each file, and then refuses one that was repaired by hand."""
+    system, location = _resolve(spark, path)
+    return (system.getRawFileSystem() if system.getScheme() == "file" else system), location

@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM only interprets longer methods, so very wide rows are faster without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A micro-batch needs more generated classes than the default cache keeps, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # A year of one device's readings fits in a window's in-memory buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
     # Telemetry packs about eight bytes to the row, so even small files are worth several tasks.

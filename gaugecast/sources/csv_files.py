@@ -51,7 +51,11 @@ class CsvFiles:
 
     def having(self, name: str) -> "CsvFiles":
         """Keep the files whose header has the named column."""
-        return CsvFiles(self.headers.filter(has_column(name)), self.records.filter(has_column(name)))
+        return self._where(has_column(name))
+
+    def up_to(self, file_name: str) -> "CsvFiles":
+        """Keep the files that sort no later than the named one."""
+        return self._where(F.col("file_name") <= file_name)
 
     def column_names(self) -> list[str]:
         """Return every name found in any header, in the order of their leftmost positions."""
@@ -61,6 +65,9 @@ class CsvFiles:
             raise ValueError(f"the headers name over {_MAX_COLUMN_NAMES} columns; do all files have a header?")
         return [row.name for row in sorted(found, key=lambda row: (row.place, row.name))]
 
+    def _where(self, condition: Column) -> "CsvFiles":
+        return CsvFiles(self.headers.filter(condition), self.records.filter(condition))
+
 
 def source_file(identify_by: str = "file_name") -> Column:
     """The `file_name` or `file_path` that a row was read from, without Spark's URL escapes."""

@@ -10,17 +10,19 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugecast.errors import MissingInputError
+from gaugecast.errors import ColumnTypeError, MissingInputError
 from gaugecast.files import Journal, OwnFolder
 from gaugecast.operators.lookup import join_matching_nulls, lookup_table
 from gaugecast.schema import present
 from gaugecast.scratch import materialize
-from gaugecast.session import shuffle_partitions, task_slots
+from gaugecast.session import shuffle_partitions, side_by_side, task_slots
 
 BATCH = "_batch"
 PART = "_part"
@@ -74,7 +76,7 @@ class Store(ABC):
         if not self.batches:
             raise MissingInputError(f"nothing has been stored at {self.path}")
         reader = self.spark.read.schema(self._schema()).options(basePath=self.path, **options)
-        rows = reader.parquet(*(f"{self.path}/{BATCH}={batch}" for batch in self.batches)).select("*", *metadata)
+        rows = reader.parquet(*map(self._folder, self.batches)).select("*", *metadata)
         if self._state.staged is None:
             return rows
         staged = self._staged_rows().select("*", *metadata)
@@ -85,9 +87,9 @@ class Store(ABC):
         rows = self.scan().drop(PART)
         return rows.withColumnRenamed(BATCH, batch_column) if batch_column else rows.drop(BATCH)
 
-    def read_parts_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of only those partitions that `rows` would belong to."""
-        return self._scan_parts_of(rows).drop(BATCH, PART)
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Those stored rows that could share a key with `rows`, as far as the layout tells. Others are not read."""
+        return self.scan().filter(self._near(rows)).drop(BATCH, PART)
 
     def append(self, rows: DataFrame, change: int | None = None, gathered: bool = False) -> None:
         """Add rows as the next batch, without touching stored files.
@@ -97,9 +99,7 @@ class Store(ABC):
         """
         if change is not None and self.has_applied(change):
             return
-        batch = len(self.batches) + 1
-        writer = self._clustered(rows, [PART], shuffle=not gathered).write.partitionBy(PART)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.path}/{BATCH}={batch}")
+        batch = self._start_next_batch(self._clustered(rows, [PART], shuffle=not gathered))
         self._commit(rows, change, n_batches=batch)
 
     def upsert(
@@ -109,45 +109,55 @@ class Store(ABC):
         combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
         change: int | None = None,
     ) -> None:
-        """Replace the stored rows that share `keys` with `rows`, rewriting only their partitions.
+        """Replace the stored rows that share `keys` with `rows`, or with `combine(those stored rows, rows)`.
 
-        With `combine`, they are replaced by `combine(those stored rows, rows)` instead. All stored rows
-        of a key must lie in one batch and partition. `change` is as for `append`.
+        Only partitions that hold such rows are rewritten, and rows with new keys become the next batch.
+        All stored rows of a key must lie in one batch and partition. `change` is as for `append`.
         """
+        self._publish()
         if change is not None and self.has_applied(change):
-            self._publish()
             return
         if not self.batches:
             self.append(rows, change)
             return
-        self._publish()
-        rows = materialize(rows)
-        changed = lookup_table(rows.select(*keys).distinct())
-        stored = self._scan_parts_of(rows).drop(PART)
-        outdated = join_matching_nulls(stored, changed, keys, "left_semi")
-        if combine:
-            rows = combine(outdated.drop(BATCH), rows)
-        if len(self.batches) > 1:
-            homes = lookup_table(outdated.select(*keys, BATCH).distinct())
-            rows = join_matching_nulls(rows, homes, keys, "left")
-        merged = join_matching_nulls(stored, changed, keys, "left_anti").unionByName(rows, allowMissingColumns=True)
-        self._replace_parts(merged.fillna({BATCH: self.batches[-1]}), change)
+
+        rows, stored = materialize(rows), self.scan()
+        changed, near = side_by_side(
+            self.spark, lambda: lookup_table(rows.select(*keys).distinct()), lambda: self._near(rows)
+        )
+        outdated = join_matching_nulls(stored.filter(near), changed, keys, "left_semi")
+        homes = lookup_table(outdated.select(*keys, BATCH, PART).distinct())
+        kept = join_matching_nulls(stored.filter(_is_among(homes, BATCH, PART)), changed, keys, "left_anti")
+
+        fresh = combine(outdated.drop(BATCH, PART), rows) if combine else rows
+        next_batch = self._start_next_batch(stored.limit(0))
+        fresh = join_matching_nulls(fresh, homes.drop(PART), keys, "left").fillna({BATCH: next_batch})
+        self._replace_parts(kept.unionByName(fresh, allowMissingColumns=True), change, next_batch)
 
     def update(self, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Change or add columns on all rows, in place. `transform` must keep every row and BATCH."""
         self._publish()
-        self._replace_parts(transform(self.scan().drop(PART)), None)
+        self._replace_parts(transform(self.scan().drop(PART)), None, len(self.batches))
+
+    def _near(self, rows: DataFrame) -> Column:
+        return _is_among(rows.select(self.part().alias(PART)), PART)
 
-    def _scan_parts_of(self, rows: DataFrame) -> DataFrame:
-        parts = [row[0] for row in rows.select(self.part()).distinct().collect()]
-        return self.scan().filter(F.col(PART).isin(parts))
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/{BATCH}={batch}"
 
-    def _replace_parts(self, rows: DataFrame, change: int | None) -> None:
+    def _start_next_batch(self, rows: DataFrame) -> int:
+        """Write the folder of the next batch, over whatever an interrupted write left there, and return its number."""
+        batch = len(self.batches) + 1
+        writer = rows.write.partitionBy(PART)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch))
+        return batch
+
+    def _replace_parts(self, rows: DataFrame, change: int | None, n_batches: int) -> None:
         """Overwriting partitions is not atomic, so their new content is made durable before it starts."""
         name = f"_staged/{uuid.uuid4().hex}"
         staging = OwnFolder(self.spark, f"{self.path}/{name}")
         self._clustered(rows, [BATCH, PART]).write.mode("append").parquet(staging.path)
-        self._commit(rows, change, staged=name)
+        self._commit(rows, change, staged=name, n_batches=n_batches)
         self._publish()
         staging.remove()
 
@@ -175,7 +185,9 @@ class Store(ABC):
         return StructType.fromJson({"fields": self._state.columns}).add(BATCH, "integer").add(PART, "integer")
 
     def _commit(self, rows: DataFrame, change: int | None, **changes) -> None:
-        known = {BATCH, PART, *(entry["name"] for entry in self._state.columns)}
+        known = {entry.name: entry.dataType.simpleString() for entry in self._schema()}
+        if clashes := [name for name, kind in rows.dtypes if known.get(name, kind) != kind]:
+            raise ColumnTypeError(f"{self.path} already holds other types in {', '.join(clashes)}")
         state = replace(
             self._state,
             version=self._state.version + 1,
@@ -230,6 +242,15 @@ class MonthlyStore(Store):
         rows = self.scan().filter(F.col(PART).between(self._month(low), self._month(high)))
         return rows.filter((F.col("date") >= low) & (F.col("date") < high)).drop(BATCH, PART)
 
+    def _near(self, rows: DataFrame) -> Column:
+        # Each batch covers few dates, so Parquet's statistics rule out most files of a month.
+        spans = rows.groupBy(self.part()).agg(F.min("date"), F.max("date")).collect()
+        months = (
+            (F.col(PART) == month) & (F.col("date").between(str(first), str(last)) if first else F.lit(True))
+            for month, first, last in spans
+        )
+        return reduce(or_, months, F.lit(False))
+
     @staticmethod
     def _month(date: Column) -> Column:
         return F.year(date) * 100 + F.month(date)
@@ -240,3 +261,9 @@ class PlainStore(Store):
 
     def part(self) -> Column:
         return F.lit(0)
+
+
+def _is_among(rows: DataFrame, *folders: str) -> Column:
+    """A literal filter for the partitions that occur in `rows`, which Spark applies before opening any file."""
+    key = F.concat_ws("/", *folders)
+    return key.isin([row[0] for row in rows.select(key).distinct().collect()])

@@ -39,7 +39,7 @@ def keep_daily_summaries(readings: DataFrame, table: str) -> DataStreamWriter:
         seen = MonthlyStore(batch.sparkSession, f"{table}/_history")
         seen.append(timed(batch).withColumn("date", date_of()), batch_id)
         reopened = lookup_table(device_days(batch))
-        days = collapse_days(seen.read_parts_of(reopened).join(reopened, DAY_KEY, "left_semi"), counted=True)
+        days = collapse_days(seen.read_near(reopened).join(reopened, DAY_KEY, "left_semi"), counted=True)
         MonthlyStore(batch.sparkSession, table).upsert(days, DAY_KEY, change=batch_id)
 
     return for_each_batch(readings, table, merge)

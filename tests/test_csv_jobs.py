@@ -25,7 +25,7 @@ def test_line_numbers_and_the_header_carry_across_the_splits_of_a_file(spark, co
     configure("spark.sql.files.maxPartitionBytes", 200)
     lines = [""] * 250 + ["x2,deviceId"] + [f"{number},a" if number % 7 else "" for number in range(252, 700)]
     folder = write_files(tmp_path, data_chunk_0000="\r\n".join(lines))
-    rows = chunks.good_rows(chunks.judge_lines(chunks.read_chunks(spark, folder))).collect()
+    rows = chunks.readings_of(chunks.read_chunks(spark, folder)).collect()
     assert sorted((row.line_no, row.x2) for row in rows) == [(n, n) for n in range(252, 700) if n % 7]
 
 
@@ -64,6 +64,13 @@ def test_a_strict_load_stops_at_a_damaged_file_and_goes_on_once_it_is_repaired(s
     assert stored_lines(spark, places[1], "run") == expected
 
 
+def test_a_split_chunk_can_be_repaired_by_hand_and_loaded_with_its_unknown_columns(spark, tmp_path):
+    split_export(spark, write_files(tmp_path / "export", data="deviceId,x2,flow\na,oops,4\n"), f"{tmp_path}/chunks")
+    folder = write_files(tmp_path / "chunks", data_chunk_0000="deviceId,x2,flow\na,1,4\n")
+    partition_chunks(spark, folder, f"{tmp_path}/store", f"{tmp_path}/progress", keep_unknown_columns=True)
+    assert stored_lines(spark, f"{tmp_path}/store", "x2", "flow") == [("data_chunk_0000.csv", 2, 1, 4)]
+
+
 def test_a_tolerant_load_keeps_every_line_once_through_a_crash_and_reruns(spark, tmp_path):
     places = write_files(tmp_path / "in", data_chunk_1=DAMAGED), str(tmp_path / "store"), str(tmp_path / "quarantine")
     with crashing(Store, "_commit", on_call=2):

@@ -39,7 +39,7 @@ def test_a_lookup_is_broadcast_only_when_small_and_otherwise_splits_a_hot_key(sp
     assert "BroadcastHashJoin" in final_plan(rows.join(lookup_table(per_key), "key", "left"))
 
     configure("spark.gaugecast.broadcastRows", 1_000)
-    assert "SortMergeJoin(skew=true)" in final_plan(rows.join(lookup_table(per_key), "key", "left"))
+    assert "ShuffledHashJoin(skew=true)" in final_plan(rows.join(lookup_table(per_key), "key", "left"))
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gaugecast.errors import MissingInputError
+from gaugecast.errors import ColumnTypeError, MissingInputError
 from gaugecast.plans import raw_tables
 from gaugecast.sources.stores import DeviceStore, MonthlyStore, Store
 from tests.awkward_fleet import ODD_IDS
@@ -55,6 +55,31 @@ def test_an_upsert_rewrites_only_the_buckets_of_its_devices(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 4
 
 
+def test_an_upsert_of_new_keys_rewrites_nothing(spark, tmp_path):
+    store = DeviceStore(spark, str(tmp_path), buckets=1)
+    store.append(levels(spark, a=1))
+    before = data_files(tmp_path)
+    store.upsert(levels(spark, b=2), ["deviceid"])
+    assert stored_levels(spark, tmp_path) == [("a", 1), ("b", 2)]
+    assert before < data_files(tmp_path)
+
+
+def test_an_upsert_does_not_reveal_an_append_that_was_cut_short(spark, tmp_path):
+    DeviceStore(spark, str(tmp_path), buckets=64).append(levels(spark, a=1))
+    with crashing(Store, "_commit"):
+        DeviceStore(spark, str(tmp_path)).append(levels(spark, b=2))
+    DeviceStore(spark, str(tmp_path)).upsert(levels(spark, c=3), ["deviceid"])
+    assert stored_levels(spark, tmp_path) == [("a", 1), ("c", 3)]
+
+
+def test_a_column_cannot_change_its_type(spark, tmp_path):
+    store = DeviceStore(spark, str(tmp_path))
+    store.append(levels(spark, a=1))
+    with pytest.raises(ColumnTypeError, match="x1"):
+        store.append(levels(spark, b=2).withColumn("x1", F.lit("high")))
+    assert stored_levels(spark, tmp_path) == [("a", 1)]
+
+
 @pytest.mark.parametrize(
     ("method", "on_call", "visible"),
     [("_commit", 1, 1), ("_publish", 2, 11), ("_commit", 2, 11)],

@@ -21,8 +21,7 @@ from gaugecast.errors import ColumnTypeError, MissingInputError
 from gaugecast.files import Journal, OwnFolder
 from gaugecast.operators.lookup import join_matching_nulls, lookup_table
 from gaugecast.schema import present
-from gaugecast.scratch import materialize
-from gaugecast.session import shuffle_partitions, side_by_side, task_slots
+from gaugecast.session import shuffle_partitions, task_slots
 
 BATCH = "_batch"
 PART = "_part"
@@ -47,6 +46,9 @@ class _State:
 class Store(ABC):
     """What all stores share. Subclasses say which partition a row belongs to."""
 
+    # The columns that `part` is computed from.
+    laid_out_by: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -121,10 +123,9 @@ class Store(ABC):
             self.append(rows, change)
             return
 
-        rows, stored = materialize(rows), self.scan()
-        changed, near = side_by_side(
-            self.spark, lambda: lookup_table(rows.select(*keys).distinct()), lambda: self._near(rows)
-        )
+        # Only the keys are computed ahead; Spark prunes the costly columns of `rows` from that plan.
+        changed = lookup_table(rows.select(*dict.fromkeys([*keys, *self.laid_out_by])).distinct())
+        stored, near, changed = self.scan(), self._near(changed), changed.select(*keys)
         outdated = join_matching_nulls(stored.filter(near), changed, keys, "left_semi")
         homes = lookup_table(outdated.select(*keys, BATCH, PART).distinct())
         kept = join_matching_nulls(stored.filter(_is_among(homes, BATCH, PART)), changed, keys, "left_anti")
@@ -206,6 +207,8 @@ class DeviceStore(Store):
     number is fixed by the first write, and defaults to the number of tasks that the cluster runs at once.
     """
 
+    laid_out_by = ("deviceid",)
+
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         super().__init__(spark, path)
         self._state = replace(self._state, buckets=self._state.buckets or buckets or task_slots(spark))
@@ -233,6 +236,8 @@ class MonthlyStore(Store):
     Streams touch every device but few months, so this layout leaves their history alone.
     """
 
+    laid_out_by = ("date",)
+
     def part(self) -> Column:
         return F.coalesce(self._month(F.col("date")), F.lit(0))
 

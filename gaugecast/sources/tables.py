@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gaugecast import files
 from gaugecast.errors import MissingInputError, UnreadableInputError
 from gaugecast.functions.values import column, nan_as_null
-from gaugecast.operators.lookup import lookup_table
 from gaugecast.schema import COLUMN_TYPES, canonical_name, with_canonical_names
 from gaugecast.scratch import materialize, small_table
 from gaugecast.sources.csv_files import (
@@ -66,14 +65,18 @@ def run_on_readable(spark: SparkSession, location: str, job: Callable[[Input], T
     """
     if _holds_csv(spark, location):
         rows = _scan_csv(spark, location)
-        return job(_without_files(rows.drop(_BAD), rows.filter(_BAD).select(_FILE).distinct(), arrival))
+        is_damaged, skipped = _report(rows, rows.filter(_BAD))
+        return job(Input(_numbered(rows.filter(~is_damaged).drop(_BAD), arrival), skipped))
     try:
         return job(Input(_numbered(_scan_parquet(spark, location), arrival), small_table(spark, [], _SKIPPED_SCHEMA)))
     except (PySparkException, Py4JJavaError) as error:
         if "FAILED_READ_FILE" not in str(error):
             raise
-    rows = _scan_parquet(spark, location, ignoreCorruptFiles="true", mergeSchema="true")
-    return job(_without_files(rows, _damaged_parquet_files(rows), arrival))
+    salvaged = _scan_parquet(spark, location, has_damage=True, ignoreCorruptFiles="true")
+    is_damaged, skipped = _report(salvaged, _damaged_parquet_files(salvaged))
+    # Read strictly again, so that a passing fault in another file fails the job instead of losing rows.
+    intact = _scan_parquet(spark, location, has_damage=True).filter(~is_damaged)
+    return job(Input(_numbered(intact, arrival), skipped))
 
 
 def _holds_csv(spark: SparkSession, location: str) -> bool:
@@ -82,11 +85,14 @@ def _holds_csv(spark: SparkSession, location: str) -> bool:
     return location.endswith(".csv") or bool(files.find(spark, location, "*.csv"))
 
 
-def _scan_parquet(spark: SparkSession, location: str, **options: str) -> DataFrame:
+def _scan_parquet(spark: SparkSession, location: str, has_damage: bool = False, **options: str) -> DataFrame:
     origin = _plain_path(F.col("_metadata.file_path")).alias(_FILE), F.col("_metadata.row_index").alias(_LINE)
     if (store := DeviceStore(spark, location)).batches:
         return store.scan(*origin, **options).drop(BATCH, PART)
-    return with_canonical_names(spark.read.options(**options).parquet(location).select("*", *origin))
+    reader = spark.read.options(**options)
+    if has_damage:
+        reader = reader.schema(spark.read.options(ignoreCorruptFiles=True, mergeSchema=True).parquet(location).schema)
+    return with_canonical_names(reader.parquet(location).select("*", *origin))
 
 
 def _scan_csv(spark: SparkSession, location: str) -> DataFrame:
@@ -118,16 +124,18 @@ def _damaged_parquet_files(rows: DataFrame) -> DataFrame:
     return listed.select(_plain_path(F.col("path")).alias(_FILE)).join(intact, _FILE, "left_anti")
 
 
-def _without_files(rows: DataFrame, damaged: DataFrame, arrival: str | None) -> Input:
-    damaged = materialize(damaged)
-    names = lookup_table(damaged)
+def _report(rows: DataFrame, damaged: DataFrame) -> tuple[Column, DataFrame]:
+    """Log the damaged files. Returns a filter for them that applies before files are opened, and their devices."""
+    names = [row[_FILE] for row in damaged.select(_FILE).distinct().collect()]
+    is_damaged = F.col(_FILE).isin(names)
     device = F.col("deviceid") if "deviceid" in rows.columns else F.lit(None).cast("string")
-    devices = rows.join(names, _FILE, "left_semi").select(_FILE, device.alias("deviceid")).distinct()
-    skipped = materialize(damaged.join(devices, _FILE, "left").toDF("file_name", "deviceid"))
-    if examples := skipped.take(LOGGED_EXAMPLES):
-        named = "; ".join(f"{row.file_name} (device {row.deviceid or 'unknown'})" for row in examples)
-        log.warning("Skipped %d unreadable file(s), among them: %s", damaged.count(), named)
-    return Input(_numbered(rows.join(names, _FILE, "left_anti"), arrival), skipped)
+    devices = rows.filter(is_damaged).select(F.col(_FILE).alias("file_name"), device.alias("deviceid")).distinct()
+    listed = small_table(rows.sparkSession, zip(names), "file_name string")
+    skipped = materialize(listed.join(devices, "file_name", "left"))
+    if names:
+        examples = (f"{row.file_name} (device {row.deviceid or 'unknown'})" for row in skipped.take(LOGGED_EXAMPLES))
+        log.warning("Skipped %d unreadable file(s), among them: %s", len(names), "; ".join(examples))
+    return is_damaged, skipped
 
 
 def _numbered(rows: DataFrame, arrival: str | None) -> DataFrame:

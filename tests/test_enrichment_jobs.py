@@ -81,6 +81,18 @@ def test_damaged_parquet_files_are_reported_and_left_out_whole(spark, tmp_path,
     assert "1 rows, 17 columns" in caplog.text
 
 
+def test_enrichment_goes_on_past_a_damaged_file_of_a_store(spark, tmp_path, register_and_weather):
+    store = DeviceStore(spark, f"{tmp_path}/raw")
+    store.append(make_readings(spark, {"deviceid": "lost"}))
+    (damaged,) = data_files(tmp_path / "raw")
+    store.append(make_readings(spark, {"deviceid": "007", "timedate": at("2025-01-01")}))
+    damaged.write_bytes(b"not Parquet")
+
+    skipped = enrichment.enrich_new_devices(spark, store.path, *register_and_weather, f"{tmp_path}/enriched")
+    assert [row.file_name for row in skipped.collect()] == [str(damaged)]
+    assert [row.deviceid for row in DeviceStore(spark, f"{tmp_path}/enriched").read().collect()] == ["007"]
+
+
 def test_no_daily_table_is_written_without_a_dated_reading(spark, tmp_path):
     make_readings(spark, {}).write.parquet(f"{tmp_path}/in")
     assert daily_table.write_daily_table(spark, f"{tmp_path}/in", f"{tmp_path}/daily").isEmpty()

@@ -112,6 +112,18 @@ def test_a_resumed_network_trains_only_the_missing_epochs_and_ends_the_same(spar
     assert (loaded.features, loaded.scaler.n_rows) == (list(FEATURES), 12_000)
 
 
+def test_losing_the_cached_shards_during_training_changes_nothing(spark, examples):
+    settings, original = replace(NETWORK, epochs=3), Shards.sum
+
+    def sum_after_loss(shards, summand):
+        spark.catalog.clearCache()
+        return original(shards, summand)
+
+    with mock.patch.object(Shards, "sum", sum_after_loss):
+        disturbed = fit_network(examples, settings)
+    assert held_out_error(disturbed) == held_out_error(fit_network(examples, settings))
+
+
 def test_changing_the_scaler_leaves_predictions_as_they_were():
     state = TrainingState.initial(Scaler(FEATURES, 10, [0, 200, 5], [1, 900, 0]), NETWORK)
     rescaled = state.rescaled(Scaler(FEATURES, 20, [1, 150, 4], [4, 2_500, 1]))

@@ -74,7 +74,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file its final name. A file that already has that name is written over."""
-    system, old = _resolve_without_checksums(spark, source)
+    system, old = _resolve_raw(spark, source)
     hadoop = spark._jvm.org.apache.hadoop.fs
     if not system.rename(old, hadoop.Path(target)):
         # Most file systems rename onto an existing file only when asked to in so many words.
@@ -93,7 +93,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file that readers see either whole or not at all."""
     folder, name = path.rsplit("/", 1)
     draft = f"{folder}/.{name}.draft"
-    system, location = _resolve_without_checksums(spark, draft)
+    system, location = _resolve_raw(spark, draft)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
@@ -169,7 +169,7 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _resolve_without_checksums(spark: SparkSession, path: str):
-    """On local disks Hadoop keeps a checksum beside each file, and then refuses one that was repaired by hand."""
+def _resolve_raw(spark: SparkSession, path: str):
+    """Leave out the checksum that Hadoop keeps beside local files, or it would refuse one repaired by hand."""
     system, location = _resolve(spark, path)
     return (system.getRawFileSystem() if system.getScheme() == "file" else system), location

@@ -69,7 +69,7 @@ class ClosedDays:
 
 
 def publish_closed_days(
-    readings: DataFrame, output: str, grace_hours: int = 6, quorum: float = 0.2
+    readings: DataFrame, output: str, grace_hours: int = 6, quorum: float = 0.02
 ) -> DataStreamWriter:
     """Append each day's summaries once the share `quorum` of a batch's devices is `grace_hours` past its end."""
 

@@ -25,6 +25,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return a path in full, with its file system, as table locations need it."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Return the size of everything under a path."""
     system, location = _resolve(spark, path)

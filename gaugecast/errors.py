@@ -31,3 +31,7 @@ class NoTrainingRowsError(JobError):
 
 class ModelMismatchError(JobError):
     """A saved model or saved training progress does not fit the data it is used with."""
+
+
+class NotConvergedError(JobError):
+    """A fit was still changing when it reached its limit of passes."""

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.errors import NotConvergedError
 from gaugecast.scratch import materialize
 
 _MAX_ITERATIONS = 300
@@ -27,7 +28,8 @@ def with_clusters(profiles: DataFrame, columns: Sequence[str], k: int = 5) -> Da
     points = profiles.withColumn("_point", array_to_vector(profile))
     for seed in _SEEDS:
         k_means = KMeans(featuresCol="_point", predictionCol="cluster", k=k, maxIter=_MAX_ITERATIONS, tol=0, seed=seed)
-        clustered = k_means.fit(points).transform(points).drop("_point")
-        if clustered.select("cluster").distinct().count() == k:
+        model = k_means.fit(points)
+        clustered = model.transform(points).drop("_point")
+        if model.summary.numIter < _MAX_ITERATIONS and clustered.select("cluster").distinct().count() == k:
             return clustered
-    raise RuntimeError(f"k-means left a cluster empty from each of {len(_SEEDS)} starts")
+    raise NotConvergedError(f"k-means did not settle, or left a cluster empty, from each of {len(_SEEDS)} starts")

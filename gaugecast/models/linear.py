@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.errors import NotConvergedError
 from gaugecast.functions.clock import year_and_month
 from gaugecast.functions.values import column, is_finite
 from gaugecast.models.shards import Shards, deal, shard_count
@@ -36,7 +37,7 @@ def fit_least_absolute_error(examples: Examples) -> LinearFit:
     Each pass adds up the weighted normal equations over the shards and solves them.
     """
     scaler = Scaler.fit(examples.train, examples.features)
-    count = shard_count(examples.rows.sparkSession, scaler.n_rows, _MIN_SHARD_ROWS)
+    count = shard_count(scaler.n_rows, _MIN_SHARD_ROWS)
     dealt = scaler.transform(deal(examples.train, examples.keys, count))
     design = dealt.select(F.lit(1.0).alias("_intercept"), *map(column, examples.features), examples.label)
 
@@ -55,6 +56,8 @@ def fit_least_absolute_error(examples: Examples) -> LinearFit:
                     break
             candidate = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-12)[0]
             floor = max(_RESIDUAL_FLOOR * error, 1e-12)
+        else:
+            raise NotConvergedError(f"the linear fit was still improving after {_MAX_PASSES} passes")
 
     slopes = best[1:] / scaler.scales
     terms = {"intercept": float(best[0] - slopes @ scaler.means), **dict(zip(examples.features, slopes.tolist()))}

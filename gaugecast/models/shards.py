@@ -5,10 +5,10 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugecast.session import task_slots
+from gaugecast.scratch import checkpoint
 
 # A shard is held in one task's memory, so more rows mean more shards.
 MAX_SHARD_ROWS = 1_000_000
@@ -16,9 +16,12 @@ MAX_SHARD_ROWS = 1_000_000
 _FAN_IN = 32
 
 
-def shard_count(spark: SparkSession, n_rows: int, min_shard_rows: int) -> int:
-    """One shard per task slot, or fewer if they would be tiny, or more if they would be too large."""
-    return max(1, min(task_slots(spark), n_rows // min_shard_rows), math.ceil(n_rows / MAX_SHARD_ROWS))
+def shard_count(n_rows: int, min_shard_rows: int, wanted: int = 8) -> int:
+    """The `wanted` number of shards, or fewer if they would be tiny, or more if they would be too large.
+
+    The size of the cluster plays no part, so that the same rows give the same model anywhere.
+    """
+    return max(1, min(wanted, math.ceil(n_rows / min_shard_rows)), math.ceil(n_rows / MAX_SHARD_ROWS))
 
 
 def deal(rows: DataFrame, keys: Sequence[str], shards: int) -> DataFrame:
@@ -46,9 +49,11 @@ class Shards:
 
     def __init__(self, dealt: DataFrame, count: int, dtype: type):
         self._count, self._width, self._dtype = count, len(dealt.columns), dtype
-        self._packed = dealt.mapInArrow(
+        packed = dealt.mapInArrow(
             lambda batches: (_pack(np.column_stack(batch.columns).astype(dtype)) for batch in batches), "numbers binary"
         )
+        # Cut off from its lineage, which every one of up to a thousand passes would otherwise plan and ship.
+        self._packed = checkpoint(packed)
 
     def __enter__(self) -> "Shards":
         self._packed.persist()

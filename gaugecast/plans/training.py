@@ -10,22 +10,35 @@ from gaugecast.operators.examples import daily_examples, reading_examples
 from gaugecast.plans.daily_table import read_daily_table
 from gaugecast.sources.tables import Input, run_on_readable
 
+ROUNDS_PER_SAVE = 250
+
 
 def train_daily_trees(
-    spark: SparkSession, daily: str, model: str, progress: str, rounds: int = DAILY_TREES.rounds
+    spark: SparkSession,
+    daily: str,
+    model: str,
+    progress: str,
+    rounds: int = DAILY_TREES.rounds,
+    save_every: int = ROUNDS_PER_SAVE,
 ) -> None:
     """Boost trees on the daily table and save them. The saved feature names include the device types."""
     examples = daily_examples(read_daily_table(spark, daily))
-    fit_trees(examples, replace(DAILY_TREES, rounds=rounds), progress).save(spark, model)
+    fit_trees(examples, replace(DAILY_TREES, rounds=rounds, stage_rounds=save_every), progress).save(spark, model)
 
 
 def train_reading_trees(
-    spark: SparkSession, enriched: str, model: str, progress: str, rounds: int = READING_TREES.rounds
+    spark: SparkSession,
+    enriched: str,
+    model: str,
+    progress: str,
+    rounds: int = READING_TREES.rounds,
+    save_every: int = ROUNDS_PER_SAVE,
 ) -> None:
     """Boost trees on single enriched readings and save them with their feature names."""
+    settings = replace(READING_TREES, rounds=rounds, stage_rounds=save_every)
 
     def train(source: Input) -> None:
-        fit_trees(reading_examples(source.rows), replace(READING_TREES, rounds=rounds), progress).save(spark, model)
+        fit_trees(reading_examples(source.rows), settings, progress).save(spark, model)
 
     run_on_readable(spark, enriched, train)
 

@@ -15,6 +15,7 @@ WEATHER_MEASURES = ("temperature_2m_mean", "precipitation_sum")
 READING_KEY = ["deviceid", "timedate"]
 DAY_KEY = ["deviceid", "date"]
 MONTH_KEY = ["deviceid", "year", "month"]
+CALENDAR_PARTS = ("year", "month", "day", "hour")
 
 # The order of a device's series. Missing times come last and arrival breaks ties.
 TIME_ORDER = ("timedate", "seq")
@@ -35,15 +36,19 @@ COLUMN_TYPES = {
     "devicetype": "int",
     **dict.fromkeys((*MEASURES, *WEATHER_MEASURES, "latitude", "longitude"), "double"),
     **dict.fromkeys(("device_row", "weather_row", "row_pos"), "bigint"),
-    **dict.fromkeys(("year", "month", "day", "hour", "dayofweek", "is_weekend"), "int"),
+    **dict.fromkeys((*CALENDAR_PARTS, "dayofweek", "is_weekend"), "int"),
     "date": "date",
     "period_info": "string",
     "period_type": "string",
+    "export_label": "string",
 }
 READING_FIELDS = ("deviceid", "timedate", "period", "devicetype", *MEASURES)
 READING_COLUMNS = ("seq", *READING_FIELDS)
 READING_SCHEMA = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in READING_COLUMNS)
 
+# A chunk column of unknown type is kept twice: as a number, and under this suffix as it was written.
+AS_WRITTEN = "_as_written"
+
 # How CSV headers spell the columns that tables keep in lower case.
 CSV_SPELLING = {"deviceid": "deviceId", "timedate": "Timedate", "devicetype": "deviceType"}
 

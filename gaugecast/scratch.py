@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    """Like `materialize`, and count in the same pass how many rows meet a condition."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count_if(condition).alias("rows")))
+    return stored, seen.get["rows"]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage like `materialize`, but keep the partitions and the order within them."""
     folder = _scratch_folder(rows.sparkSession)

@@ -5,23 +5,25 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from gaugecast.errors import ModelMismatchError, NoTrainingRowsError
-from gaugecast.models import boosting
+from gaugecast.errors import ModelMismatchError, NotConvergedError, NoTrainingRowsError
+from gaugecast.models import clusters, linear
 from gaugecast.models.boosting import TreeSettings, fit_trees
 from gaugecast.models.clusters import with_clusters
 from gaugecast.models.linear import fit_least_absolute_error
 from gaugecast.models.network import Layer, Network
 from gaugecast.models.network_training import NetworkSettings, TrainingState, error_and_gradient, fit_network
 from gaugecast.models.shards import Shards, deal
-from gaugecast.models.trees import Node, TreeEnsemble
+from gaugecast.models.trees import TreeEnsemble
 from gaugecast.operators.examples import Examples
 from gaugecast.operators.scaling import Scaler
 from gaugecast.scratch import small_table
 
 FEATURES = ("a", "b", "constant")
-TREES = TreeSettings(rounds=30, learning_rate=0.2, trees_per_pass=10)
+TREES = TreeSettings(rounds=30, learning_rate=0.2, stage_rounds=10)
 NETWORK = NetworkSettings(hidden=(32, 16), epochs=8, batch_size=8)
 
 
@@ -58,24 +60,31 @@ def test_trees_learn_the_signal(trees):
     assert held_out_error(trees) < 0.2
 
 
-def test_every_tree_takes_one_boosting_step_on_what_the_trees_before_left(trees):
-    inputs, labels = planted(12_000, seed=0)
-    residuals = labels - trees.base
-    for tree in trees.trees:
-        numbered = [node if node.feature else Node(leaf_value=place) for place, node in enumerate(tree)]
-        reached = TreeEnsemble(FEATURES, [numbered]).predictor()(inputs)
-        for place in np.unique(reached):
-            step = TREES.learning_rate * residuals[reached == place].mean()
-            assert tree[int(place)].leaf_value == pytest.approx(step, abs=1e-10)
-            residuals[reached == place] -= step
+def test_every_tree_splits_and_steps_on_what_all_trees_before_it_left(spark):
+    inputs, labels = planted(600, seed=4)
+    # With few distinct values, every gap between two of them is a split that the learner can choose.
+    inputs = np.round(inputs / [0.2, 20, 1])
+    settings = TreeSettings(rounds=12, learning_rate=0.3, max_leaves=2, feature_share=1, row_share=1, min_leaf_rows=1)
+    model = fit_trees(as_examples(spark, inputs, labels), settings)
+
+    def fitted(low):
+        return np.where(low, residuals[low].mean(), residuals[~low].mean())
+
+    residuals, splits = labels - model.base, [column <= cut for column in inputs.T for cut in np.unique(column)[:-1]]
+    for number, tree in enumerate(model.trees):
+        best = min(splits, key=lambda low: ((residuals - fitted(low)) ** 2).sum())
+        step = fitted(best) * (settings.learning_rate if number else 1)
+        assert TreeEnsemble(FEATURES, [tree]).predictor()(inputs) == pytest.approx(step, abs=1e-10)
+        residuals = residuals - step
+    assert len({tree[0][:2] for tree in model.trees}) > 4
 
 
 def test_resumed_boosting_grows_only_the_missing_trees_and_ends_the_same(spark, examples, trees, tmp_path):
     progress = f"{tmp_path}/progress"
     fit_trees(examples.with_rows(examples.rows.repartition(3)), replace(TREES, rounds=20), progress)
-    with mock.patch.object(boosting, "_find_splits", wraps=boosting._find_splits) as passes:
+    with mock.patch.object(GBTRegressor, "fit", autospec=True, side_effect=GBTRegressor.fit) as fits:
         fit_trees(examples, TREES, progress).save(spark, f"{tmp_path}/model")
-    assert passes.call_count == 1
+    assert [call.args[0].getMaxIter() for call in fits.call_args_list] == [10]
     assert held_out_error(TreeEnsemble.load(spark, f"{tmp_path}/model")) == pytest.approx(held_out_error(trees))
     with pytest.raises(ModelMismatchError):
         fit_trees(examples, replace(TREES, learning_rate=0.5), progress)
@@ -112,6 +121,21 @@ def test_a_resumed_network_trains_only_the_missing_epochs_and_ends_the_same(spar
     assert (loaded.features, loaded.scaler.n_rows) == (list(FEATURES), 12_000)
 
 
+def test_few_rows_are_averaged_every_epoch_into_the_same_network_on_any_cluster(spark, tmp_path):
+    few, settings = as_examples(spark, *planted(100, seed=5)), replace(NETWORK, epochs=4)
+
+    def error(slots, progress):
+        with (
+            mock.patch.object(SparkContext, "defaultParallelism", slots),
+            mock.patch.object(Shards, "sum", autospec=True, side_effect=Shards.sum) as averagings,
+        ):
+            network = fit_network(few, settings, progress)
+        assert averagings.call_count == settings.epochs
+        return held_out_error(network)
+
+    assert error(2, None) == error(8, None) == error(8, str(tmp_path))
+
+
 def test_losing_the_cached_shards_during_training_changes_nothing(spark, examples):
     settings, original = replace(NETWORK, epochs=3), Shards.sum
 
@@ -158,3 +182,14 @@ def test_there_are_never_more_clusters_than_distinct_profiles(spark):
     profiles = small_table(spark, [(1, 2), (1, 2), (0, 9)], "a double, b double")
     assert sorted(map(tuple, with_clusters(profiles, ["a", "b"]).collect())) == [(0, 9, 0), (1, 2, 1), (1, 2, 1)]
     assert with_clusters(profiles.limit(0), ["a", "b"]).isEmpty()
+
+
+def test_fits_that_have_not_settled_at_their_limit_fail(spark, monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_PASSES", 2)
+    monkeypatch.setattr(clusters, "_MAX_ITERATIONS", 1)
+    monkeypatch.setattr(clusters, "_SEEDS", [0])
+    few = as_examples(spark, *planted(100, seed=6))
+    with pytest.raises(NotConvergedError):
+        fit_least_absolute_error(few)
+    with pytest.raises(NotConvergedError):
+        with_clusters(few.rows, ["a", "b"])

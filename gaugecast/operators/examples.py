@@ -2,16 +2,18 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugecast.functions.clock import split_by_date, year_and_month
 from gaugecast.functions.values import column, finite, finite_or_zero, is_finite, numeric_columns
 from gaugecast.operators.features import READING_NUMBER, history_columns
-from gaugecast.schema import TARGET, conform, identified, present
-from gaugecast.scratch import materialize, small_table
+from gaugecast.operators.lookup import lookup_table
+from gaugecast.schema import AS_WRITTEN, TARGET, conform, identified, present
+from gaugecast.scratch import materialize
 
 DAILY_TARGET = "x2_mean"
 CATEGORIES = ("devicetype", "period_type")
@@ -88,6 +90,11 @@ def is_scoring_period() -> Column:
     return F.col("period").isin("val", "test")
 
 
+def period_role() -> Column:
+    """`train` or `score` by a reading's period label alone, and null for any other label."""
+    return F.when(is_training_period(), "train").when(is_scoring_period(), "score")
+
+
 def reading_features(enriched: DataFrame, target_history: bool = False) -> tuple[str, ...]:
     """The feature columns of enriched readings.
 
@@ -95,7 +102,7 @@ def reading_features(enriched: DataFrame, target_history: bool = False) -> tuple
     be predicted, and both are unknown when scoring.
     """
     leaking = () if target_history else history_columns(TARGET)
-    return _numeric_except(enriched, {TARGET, *NOT_READING_FEATURES, *leaking})
+    return _numeric_except(enriched, {TARGET, *NOT_READING_FEATURES, *leaking, *_mostly_text(enriched)})
 
 
 def reading_examples(
@@ -112,7 +119,7 @@ def reading_examples(
     rows = enriched.filter(trains | is_scoring_period()).select(
         *keys,
         *present(enriched, keep),
-        F.when(is_training_period(), "train").otherwise("score").alias("role"),
+        period_role().alias("role"),
         finite(TARGET).alias(TARGET),
         *(finite_or_zero(name).alias(name) for name in features),
     )
@@ -155,10 +162,17 @@ def one_hot(rows: DataFrame, category: str) -> dict[str, Column]:
 
 
 def first_devices(rows: DataFrame, count: int) -> DataFrame:
-    """The `count` smallest device ids with their `device_rank` from 1, ready for a broadcast join."""
-    smallest = identified(rows).select("deviceid").distinct().orderBy("deviceid").limit(count).collect()
-    ranked = [(rank, row.deviceid) for rank, row in enumerate(smallest, start=1)]
-    return F.broadcast(small_table(rows.sparkSession, ranked, "device_rank int, deviceid string"))
+    """The `count` smallest device ids with their `device_rank` from 1, ready to be joined."""
+    smallest = identified(rows).select("deviceid").distinct().orderBy("deviceid").limit(count)
+    rank = F.row_number().over(Window.orderBy("deviceid"))
+    return lookup_table(smallest.select(rank.alias("device_rank"), "deviceid"))
+
+
+def _mostly_text(rows: DataFrame) -> list[str]:
+    """The columns of unknown type that are no measurements, since at most half their values are numbers."""
+    names = [name for name in rows.columns if name + AS_WRITTEN in rows.columns]
+    verdicts = [2 * F.count(column(name)) <= F.count(column(name + AS_WRITTEN)) for name in names]
+    return list(compress(names, rows.agg(*verdicts).first())) if names else []
 
 
 def _numeric_except(rows: DataFrame, excluded: Collection[str]) -> tuple[str, ...]:

@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugecast.functions.clock import calendar_features
-from gaugecast.functions.values import column
+from gaugecast.functions.values import column, finite
 from gaugecast.operators.rolling import columns_with_extremes, trailing_mean
-from gaugecast.operators.series import BLOCK, OFFSET, BlockPlan, block_window, cut_series, without_context
+from gaugecast.operators.series import (
+    BLOCK,
+    OFFSET,
+    BlockPlan,
+    block_window,
+    cut_series,
+    day_summaries,
+    without_context,
+)
 from gaugecast.operators.weather import attach_weather
 from gaugecast.schema import (
     ENRICHED_ORDER,
@@ -49,11 +57,14 @@ def enrich(
     come out partitioned so that the store can write them without another shuffle.
     """
     readings = identified(conform(readings, required=("deviceid", *TIME_ORDER)))
+    # One pass over the readings gives all that planning needs: weather keys, block sizes and the largest values.
+    largest = (F.max(F.abs(finite(name))).alias(name) for name in present(readings, (*MEASURES, *WEATHER_MEASURES)))
+    days = day_summaries(readings, TIME_ORDER, *largest)
     joined, blocks, extreme_measures, extreme_weather = side_by_side(
         readings.sparkSession,
-        lambda: attach_weather(readings, stations, weather),
-        lambda: BlockPlan.measure(readings, TIME_ORDER, ENRICHED_LOOK_BACK),
-        lambda: _extreme_columns(readings),
+        lambda: attach_weather(readings, stations, weather, days),
+        lambda: BlockPlan.from_days(readings, days, TIME_ORDER, ENRICHED_LOOK_BACK),
+        lambda: _extreme_columns(days),
         lambda: _extreme_columns(weather),
     )
     rows = blocks.cut(joined)

@@ -10,25 +10,27 @@ first is constant, so even rows that all share one timestamp, or have none, end
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugecast.functions.clock import epoch_seconds
+from gaugecast.functions.clock import date_of, epoch_seconds
 from gaugecast.functions.values import column, evaluated_once
-from gaugecast.scratch import materialize, small_table
+from gaugecast.operators.lookup import lookup_table
+from gaugecast.scratch import materialize, materialize_counting, small_table
 from gaugecast.session import setting, shuffle_partitions, task_slots
 
 BLOCK = "_block"
 OFFSET = "_offset"
 CONTEXT = "_context"
 
+_DAY = "_cell1"
 _BLOCKS_PER_TASK = 4
 _CELLS_PER_BLOCK = 16
-# Bounds the plan, which is collected and broadcast: more data gives larger blocks, not more of them.
+# Bounds the plan: more data gives larger blocks, not more of them.
 _MAX_BLOCKS = 32_768
 _DIVISION_RULE = ("_axis", "_low", "_width", "_parts")
 
@@ -38,44 +40,71 @@ class BlockPlan:
     """Where the long series of a table are cut.
 
     `divisions` holds, level by level, the rule that divides each crowded cell, and `blocks` assigns the
-    final cells to blocks. Both are bounded in size and cover the long series only.
+    final cells to blocks. Both cover the long series only. With `by_day`, the first cells are device-days.
     """
 
     axes: dict[str, str]
     divisions: Sequence[DataFrame] = ()
     blocks: DataFrame | None = None
+    by_day: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, order: Sequence[str], look_back: int = 0) -> Self:
         """Plan blocks from a few counts over the device and those `order` columns that `rows` has."""
-        types = dict(rows.dtypes)
-        axes = {name: types[name] for name in order if name in types}
-        total = rows.count()
+        axes, total = _axes(rows, order), rows.count()
         block_rows = _block_rows(rows, total)
         if total <= block_rows:
             return cls(axes)
+        sizes = _cell_sizes(_cell_spans(rows, ["deviceid"], axes), ["deviceid"], block_rows)
+        long_series, count = materialize_counting(sizes.filter(_is_crowded()), _is_crowded())
+        return cls(axes)._refined(rows, long_series, True, block_rows, look_back) if count else cls(axes)
 
-        cell, divisions = ["deviceid"], []
-        sizes, any_crowded = _collect(_cell_sizes(rows, cell, axes, block_rows).filter("_parts IS NOT NULL"))
-        cells = sizes
-        while any_crowded:
-            divisions.append(F.broadcast(sizes.filter("_parts IS NOT NULL").drop("_rows")))
-            rows, cell = _divide(rows.join(divisions[-1], cell), cell, axes)
-            sizes, any_crowded = _collect(_cell_sizes(rows, cell, axes, block_rows))
-            cells = cells.filter("_parts IS NULL").withColumn(cell[-1], F.lit(0)).unionByName(sizes)
-        return cls(axes, divisions, F.broadcast(_pack_cells(cells, cell, block_rows, look_back)) if divisions else None)
+    @classmethod
+    def from_days(cls, rows: DataFrame, days: DataFrame, order: Sequence[str], look_back: int = 0) -> Self:
+        """Plan blocks from the rows' `day_summaries`. The rows are read only if a single day overfills a block."""
+        per_device = days.groupBy("deviceid").agg(F.sum("_rows").alias("rows"), F.max("_rows").alias("fullest"))
+        total, longest, fullest_day = per_device.agg(F.sum("rows"), F.max("rows"), F.max("fullest")).first()
+        plan, block_rows = cls(_axes(rows, order), by_day=True), _block_rows(rows, total or 0)
+        if (longest or 0) <= block_rows:
+            return plan
+        of_long_series = days.join(per_device.filter(F.col("rows") > block_rows), "deviceid", "left_semi")
+        cells = _cell_sizes(of_long_series, ["deviceid", _DAY], block_rows)
+        return plan._refined(rows, cells, fullest_day > block_rows, block_rows, look_back)
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add the columns that `cut_series` describes."""
         if self.blocks is None:
             zero = F.lit(0).cast("long")
             return rows.withColumns({BLOCK: zero, OFFSET: zero, CONTEXT: F.lit(False)})
-        placed, cell = rows, ["deviceid"]
+        placed, cell = self._in_first_cells(rows)
         for division in self.divisions:
             placed, cell = _divide(placed.join(division, cell, "left"), cell, self.axes)
         placed = placed.join(self.blocks, cell, "left").fillna({BLOCK: 0, OFFSET: 0, CONTEXT: False})
         return placed.select(*map(column, rows.columns), BLOCK, OFFSET, CONTEXT)
 
+    def _in_first_cells(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        return (rows.withColumn(_DAY, _day_number()), ["deviceid", _DAY]) if self.by_day else (rows, ["deviceid"])
+
+    def _refined(self, rows: DataFrame, cells: DataFrame, any_crowded: bool, block_rows: int, look_back: int) -> Self:
+        """Divide the crowded cells until none is left, and pack all cells into blocks."""
+        (rows, cell), divisions = self._in_first_cells(rows), []
+        while any_crowded:
+            divisions.append(lookup_table(cells.filter(_is_crowded()).drop("_rows")))
+            rows, cell = _divide(rows.join(divisions[-1], cell), cell, self.axes)
+            sizes = _cell_sizes(_cell_spans(rows, cell, self.axes), cell, block_rows)
+            sizes, any_crowded = materialize_counting(sizes, _is_crowded())
+            cells = cells.filter(~_is_crowded()).withColumn(cell[-1], F.lit(0)).unionByName(sizes)
+        return replace(self, divisions=divisions, blocks=lookup_table(_pack_cells(cells, cell, block_rows, look_back)))
+
+
+def day_summaries(readings: DataFrame, order: Sequence[str], *more: Column) -> DataFrame:
+    """Store, in one pass, what `BlockPlan.from_days` needs of each device and `date`, with any `more` aggregates.
+
+    The order must start with the time. A device's readings without one count as its last day.
+    """
+    dated = readings.withColumns({"date": date_of(), _DAY: _day_number()})
+    return materialize(_cell_spans(dated, ["deviceid", "date", _DAY], _axes(readings, order), *more))
+
 
 def cut_series(
     rows: DataFrame, order: Sequence[str], look_back: int = 0, sized_by: DataFrame | None = None
@@ -138,8 +167,21 @@ def _as_number(value: Column, kind: str) -> Column:
     return epoch_seconds(value) if kind == "timestamp_ntz" else value.cast("double")
 
 
-def _cell_sizes(rows: DataFrame, cell: list[str], axes: dict[str, str], block_rows: int) -> DataFrame:
-    """Count each cell's rows, and say along which axis and into how many parts to divide crowded ones."""
+def _axes(rows: DataFrame, order: Sequence[str]) -> dict[str, str]:
+    types = dict(rows.dtypes)
+    return {name: types[name] for name in order if name in types}
+
+
+def _day_number() -> Column:
+    return F.coalesce(F.unix_date(date_of()), F.lit(2**31 - 1))
+
+
+def _is_crowded() -> Column:
+    return F.col("_parts").isNotNull()
+
+
+def _cell_spans(rows: DataFrame, cell: list[str], axes: dict[str, str], *more: Column) -> DataFrame:
+    """Count each cell's rows, and find the first axis along which they differ."""
     size = F.count("*")
     spans = []
     for name, kind in axes.items():
@@ -152,16 +194,14 @@ def _cell_sizes(rows: DataFrame, cell: list[str], axes: dict[str, str], block_ro
             some_missing.alias("some_missing"),
         )
         spans.append(F.when((low < high) | some_missing, span))
-    sizes = rows.groupBy(*cell).agg(size.alias("_rows"), F.coalesce(*spans).alias("_span"))
-    divisible = (F.col("_span._width") > 0) | F.col("_span.some_missing")
-    parts = F.when((F.col("_rows") > block_rows) & divisible, F.ceil(F.col("_rows") * _CELLS_PER_BLOCK / block_rows))
-    return sizes.select(*cell, "_rows", "_span._axis", "_span._low", "_span._width", parts.alias("_parts"))
+    return rows.groupBy(*cell).agg(size.alias("_rows"), F.coalesce(*spans).alias("_span"), *more)
 
 
-def _collect(sizes: DataFrame) -> tuple[DataFrame, bool]:
-    """Fix a table of cell sizes in memory, and tell whether any of its cells is to be divided."""
-    table = sizes.toArrow()
-    return sizes.sparkSession.createDataFrame(table, sizes.schema), table["_parts"].null_count < len(table)
+def _cell_sizes(spans: DataFrame, cell: list[str], block_rows: int) -> DataFrame:
+    """Say along which axis, and into how many parts, to divide each crowded cell."""
+    divisible = (F.col("_span._width") > 0) | F.col("_span.some_missing")
+    parts = F.when((F.col("_rows") > block_rows) & divisible, F.ceil(F.col("_rows") * _CELLS_PER_BLOCK / block_rows))
+    return spans.select(*cell, "_rows", "_span._axis", "_span._low", "_span._width", parts.alias("_parts"))
 
 
 def _divide(rows: DataFrame, cell: list[str], axes: dict[str, str]) -> tuple[DataFrame, list[str]]:

@@ -36,23 +36,31 @@ def device_days(readings: DataFrame) -> DataFrame:
     return timed(readings).select("deviceid", date_of().alias("date")).distinct()
 
 
-def attach_weather(readings: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
+def weather_of_days(days: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
+    """Join distinct device-days to each weather row of their device's station on that date."""
+    return (
+        days.select("deviceid", "date")
+        .join(stations.select("deviceid", "w_lat", "w_lon"), "deviceid")
+        .join(keyed_by_station(nan_as_null(weather)), STATION_DAY)
+    )
+
+
+def attach_weather(
+    readings: DataFrame, stations: DataFrame, weather: DataFrame, days: DataFrame | None = None
+) -> DataFrame:
     """Add `date` and the weather of the device's station on that date to each reading.
 
     A reading appears once per matching weather row, and once with null weather if there is none.
     Weather columns whose names the readings already use get the suffix `_weather`.
 
     Stations and weather are first resolved per device-day, so the readings take part in one join
-    instead of two, and a busy device spreads over its days.
+    instead of two, and a busy device spreads over its days. `days` are those device-days, if already known.
     """
     dated = readings.withColumn("date", date_of())
     taken = {name.lower() for name in dated.columns}
     names = {name: f"{name}_weather" if name.lower() in taken else name for name in weather.columns if name != "date"}
-    by_day = (
-        device_days(readings)
-        .join(stations.select("deviceid", "w_lat", "w_lon"), "deviceid")
-        .join(keyed_by_station(nan_as_null(weather)), STATION_DAY)
-        .select("deviceid", "date", *(column(name).alias(new_name) for name, new_name in names.items()))
+    by_day = weather_of_days(device_days(readings) if days is None else days, stations, weather).select(
+        "deviceid", "date", *(column(name).alias(new_name) for name, new_name in names.items())
     )
     joined = dated.join(lookup_table(by_day), ["deviceid", "date"], "left")
     return joined.select(*map(column, [*dated.columns, *names.values()]))

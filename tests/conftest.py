@@ -52,13 +52,13 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest supplied tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Supplied tables with enough rows to train on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +67,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_fleet(folder)
     return str(folder)
+
+
+def _supplied(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"

@@ -6,7 +6,11 @@ from unittest import mock
 import pytest
 
 from gaugecast import files, scratch
+from gaugecast.models import feedback
+from gaugecast.models.trees import TreeEnsemble
 from gaugecast.operators.daily import collapse_days
+from gaugecast.operators.examples import Examples
+from gaugecast.operators.features import enrich
 from gaugecast.operators.lookup import lookup_table
 from gaugecast.queries import features
 from gaugecast.queries.fleet import Fleet
@@ -23,6 +27,36 @@ def test_readings_reach_the_daily_table_in_one_shuffle_and_without_python(spark,
     assert "x1#" not in plan
 
 
+def test_enrichment_reads_the_readings_twice(spark, medium_dir):
+    fleet, scanned = Fleet(spark, medium_dir), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    readings = fleet.readings()
+    enriched = enrich(readings.mapInArrow(count, readings.schema), fleet.stations(), fleet.table("weather"))
+    enriched.write.format("noop").mode("overwrite").save()
+    assert scanned.value == 2 * readings.count()
+
+
+def test_feedback_writes_again_only_the_stretch_that_it_scores_again(spark):
+    rows = spark.range(10 * 288).selectExpr("'gateway' AS deviceid", "id AS row_pos", "0d AS x2_lag", "'score' AS role")
+    two_days_adjoin = rows.filter("row_pos DIV 288 IN (0, 1, 3, 5, 7, 9)")
+    examples = Examples(two_days_adjoin, ("deviceid", "row_pos"), ("x2_lag",), "x2")
+    written = []
+
+    def record(table):
+        written.append(scratch.materialize(table))
+        return written[-1]
+
+    with mock.patch.object(feedback, "materialize", record):
+        scored = feedback.score_with_feedback(examples, TreeEnsemble(["x2_lag"], [], base=1.0), stretch_days=1)
+    assert dict(scored.groupBy("x2_lag").count().collect()) == {0: 5 * 288, 1: 288}
+    assert [table.count() for table in written if "prediction" in table.columns] == [6 * 288, 288]
+
+
 def test_stored_enriched_readings_collapse_without_being_shuffled_or_ordered_again(spark, small_dir):
     plan = final_plan(collapse_days(read_table(spark, Fleet(spark, small_dir).store_enriched())))
     assert "Window" not in plan

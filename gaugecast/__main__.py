@@ -7,7 +7,18 @@ import sys
 from collections.abc import Callable, Sequence
 
 from gaugecast.errors import JobError
-from gaugecast.plans import daily_table, end_to_end, enrichment, file_exports, forecasts, ingest, raw_tables, training
+from gaugecast.plans import (
+    activity,
+    daily_table,
+    end_to_end,
+    enrichment,
+    file_exports,
+    forecasts,
+    ingest,
+    raw_tables,
+    reissue,
+    training,
+)
 from gaugecast.session import build_session
 
 JOBS = (
@@ -18,10 +29,14 @@ JOBS = (
     ingest.stack_chunks,
     raw_tables.build_sorted_store,
     raw_tables.append_delivery,
+    raw_tables.import_readings,
+    raw_tables.compact_store,
     raw_tables.merge_delivery,
     raw_tables.merge_weather,
+    activity.store_activity,
     enrichment.enrich_new_devices,
     enrichment.refresh_devices,
+    enrichment.apply_weather_updates,
     enrichment.import_device_files,
     enrichment.restore_dates,
     daily_table.write_daily_table,
@@ -34,7 +49,9 @@ JOBS = (
     training.train_daily_trees,
     training.train_reading_trees,
     training.train_reading_network,
+    forecasts.from_saved_network,
     forecasts.from_saved_models,
+    reissue.apply_delivery,
     end_to_end.daily_table_from_chunks,
     end_to_end.forecast_from_chunks,
 )
@@ -63,13 +80,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
-    """A job's locations become positional arguments, and its numbers and switches become options."""
+    """What a job requires becomes positional arguments, and its other numbers and switches become options."""
     command.set_defaults(job=job)
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         option = "--" + parameter.name.replace("_", "-")
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name)
+            command.add_argument(parameter.name, type=parameter.annotation)
         elif parameter.annotation is bool:
             command.add_argument(option, action="store_true")
         else:

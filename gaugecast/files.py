@@ -3,14 +3,17 @@
 import json
 import math
 import re
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from contextlib import closing
+from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
 from gaugecast.errors import OccupiedOutputError
 
 _CONCURRENT_MOVES = 16
+_COPY_BUFFER_BYTES = 1 << 20
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -95,6 +98,16 @@ def move_all(spark: SparkSession, targets: dict[str, str]) -> None:
         list(pool.map(lambda source: move(spark, source, targets[source]), targets))
 
 
+def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Stream the bytes of files, in order, into a new one."""
+    system, location = _resolve_raw(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop
+    with closing(system.create(location, False)) as joined:
+        for source in sources:
+            with closing(system.open(hadoop.fs.Path(source))) as part:
+                hadoop.io.IOUtils.copyBytes(part, joined, _COPY_BUFFER_BYTES)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file that readers see either whole or not at all."""
     folder, name = path.rsplit("/", 1)
@@ -147,6 +160,10 @@ class Journal:
         """Save an entry under the given number."""
         write_json(self._spark, self._path(number), entry)
 
+    def append(self, entry: Any) -> None:
+        """Save an entry under the next number."""
+        self.write(max(self.numbers(), default=0) + 1, entry)
+
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:06d}.json"
 
@@ -161,6 +178,14 @@ class OwnFolder:
             raise FileExistsError(path)
         self._system.mkdirs(self._location)
 
+    @classmethod
+    def just_written(cls, spark: SparkSession, path: str) -> Self:
+        """Stand for a folder that one of this run's own Spark writes has created."""
+        folder = cls.__new__(cls)
+        folder.path = path
+        folder._system, folder._location = _resolve(spark, path)
+        return folder
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._location, True)

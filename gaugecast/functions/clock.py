@@ -55,8 +55,9 @@ def calendar_features(time: Column | str = "timedate") -> dict[str, Column]:
 
 
 def day_part(hour: Column | str) -> Column:
-    """The name of the part of the day that an hour falls in."""
-    return F.coalesce(*(F.when(column(hour).between(*hours), name) for name, hours in DAY_PARTS.items()))
+    """The name of the part of the day that an hour falls in. Anything else, a missing hour too, is `evening`."""
+    parts = (F.when(column(hour).between(*hours), name) for name, hours in DAY_PARTS.items())
+    return F.coalesce(*parts, F.lit("evening"))
 
 
 def split_by_date(

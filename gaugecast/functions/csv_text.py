@@ -1,4 +1,4 @@
-"""Strict reading of CSV lines and fields.
+"""Reading CSV lines and fields.
 
 Spark's CSV source binds columns by position across all files, forgives broken quoting and cannot tell
 a line's number. Deliveries are therefore read as text and taken apart with these expressions.
@@ -14,6 +14,9 @@ _CLOCK = r"[ T]\d{2}:\d{2}:\d{2}(?:Z|[+-]\d{2}:\d{2})?"
 _WHOLE_NUMBER = r"[+-]?\d++(?:\.0*+)?"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:-?inf|nan)"
 
+# What spreadsheets, R, pandas and databases write for a missing number or time.
+MISSING_WORDS = ("NA", "N/A", "n/a", "#N/A", "<NA>", "NULL", "null", "None", "NaN", "nan", "NaT")
+
 
 def split_fields(line: Column) -> Column:
     """The fields of a line, still quoted, or null if its quoting is broken."""
@@ -54,5 +57,14 @@ def parse(text: Column, kind: str) -> Column:
     return F.when(_matches(text, pattern), value.try_cast(kind))
 
 
+def parse_leniently(text: Column, kind: str) -> Column:
+    """Like `parse`, but also take what other tools write, such as times in minutes or with fractions of a second."""
+    if kind in ("timestamp_ntz", "date"):
+        return F.when(text.rlike(rf"\A\s*{_DATE}"), text.try_cast("timestamp_ntz")).cast(kind)
+    if kind in ("int", "bigint"):
+        return F.regexp_replace(text, r"\.0*\z", "").try_cast(kind)
+    return text.try_cast(kind)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")

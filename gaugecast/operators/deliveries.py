@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.functions.values import column, nan_as_null
-from gaugecast.operators.lookup import only_devices
 from gaugecast.schema import READING_KEY, timed
 
 
@@ -18,11 +17,6 @@ def unseen_rows(delivery: DataFrame, known: DataFrame) -> DataFrame:
     return delivery.dropDuplicates(["seq"]).join(overlap, "seq", "left_anti")
 
 
-def series_with_new_rows(known: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The whole series, old rows and new, of every device that has a new row."""
-    return only_devices(known, new_rows).unionByName(new_rows, allowMissingColumns=True)
-
-
 def latest_readings(readings: DataFrame) -> DataFrame:
     """One row per device and time: the one with the highest `seq`, whole.
 

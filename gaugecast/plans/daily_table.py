@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gaugecast.functions.clock import date_of
 from gaugecast.operators.daily import collapse_days
-from gaugecast.operators.deliveries import series_with_new_rows, unseen_rows
 from gaugecast.operators.features import READING_NUMBER, enrich
 from gaugecast.plans.enrichment import read_stations_and_weather
 from gaugecast.plans.raw_tables import read_readings
@@ -42,26 +41,29 @@ def read_daily_table(spark: SparkSession, location: str) -> DataFrame:
 
 def build_daily_store(spark: SparkSession, readings: str, devices: str, weather: str, table: str) -> None:
     """Go straight from readings to a daily table kept by device, which later deliveries can be merged into."""
+    raw_batch = DeviceStore(spark, readings).last_batch or None
     days = _days_of(read_readings(spark, readings), devices, weather)
     unmerged = {"n_new": F.lit(0).cast("long"), "inserted": F.lit(False)}
-    DeviceStore(spark, table).upsert(days.withColumns(unmerged), DAY_KEY)
+    target = DeviceStore(spark, table)
+    target.upsert(days.withColumns(unmerged), DAY_KEY, change=None if target.batches else raw_batch)
 
 
-def merge_into_daily_store(
-    spark: SparkSession, readings: str, delivery: str, devices: str, weather: str, table: str
-) -> None:
-    """Bring the daily store up to date with a delivery, recomputing only the devices that it has new rows for.
+def merge_into_daily_store(spark: SparkSession, raw: str, devices: str, weather: str, table: str) -> None:
+    """Bring the daily store up to date with the raw store, recomputing only the devices that got rows since.
 
-    `readings` is what the store was built from. The recomputed days get `n_new`, their number of new
-    rows, and `inserted`, which is true for a day that had no readings before.
+    Any number of deliveries can be appended to `raw` in between. The recomputed days get `n_new`, their number of
+    new rows, and `inserted`, which is true for a day that had no readings before.
     """
-    known = read_readings(spark, readings)
-    new_rows = materialize(unseen_rows(read_readings(spark, delivery), known).withColumn("_new", F.lit(True)))
-    series = materialize(series_with_new_rows(known, new_rows))
-    changes = series.groupBy("deviceid", date_of().alias("date")).agg(
-        F.count("_new").alias("n_new"), (F.count("_new") == F.count("*")).alias("inserted")
-    )
-    DeviceStore(spark, table).upsert(_days_of(series, devices, weather).join(changes, DAY_KEY), DAY_KEY)
+    source, target = DeviceStore(spark, raw), DeviceStore(spark, table)
+    if source.batches and target.has_applied(source.last_batch):
+        log.info("%s is up to date", table)
+        return
+    series = source.read_devices(source.devices_after(target.last_change))
+    day = "deviceid", date_of().alias("date")
+    new = source.rows_after(target.last_change).groupBy(*day).agg(F.count("*").alias("n_new"))
+    counts = series.groupBy(*day).count().join(new, DAY_KEY, "left").fillna({"n_new": 0})
+    changes = counts.select(*DAY_KEY, "n_new", (F.col("n_new") == F.col("count")).alias("inserted"))
+    target.upsert(_days_of(series, devices, weather).join(changes, DAY_KEY), DAY_KEY, change=source.last_batch)
 
 
 def _collapse_readable(source: Input) -> DataFrame:

@@ -5,14 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugecast.files import Journal
 from gaugecast.functions import csv_text
-from gaugecast.operators.deliveries import series_with_new_rows, unseen_rows
 from gaugecast.operators.features import enrich
-from gaugecast.operators.lookup import without_devices
+from gaugecast.operators.lookup import only_devices, without_devices
 from gaugecast.operators.repair import restore_times
-from gaugecast.operators.weather import WEATHER_KEY, station_map
+from gaugecast.operators.weather import WEATHER_KEY, station_map, weather_of_days
 from gaugecast.plans.raw_tables import read_readings
-from gaugecast.schema import conform, identified
+from gaugecast.schema import DAY_KEY, WEATHER_MEASURES, conform, identified, present
 from gaugecast.scratch import materialize
 from gaugecast.sources.stores import DeviceStore
 from gaugecast.sources.tables import LOGGED_EXAMPLES, Input, read_table, run_on_readable
@@ -31,36 +31,71 @@ def enrich_new_devices(spark: SparkSession, readings: str, devices: str, weather
     """Enrich the devices that have no output yet, and append them to the store at `output` as one batch.
 
     Finished devices are left alone, even if they have new readings; `refresh_devices` is for those.
-    A device with unreadable input is left for a later run. Returns those, as file_name and deviceid.
+    A device that has, or may have, unreadable input is left for a later run. Returns those, as file_name and
+    deviceid. Where nothing tells whose rows a damaged file held, the batch is provisional: the next run does it again.
     """
-    target = DeviceStore(spark, output)
+    target = DeviceStore.sized_for(spark, output, readings)
+    doubts = Journal(spark, f"{output}/_provisional_batches")
+    provisional = doubts.latest() or []
 
     def enrich_readable(source: Input) -> DataFrame:
         rows, skipped = _with_typed_times(source)
-        if not skipped.isEmpty():
+        is_whole = skipped.isEmpty()
+        if not is_whole:
             rows = without_devices(rows, skipped)
         if target.batches:
-            rows = without_devices(rows, target.read())
+            rows = without_devices(rows, target.read("_run").filter(~F.col("_run").isin(provisional)))
             if rows.isEmpty():
                 log.info("All devices are already enriched")
                 return skipped
+        if source.all_in_doubt:
+            doubts.append([*provisional, target.last_batch + 1])
         stations, reports = read_stations_and_weather(spark, devices, weather)
-        target.append(enrich(rows, stations, reports, target.device_group()), gathered=True)
+        if provisional:
+            target.upsert(enrich(rows, stations, reports), ["deviceid"])
+            if is_whole:
+                doubts.append([])
+        else:
+            followed = raw_batch if is_whole and not target.batches else None
+            target.append(enrich(rows, stations, reports, target.device_group()), followed, gathered=True)
         return skipped
 
+    raw_batch = DeviceStore(spark, readings).last_batch
     return run_on_readable(spark, readings, enrich_readable)
 
 
-def refresh_devices(spark: SparkSession, readings: str, delivery: str, devices: str, weather: str, output: str) -> None:
-    """Enrich again, and replace in the store, only the devices for which a delivery has new rows.
+def refresh_devices(spark: SparkSession, raw: str, devices: str, weather: str, output: str) -> None:
+    """Enrich again, and replace in the store, only the devices that got rows since it last followed the raw store.
 
-    `readings` is what the store was built from. The replaced rows are marked `refreshed`.
+    Any number of deliveries can be appended to `raw` in between. The new rows are marked `refreshed`.
     """
-    known = read_readings(spark, readings)
-    new_rows = materialize(unseen_rows(read_readings(spark, delivery), known))
-    series = materialize(series_with_new_rows(known, new_rows))
+    source, target = DeviceStore(spark, raw), DeviceStore.sized_for(spark, output, raw)
+    if source.batches and target.has_applied(source.last_batch):
+        log.info("%s is up to date", output)
+        return
+    series = source.read_devices(source.devices_after(target.last_change))
     fresh = enrich(series, *read_stations_and_weather(spark, devices, weather))
-    DeviceStore(spark, output).upsert(fresh.withColumn("refreshed", F.lit(True)), ["deviceid"])
+    target.upsert(fresh.withColumn("refreshed", F.lit(bool(target.batches))), ["deviceid"], change=source.last_batch)
+
+
+def apply_weather_updates(spark: SparkSession, readings: str, devices: str, weather: str, table: str) -> None:
+    """Enrich again the stored devices whose station, or whose weather on a day with readings, has changed.
+
+    `devices` and `weather` are the complete tables, and `readings` what the store holds. What has changed is found
+    by comparing them with the store, one row per device-day. The new rows are marked `changed`.
+    """
+    target = DeviceStore(spark, table)
+    stations, reports = read_stations_and_weather(spark, devices, weather)
+    stored = target.read()
+    compared = [*DAY_KEY, "weather_row", *present(stored, present(reports, WEATHER_MEASURES))]
+    had = materialize(stored.select(compared).distinct())
+    due = weather_of_days(had.select(DAY_KEY).distinct(), stations, reports).select(compared)
+    on_one_side = had.dropna(subset="weather_row").union(due).groupBy(compared).count().filter("count = 1")
+    series = materialize(only_devices(read_readings(spark, readings), on_one_side))
+    if series.isEmpty():
+        log.info("%s is up to date", table)
+        return
+    target.upsert(enrich(series, stations, reports).withColumn("changed", F.lit(True)), ["deviceid"])
 
 
 def restore_dates(spark: SparkSession, table: str, readings: str) -> DataFrame:
@@ -81,7 +116,7 @@ def restore_dates(spark: SparkSession, table: str, readings: str) -> DataFrame:
 def import_device_files(spark: SparkSession, source: str, table: str) -> None:
     """Load older per-device output into a device store, keeping the order of its rows as `row_pos`."""
     rows = conform(read_table(spark, source, arrival="row_pos"), required=["deviceid"])
-    DeviceStore(spark, table).upsert(rows, ["deviceid"])
+    DeviceStore.sized_for(spark, table, source).upsert(rows, ["deviceid"])
 
 
 def _with_typed_times(source: Input) -> tuple[DataFrame, DataFrame]:

@@ -78,9 +78,9 @@ class Fleet:
         write_csv(self.daily(), output)
         return output
 
-    def lay_out_chunks(self) -> str:
-        """Write the table `chunk_lines` back out as the files that it records, and return their folder."""
+    def lay_out_chunks(self, *further: str) -> str:
+        """Write `chunk_lines`, and any further such tables, back out as the files they record. Returns the folder."""
         folder = scratch_path(self.spark, "chunks")
-        lines = self.table("chunk_lines").withColumnsRenamed({"file_name": "_file", "line_no": "_row"})
-        write_named_files(lines, folder, "text")
+        lines = self.spark.read.parquet(*self.paths("chunk_lines", *further))
+        write_named_files(lines.withColumnsRenamed({"file_name": "_file", "line_no": "_row"}), folder, "text")
         return folder

@@ -23,7 +23,7 @@ HEADERS = f"""(
     FROM {_SPLIT_LINES} WHERE is_header
 )"""
 
-JUDGED_LINES = rf"""(
+ALL_JUDGED_LINES = rf"""(
     SELECT *, CASE
         WHEN fields IS NULL OR len(fields) <> len(names) THEN 'structure'
         WHEN Timedate IS NOT NULL
@@ -35,9 +35,10 @@ JUDGED_LINES = rf"""(
     END AS reason
     FROM (
         SELECT *, {each("fields[list_position(names, '#')] AS #", _HEADERS)}
-        FROM {_SPLIT_LINES} JOIN {HEADERS} USING (file_name) WHERE loadable AND NOT is_header
+        FROM {_SPLIT_LINES} JOIN {HEADERS} USING (file_name) WHERE NOT is_header
     )
 )"""
+JUDGED_LINES = f"(FROM {ALL_JUDGED_LINES} WHERE loadable)"
 
 CHUNK_READINGS = f"""
 SELECT file_name, line_no, deviceId AS deviceid, try_cast(Timedate[:19] AS TIMESTAMP) AS timedate, period,

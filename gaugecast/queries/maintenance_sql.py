@@ -10,18 +10,20 @@ from gaugecast.queries.fleet_sql import (
     daily,
     each,
     enriched,
+    with_weather,
 )
+from gaugecast.queries.streams_sql import MONTHLY_NETWORK_FORECAST
 
-_NEW_ROWS = """(
+NEW_ROWS = """(
     SELECT DISTINCT * FROM late_readings WHERE seq NOT IN (SELECT seq FROM readings) AND deviceid IS NOT NULL
 )"""
-_ALL_ROWS = f"(FROM readings UNION ALL FROM {_NEW_ROWS})"
+_ALL_ROWS = f"(FROM readings UNION ALL FROM {NEW_ROWS})"
 
 READINGS_WITH_POSITION = f"""
 SELECT *, row_number() OVER (PARTITION BY deviceid ORDER BY timedate NULLS LAST, seq) AS position FROM {IDENTIFIED}
 """
 
-READINGS_BY_DELIVERY = f"SELECT *, 1 AS delivery FROM {IDENTIFIED} UNION ALL SELECT *, 2 FROM {cleaned(_NEW_ROWS)}"
+READINGS_BY_DELIVERY = f"SELECT *, 1 AS delivery FROM {IDENTIFIED} UNION ALL SELECT *, 2 FROM {cleaned(NEW_ROWS)}"
 
 CORRECTED_READINGS = f"""
 SELECT * EXCLUDE (late), CASE WHEN NOT late THEN 'kept' WHEN bool_and(late) OVER same THEN 'inserted' ELSE 'updated' END
@@ -40,21 +42,60 @@ FROM {LATEST_WEATHER} w JOIN {cleaned("weather", WEATHER)} v USING (latitude, lo
 
 RESUMED_ENRICHMENT = f"""
 SELECT *, 1 AS run FROM ({ENRICHED_READINGS})
-UNION ALL SELECT *, 2 FROM ({enriched(_NEW_ROWS)}) WHERE deviceid NOT IN (SELECT deviceid FROM {IDENTIFIED})
+UNION ALL SELECT *, 2 FROM ({enriched(NEW_ROWS)}) WHERE deviceid NOT IN (SELECT deviceid FROM {IDENTIFIED})
 """
 
 REFRESHED_ENRICHMENT = f"""
-SELECT *, deviceid IN (SELECT deviceid FROM {_NEW_ROWS}) AS refreshed FROM ({enriched(_ALL_ROWS)})
+SELECT *, deviceid IN (SELECT deviceid FROM {NEW_ROWS}) AS refreshed FROM ({enriched(_ALL_ROWS)})
 """
 
 MERGED_DAILY_TABLE = f"""
 SELECT days.*, coalesce(n_new, 0) AS n_new, existed IS NULL AS inserted
 FROM ({daily(_ALL_ROWS)}) days
-LEFT JOIN (SELECT deviceid, timedate::DATE AS date, count(*) AS n_new FROM {_NEW_ROWS} GROUP BY ALL)
+LEFT JOIN (SELECT deviceid, timedate::DATE AS date, count(*) AS n_new FROM {NEW_ROWS} GROUP BY ALL)
     USING (deviceid, date)
 LEFT JOIN (SELECT deviceid, date, true AS existed FROM ({DAILY_TABLE})) USING (deviceid, date)
 """
 
+
+def _with_tables(query: str, **tables: str) -> str:
+    """A query as if some tables held other rows."""
+    stand_ins = ", ".join(f"other_{name} AS ({rows})" for name, rows in tables.items())
+    renamed = ", ".join(f"{name} AS (FROM other_{name})" for name in tables)
+    return f"(WITH {stand_ins} FROM (WITH {renamed} FROM ({query})))"
+
+
+def _forecast_version(number: int) -> str:
+    numbered = f"(SELECT *, 0 AS delivery FROM readings UNION ALL SELECT *, (seq % 3 + 3) % 3 + 1 FROM {NEW_ROWS})"
+    so_far = f"SELECT * EXCLUDE (delivery) FROM {numbered} WHERE delivery <= {number}"
+    return f"""
+    SELECT {number} AS delivery, * FROM {_with_tables(MONTHLY_NETWORK_FORECAST, readings=so_far)}
+    WHERE deviceid IN (SELECT deviceid FROM {numbered} WHERE delivery = {number})
+    """
+
+
+FORECAST_VERSIONS = " UNION ALL ".join(map(_forecast_version, range(4)))
+
+_WEATHER_MATCHES = f"""
+SELECT deviceid, list([seq, weather_row] ORDER BY seq, weather_row) AS matches
+FROM ({with_weather("readings")}) GROUP BY deviceid
+"""
+_EARLIER_MATCHES = _with_tables(
+    _WEATHER_MATCHES,
+    devices="FROM devices QUALIFY device_row = min(device_row) OVER (PARTITION BY deviceid)",
+    weather="""FROM weather WHERE date < DATE '2025-10-01'
+        QUALIFY weather_row = min(weather_row) OVER (PARTITION BY latitude, longitude, date)""",
+)
+
+ENRICHMENT_AFTER_WEATHER_UPDATES = f"""
+FROM ({ENRICHED_READINGS}) JOIN (
+    SELECT deviceid, later.matches IS DISTINCT FROM earlier.matches AS changed
+    FROM ({_WEATHER_MATCHES}) later JOIN {_EARLIER_MATCHES} earlier USING (deviceid)
+) USING (deviceid)
+"""
+
+READINGS_BY_BATCH = f"SELECT *, (seq % 16 + 16) % 16 AS batch FROM {IDENTIFIED}"
+
 RESTORED_ROWS = f"""
 WITH undated AS (
     SELECT *, row_number() OVER (PARTITION BY deviceid ORDER BY row_pos) AS position,

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.models.clusters import with_clusters
 from gaugecast.operators import profiles
+from gaugecast.plans.activity import store_activity
 from gaugecast.queries.fleet import Fleet
-from gaugecast.scratch import materialize
+from gaugecast.scratch import scratch_path
+from gaugecast.sources.stores import MonthlyStore
 
 
 def target_profile_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,9 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct devices and readings per day, per month and overall, from stored daily sketches."""
-    return profiles.activity_by_level(materialize(profiles.daily_activity_sketches(Fleet(spark, data_dir).readings())))
+    table = scratch_path(spark, "activity")
+    store_activity(spark, Fleet(spark, data_dir).path("readings"), table)
+    return profiles.activity_by_level(MonthlyStore(spark, table).read())
 
 
 def device_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from gaugecast.models.network_training import READING_NETWORK, fit_network
 from gaugecast.models.scoring import monthly_forecast, row_predictions
 from gaugecast.operators import nearest
 from gaugecast.operators.daily import collapse_days
-from gaugecast.operators.examples import one_hot, reading_examples
+from gaugecast.operators.deliveries import unseen_rows
+from gaugecast.operators.examples import one_hot, period_role, reading_examples
 from gaugecast.operators.features import measure_history
 from gaugecast.operators.lookup import lookup_table, only_devices, without_devices
 from gaugecast.operators.series import number_series
@@ -59,7 +60,7 @@ def canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of every well-formed chunk line, as written and as understood."""
-    records = read_chunks(spark, Fleet(spark, data_dir).lay_out_chunks()).having("deviceId").records
+    records = read_chunks(spark, Fleet(spark, data_dir).lay_out_chunks()).records
     texts = records.filter(~is_malformed()).select(*LINE_KEY, field("Timedate").alias("written"))
     return texts.withColumn("timedate", csv_text.parse(F.col("written"), "timestamp_ntz"))
 
@@ -94,9 +95,10 @@ def raw_present_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_devices_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The late readings that a resumed enrichment takes up, because their device is new."""
+    """The late readings that a resumed enrichment takes up, each once, because their device is new."""
     fleet = Fleet(spark, data_dir)
-    return nan_as_null(without_devices(identified(fleet.table("late_readings")), fleet.readings()))
+    new_rows = identified(unseen_rows(fleet.table("late_readings"), fleet.readings()))
+    return nan_as_null(without_devices(new_rows, fleet.readings()))
 
 
 def distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +236,7 @@ def daily_weather_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The role that its period label gives each reading. Readings without a role are left out."""
-    return reading_examples(Fleet(spark, data_dir).readings()).rows.select("seq", "deviceid", "role")
+    return _per_reading(spark, data_dir, deviceid=F.col("deviceid"), role=period_role()).dropna(subset="role")
 
 
 def finite_target_filter(spark: SparkSession, data_dir: str) -> DataFrame:

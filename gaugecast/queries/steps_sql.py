@@ -18,8 +18,8 @@ from gaugecast.queries.fleet_sql import (
     split_group,
 )
 from gaugecast.queries.forecasts_sql import TEMPERATURE_RESPONSE
-from gaugecast.queries.loading_sql import HEADERS, JUDGED_LINES
-from gaugecast.queries.maintenance_sql import READINGS_WITH_POSITION
+from gaugecast.queries.loading_sql import ALL_JUDGED_LINES, HEADERS
+from gaugecast.queries.maintenance_sql import NEW_ROWS, READINGS_WITH_POSITION
 from gaugecast.queries.streams_sql import DAILY_SUMMARIES, ROLLING_FEATURES
 
 _HAS_ROLE = "period = 'train' AND isfinite(x2) OR period IN ('val', 'test')"
@@ -37,7 +37,7 @@ CHUNK_HEADERS = f'SELECT file_name, names AS "columns" FROM {HEADERS}'
 PARSED_TIMES = f"""
 SELECT file_name, line_no, lines.Timedate AS written,
     if(reason = 'timedate', NULL, try_cast(lines.Timedate[:19] AS TIMESTAMP)) AS timedate
-FROM {JUDGED_LINES} lines WHERE reason IS DISTINCT FROM 'structure'
+FROM {ALL_JUDGED_LINES} lines WHERE reason IS DISTINCT FROM 'structure'
 """
 
 LINE_FORECAST = f"SELECT deviceid, year, month, prediction FROM ({TEMPERATURE_RESPONSE}) ORDER BY 1, 2, 3"
@@ -47,7 +47,7 @@ BOTH_DELIVERIES = f"FROM {cleaned('readings')} UNION ALL FROM {cleaned('late_rea
 READINGS_AND_UNDATED_ROWS = f"FROM {cleaned('readings')} UNION ALL BY NAME FROM {cleaned('undated_rows')}"
 IDENTIFIED_READINGS = f"FROM {IDENTIFIED}"
 REPAIRABLE_ROWS = f"FROM {cleaned('undated_rows')} SEMI JOIN readings USING (deviceid)"
-NEW_DEVICES_READINGS = f"FROM {cleaned('late_readings')} ANTI JOIN readings USING (deviceid) WHERE deviceid IS NOT NULL"
+NEW_DEVICES_READINGS = f"FROM {cleaned(NEW_ROWS)} ANTI JOIN readings USING (deviceid)"
 
 STATION_PLACES = f"SELECT latitude AS w_lat, longitude AS w_lon FROM ({STATIONS})"
 READING_STATIONS = f"FROM (SELECT deviceid, seq FROM readings) LEFT JOIN ({STATION_MAP}) USING (deviceid)"
@@ -57,7 +57,9 @@ CALENDAR_PARTS = f"SELECT seq, {each('#(timedate) AS #', ('year', 'month', 'day'
 DAYS_OF_WEEK = "SELECT seq, isodow(timedate) - 1 AS dayofweek FROM readings"
 WEEKEND_FLAGS = "SELECT seq, if(isodow(timedate) >= 6, 1, 0) AS is_weekend FROM readings"
 CYCLIC_HOURS = f"SELECT seq, {each('#(radians(15 * hour(timedate))) AS hour_#', ('sin', 'cos'))} FROM readings"
-PARTS_OF_DAY = "SELECT seq, ['night', 'morning', 'noon', 'evening'][hour(timedate) // 6 + 1] AS day_part FROM readings"
+PARTS_OF_DAY = """
+SELECT seq, coalesce(['night', 'morning', 'noon'][hour(timedate) // 6 + 1], 'evening') AS day_part FROM readings
+"""
 WRITTEN_TIMES = "SELECT seq, strftime(timedate, '%Y-%m-%d %H:%M:%S') AS written FROM readings"
 DEVICE_LABELS = r"SELECT seq, replace(replace(deviceid, '/', '_'), '\', '_') AS label FROM readings"
 DATE_SPLITS = f"SELECT seq, {split_group('timedate')} AS split_group FROM readings"
@@ -79,7 +81,8 @@ DAILY_DRIFTS = f"SELECT deviceid, date, t2_daily_drift FROM ({DAILY_SUMMARIES})"
 DAILY_WEATHER = f"SELECT deviceid, date, {each('#', (*WEATHER, *WEATHER_HISTORY))} FROM ({DAILY_TABLE})"
 
 READING_ROLES = f"""
-SELECT seq, deviceid, if(period = 'train', 'train', 'score') AS role FROM {IDENTIFIED} WHERE {_HAS_ROLE}
+SELECT seq, deviceid, if(period = 'train', 'train', 'score') AS role
+FROM readings WHERE period IN ('train', 'val', 'test')
 """
 TRAINING_TARGETS = f"SELECT seq, deviceid, x2 FROM {IDENTIFIED} WHERE period = 'train' AND isfinite(x2)"
 FILLED_MEASURES = f"SELECT seq, {each(_FILLED, ('t1', 't2', 'x1'))} FROM {IDENTIFIED} WHERE {_HAS_ROLE}"

@@ -33,6 +33,8 @@ SETTING_DEFAULTS = {
     "broadcastBytes": 16 * 1024 * 1024,
     "broadcastRows": 1_000_000,
     "stationScanLimit": 512,
+    "minBuckets": 16,
+    "bucketBytes": 32 * 1024 * 1024,
 }
 
 

@@ -53,10 +53,6 @@ class CsvFiles:
         """Keep the files whose header has the named column."""
         return self._where(has_column(name))
 
-    def up_to(self, file_name: str) -> "CsvFiles":
-        """Keep the files that sort no later than the named one."""
-        return self._where(F.col("file_name") <= file_name)
-
     def column_names(self) -> list[str]:
         """Return every name found in any header, in the order of their leftmost positions."""
         places = self.headers.select(F.posexplode("columns").alias("place", "name")).filter(F.col("name") != "")
@@ -98,14 +94,23 @@ class TypedRecords:
 
     Finding, unquoting and typing the fields are separate steps. As one expression they would be repeated
     so often that the generated code became too long for the JVM to compile.
+
+    `lenient` is for files of other tools: their spellings are accepted, and in columns that are not text, so are
+    the usual words for a missing value.
     """
 
-    def __init__(self, records: DataFrame, kinds: Mapping[str, str]):
+    def __init__(self, records: DataFrame, kinds: Mapping[str, str], lenient: bool = False):
+        def text(name: str) -> Column:
+            written = csv_text.unquote(self._get("_raw", name))
+            is_meant = ~written.isin(*csv_text.MISSING_WORDS)
+            return F.when(is_meant, written) if lenient and kinds[name] != "string" else written
+
+        parse = csv_text.parse_leniently if lenient else csv_text.parse
         self._slots = {name: f"field{place}" for place, name in enumerate(kinds)}
         self.rows = (
             records.withColumn("_raw", self._step(_raw_field))
-            .withColumn("_texts", self._step(lambda name: csv_text.unquote(self._get("_raw", name))))
-            .withColumn("_values", self._step(lambda name: csv_text.parse(self._get("_texts", name), kinds[name])))
+            .withColumn("_texts", self._step(text))
+            .withColumn("_values", self._step(lambda name: parse(self._get("_texts", name), kinds[name])))
         )
 
     def value(self, name: str) -> Column:
@@ -129,10 +134,10 @@ def is_malformed() -> Column:
 
 
 def infer_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """Type undeclared columns: double if all their values are numbers, otherwise string."""
+    """Type undeclared columns: double if all their values are numbers or missing, otherwise string."""
     if not names:
         return {}
-    as_numbers = TypedRecords(records, dict.fromkeys(names, "double"))
+    as_numbers = TypedRecords(records, dict.fromkeys(names, "double"), lenient=True)
     (holds_text,) = as_numbers.rows.agg(*(F.bool_or(as_numbers.is_misspelt(name)) for name in names)).collect()
     return {name: "string" if is_text else "double" for name, is_text in zip(names, holds_text)}
 

@@ -1,6 +1,7 @@
 """CSV output, written so that every value reads back as it was."""
 
-import logging
+import csv
+import io
 import math
 import uuid
 from collections.abc import Sequence
@@ -13,9 +14,7 @@ from gaugecast import files
 from gaugecast.errors import MissingInputError
 from gaugecast.functions.values import column, not_nan, quoted
 from gaugecast.schema import COLUMN_TYPES, canonical_name, with_canonical_names, with_csv_names
-from gaugecast.session import task_slots
-
-log = logging.getLogger(__name__)
+from gaugecast.session import shuffle_partitions, task_slots
 
 # RFC 4180 quoting with nothing trimmed. Spark's defaults escape by backslash and trim when writing.
 CSV_DIALECT = {
@@ -24,9 +23,12 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-
-# One task writes a single file, so larger results are written as ordered parts instead.
-SINGLE_FILE_ROWS = 20_000_000
+_ALL_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+_ONE_PART_PER_FOLDER = {
+    "maxRecordsPerFile": "0",
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 
 def as_csv_text(rows: DataFrame) -> DataFrame:
@@ -53,54 +55,66 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     writer.mode("overwrite").partitionBy(*partition_by).csv(folder)
 
 
+def has_broken_lines(spark: SparkSession, location: str, **options: str) -> bool:
+    """Tell whether a quoted value runs over the end of a line. Only then must each file be read by a single task."""
+    lines = spark.read.options(**options).text(location)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.filter(quotes % 2 == 1).count() > 0
+
+
 def read_csv(spark: SparkSession, location: str, schema_if_empty: str | None = None) -> DataFrame:
     """Read an export back. Known columns take their declared types and all others are numbers.
 
     An export of no rows may have no file to take the header from. It reads as `schema_if_empty`, if given.
     """
-    options = {**CSV_DIALECT, "multiLine": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+    options = {**CSV_DIALECT, **_ALL_CSV_FILES}
     sample = files.any_file(spark, location, ".csv") if files.exists(spark, location) else None
     if sample is None:
         if schema_if_empty is None:
             raise MissingInputError(f"there is no CSV table at {location}")
         return spark.read.schema(schema_if_empty).options(**options).csv(location)
+    options["multiLine"] = has_broken_lines(spark, location, **_ALL_CSV_FILES)
     header = spark.read.options(**options).csv(files.escape_glob(sample)).columns
     schema = ", ".join(f"{quoted(name)} {COLUMN_TYPES.get(canonical_name(name), 'double')}" for name in header)
     strict = {"mode": "FAILFAST", "enforceSchema": "false", "positiveInf": "inf", "negativeInf": "-inf"}
     return with_canonical_names(spark.read.schema(schema).options(**options, **strict).csv(location))
 
 
-def write_named_files(rows: DataFrame, folder: str, file_format: str, **options: str) -> list[str]:
+def write_named_files(
+    rows: DataFrame, folder: str, file_format: str, replacing: str | None = None, **options: str
+) -> list[str]:
     """Write rows to the files named in their `_file` column, in the order of their `_row` column.
 
     Those two columns are not written. Files appear under their names only when complete. Returns the names.
+    The folder must be new, or hold nothing but an earlier output whose names match the pattern `replacing`.
     """
     spark = rows.sparkSession
-    staging = files.OwnFolder(spark, f"{folder}/_staging-{uuid.uuid4().hex}")
-    try:
-        by_file = rows.repartition(task_slots(spark), "_file").sortWithinPartitions("_file", "_row").drop("_row")
-        writer = by_file.write.format(file_format).options(**options, maxRecordsPerFile="0")
-        writer.mode("append").partitionBy("_file").save(staging.path)
-        parts = files.find(spark, staging.path, "_file=*/part-*")
-        names = {part: unquote(part.split("/")[0].removeprefix("_file=")) for part in parts}
-        files.move_all(spark, {f"{staging.path}/{part}": f"{folder}/{name}" for part, name in names.items()})
-    finally:
-        staging.remove()
+    if replacing:
+        files.require_only(spark, folder, f"{replacing}|_file=.*|_SUCCESS|_temporary")
+    tasks = max(task_slots(spark), shuffle_partitions(spark))
+    by_file = rows.repartition(tasks, "_file").sortWithinPartitions("_file", "_row").drop("_row")
+    writer = by_file.write.format(file_format).options(**options, **_ONE_PART_PER_FOLDER)
+    writer.mode("overwrite" if replacing else "error").partitionBy("_file").save(folder)
+
+    parts = files.find(spark, folder, "_file=*/part-*")
+    names = {part: unquote(part.split("/")[0].removeprefix("_file=")) for part in parts}
+    files.move_all(spark, {f"{folder}/{part}": f"{folder}/{name}" for part, name in names.items()})
+    for part in parts:
+        files.OwnFolder.just_written(spark, f"{folder}/{part.split('/')[0]}").remove()
     return sorted(names.values())
 
 
-def write_sorted_csv(rows: DataFrame, path: str, order: Sequence[str], max_rows: int = SINGLE_FILE_ROWS) -> None:
-    """Write a report as one sorted CSV file, or above `max_rows` as a folder of parts that sort by name."""
+def write_sorted_csv(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Write a report as one sorted CSV file. The cluster sorts and writes the parts, which are then joined."""
     spark = rows.sparkSession
-    if rows.count() > max_rows:
-        log.warning("%s has over %d rows, so it is written as a folder of ordered parts", path, max_rows)
-        write_csv(rows.orderBy(*order), path)
-        return
     staging = files.OwnFolder(spark, f"{path}.staging-{uuid.uuid4().hex}")
     try:
-        in_one_part = as_csv_text(rows.repartition(1).sortWithinPartitions(*order))
-        in_one_part.write.mode("append").options(**CSV_DIALECT, maxRecordsPerFile="0").csv(staging.path)
-        (part,) = files.find(spark, staging.path, "part-*")
-        files.move(spark, f"{staging.path}/{part}", path)
+        text, header = as_csv_text(rows.orderBy(*order)), io.StringIO()
+        csv.writer(header, lineterminator="\n").writerow(text.columns)
+        files.write_text(spark, f"{staging.path}/header", header.getvalue())
+        text.write.mode("append").options(**CSV_DIALECT, maxRecordsPerFile="0").csv(staging.path, header=False)
+        parts = sorted(files.find(spark, staging.path, "part-*"), key=lambda name: int(name.split("-")[1]))
+        files.concatenate(spark, [f"{staging.path}/{name}" for name in ("header", *parts)], f"{staging.path}/whole")
+        files.move(spark, f"{staging.path}/whole", path)
     finally:
         staging.remove()

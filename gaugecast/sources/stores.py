@@ -12,29 +12,51 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from operator import or_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugecast import files
 from gaugecast.errors import ColumnTypeError, MissingInputError
 from gaugecast.files import Journal, OwnFolder
-from gaugecast.operators.lookup import join_matching_nulls, lookup_table
+from gaugecast.operators.lookup import join_matching_nulls, lookup_table, only_devices
 from gaugecast.schema import present
-from gaugecast.session import shuffle_partitions, task_slots
+from gaugecast.scratch import materialize
+from gaugecast.session import setting, shuffle_partitions
 
 BATCH = "_batch"
 PART = "_part"
+# The batch that a row was added in, once a compaction has moved it to another.
+_ORIGIN = "_origin"
+LAYOUT = (BATCH, PART, _ORIGIN)
 
 _GROUPS_PER_PARTITION = 8
+_MAX_BUCKETS = 65_536
 
 # Rows are sorted within each file by those of these columns that the table has.
 _FILE_ORDER = ("deviceid", "row_pos", "date", "timedate", "seq", "weather_row", "file_name", "line_no")
 
+# The batch folders that this run has made, and so may remove again.
+_own_batches: set[str] = set()
+
+
+@dataclass(frozen=True)
+class Compaction:
+    """What a compaction did. The folders `left_behind` are no longer read, and are for their owner to delete."""
+
+    files_before: int
+    files_after: int
+    rows_before: int
+    rows_after: int
+    left_behind: list[str]
+
 
 @dataclass(frozen=True)
 class _State:
     version: int = 0
+    first_batch: int = 1
     n_batches: int = 0
     columns: list[dict] = field(default_factory=list)
     buckets: int | None = None
@@ -62,7 +84,12 @@ class Store(ABC):
     @property
     def batches(self) -> range:
         """The numbers of the complete batches. Empty while nothing has been stored."""
-        return range(1, self._state.n_batches + 1)
+        return range(self._state.first_batch, self.last_batch + 1)
+
+    @property
+    def last_batch(self) -> int:
+        """The number of the latest batch, or 0."""
+        return self._state.n_batches
 
     @property
     def last_change(self) -> int | None:
@@ -85,13 +112,13 @@ class Store(ABC):
         return rows.join(staged.select(BATCH, PART).distinct(), [BATCH, PART], "left_anti").unionByName(staged)
 
     def read(self, batch_column: str | None = None) -> DataFrame:
-        """All complete rows, with the number of their batch if a name is given for it."""
-        rows = self.scan().drop(PART)
-        return rows.withColumnRenamed(BATCH, batch_column) if batch_column else rows.drop(BATCH)
+        """All complete rows, with the number of the batch that added them if a name is given for it."""
+        rows = self.scan()
+        return (rows.withColumn(batch_column, self._added_in(rows)) if batch_column else rows).drop(*LAYOUT)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """Those stored rows that could share a key with `rows`, as far as the layout tells. Others are not read."""
-        return self.scan().filter(self._near(rows)).drop(BATCH, PART)
+        return self.scan().filter(self._near(rows)).drop(*LAYOUT)
 
     def append(self, rows: DataFrame, change: int | None = None, gathered: bool = False) -> None:
         """Add rows as the next batch, without touching stored files.
@@ -130,7 +157,7 @@ class Store(ABC):
         homes = lookup_table(outdated.select(*keys, BATCH, PART).distinct())
         kept = join_matching_nulls(stored.filter(_is_among(homes, BATCH, PART)), changed, keys, "left_anti")
 
-        fresh = combine(outdated.drop(BATCH, PART), rows) if combine else rows
+        fresh = combine(outdated.drop(*LAYOUT), rows) if combine else rows
         next_batch = self._start_next_batch(stored.limit(0))
         fresh = join_matching_nulls(fresh, homes.drop(PART), keys, "left").fillna({BATCH: next_batch})
         self._replace_parts(kept.unionByName(fresh, allowMissingColumns=True), change, next_batch)
@@ -138,7 +165,31 @@ class Store(ABC):
     def update(self, transform: Callable[[DataFrame], DataFrame]) -> None:
         """Change or add columns on all rows, in place. `transform` must keep every row and BATCH."""
         self._publish()
-        self._replace_parts(transform(self.scan().drop(PART)), None, len(self.batches))
+        self._replace_parts(transform(self.scan().drop(PART)), None, self.last_batch)
+
+    def compact(self) -> Compaction:
+        """Rewrite all batches as one, whose number of files follows from the amount of data alone.
+
+        Rows remember their batch, and the store its changes. The new files count only once all are written.
+        """
+        self._publish()
+        rows, replaced = self.scan(), self.batches
+        files_before, rows_before = len(rows.inputFiles()), rows.count()
+        if len(replaced) > 1:
+            moved = rows.withColumn(_ORIGIN, self._added_in(rows)).drop(BATCH)
+            batch = self._start_next_batch(self._sorted(moved.hint("rebalance", PART), [PART]))
+            self._commit(moved, None, first_batch=batch, n_batches=batch)
+        numbers = (int(name.split("=")[1]) for name in files.find(self.spark, self.path, f"{BATCH}=*"))
+        unused = {self._folder(number) for number in numbers if number < self.batches.start}
+        for folder in unused & _own_batches:
+            OwnFolder.just_written(self.spark, folder).remove()
+        left_behind, rows = sorted(unused - _own_batches), self.scan()
+        _own_batches.difference_update(unused)
+        return Compaction(files_before, len(rows.inputFiles()), rows_before, rows.count(), left_behind)
+
+    @staticmethod
+    def _added_in(rows: DataFrame) -> Column:
+        return F.coalesce(*present(rows, (_ORIGIN, BATCH)))
 
     def _near(self, rows: DataFrame) -> Column:
         return _is_among(rows.select(self.part().alias(PART)), PART)
@@ -148,9 +199,10 @@ class Store(ABC):
 
     def _start_next_batch(self, rows: DataFrame) -> int:
         """Write the folder of the next batch, over whatever an interrupted write left there, and return its number."""
-        batch = len(self.batches) + 1
+        batch = self.last_batch + 1
         writer = rows.write.partitionBy(PART)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(batch))
+        _own_batches.add(self._folder(batch))
         return batch
 
     def _replace_parts(self, rows: DataFrame, change: int | None, n_batches: int) -> None:
@@ -204,14 +256,22 @@ class DeviceStore(Store):
     """A table kept by device: each device lives in one hash bucket, sorted by time within each file.
 
     Buckets rather than a folder per device keep the number of files in hand and work for any id. Their
-    number is fixed by the first write, and defaults to the number of tasks that the cluster runs at once.
+    number is fixed by the first write. A merge rewrites whole buckets, so it should follow the size of the data.
     """
 
     laid_out_by = ("deviceid",)
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         super().__init__(spark, path)
-        self._state = replace(self._state, buckets=self._state.buckets or buckets or task_slots(spark))
+        self._state = replace(self._state, buckets=self._state.buckets or buckets or setting(spark, "minBuckets"))
+
+    @classmethod
+    def sized_for(cls, spark: SparkSession, path: str, source: str) -> Self:
+        """Open a store. A new one gets as many buckets as the files at `source` call for."""
+        if (store := cls(spark, path)).batches or not files.exists(spark, source):
+            return store
+        needed = math.ceil(files.total_bytes(spark, source) / setting(spark, "bucketBytes"))
+        return cls(spark, path, max(setting(spark, "minBuckets"), min(needed, _MAX_BUCKETS)))
 
     def part(self) -> Column:
         return self._bucket(F.col("deviceid"))
@@ -224,7 +284,20 @@ class DeviceStore(Store):
     def read_device(self, deviceid: str) -> DataFrame:
         """One device's rows in order, read from its bucket alone."""
         rows = self.scan().filter((F.col(PART) == self._bucket(F.lit(deviceid))) & (F.col("deviceid") == deviceid))
-        return rows.drop(BATCH, PART).orderBy(*map(F.asc_nulls_last, present(rows, _FILE_ORDER)))
+        return rows.drop(*LAYOUT).orderBy(*map(F.asc_nulls_last, present(rows, _FILE_ORDER)))
+
+    def read_devices(self, devices: DataFrame) -> DataFrame:
+        """All rows of the devices in a table, read from their buckets alone."""
+        return only_devices(self.read_near(devices), devices)
+
+    def rows_after(self, batch: int | None) -> DataFrame:
+        """The rows added since a batch, read from the later batches alone. All rows if it is None."""
+        rows = self.scan()
+        return rows.filter((F.col(BATCH) > (batch or 0)) & (self._added_in(rows) > (batch or 0))).drop(*LAYOUT)
+
+    def devices_after(self, batch: int | None) -> DataFrame:
+        """The devices of `rows_after`, computed once."""
+        return materialize(self.rows_after(batch).select("deviceid").distinct())
 
     def _bucket(self, deviceid: Column) -> Column:
         return F.pmod(F.xxhash64(deviceid), F.lit(self._state.buckets)).cast("int")
@@ -245,7 +318,7 @@ class MonthlyStore(Store):
         """The rows from the ISO date `first` up to but not including `end`, read from those months alone."""
         low, high = F.lit(first).cast("date"), F.lit(end).cast("date")
         rows = self.scan().filter(F.col(PART).between(self._month(low), self._month(high)))
-        return rows.filter((F.col("date") >= low) & (F.col("date") < high)).drop(BATCH, PART)
+        return rows.filter((F.col("date") >= low) & (F.col("date") < high)).drop(*LAYOUT)
 
     def _near(self, rows: DataFrame) -> Column:
         # Each batch covers few dates, so Parquet's statistics rule out most files of a month.

@@ -20,12 +20,13 @@ from gaugecast.sources.csv_files import (
     CsvFiles,
     TypedRecords,
     file_lines,
+    has_column,
     infer_types,
     is_malformed,
     unused_name,
     with_arrival_order,
 )
-from gaugecast.sources.stores import BATCH, PART, DeviceStore
+from gaugecast.sources.stores import LAYOUT, PART, DeviceStore
 
 log = logging.getLogger(__name__)
 
@@ -38,10 +39,14 @@ LOGGED_EXAMPLES = 20
 
 @dataclass(frozen=True)
 class Input:
-    """The readable rows of a table, and the files left out with the devices that could be made out in them."""
+    """The readable rows of a table, and the files left out with the devices that have, or may have, rows in them.
+
+    `all_in_doubt` says that nothing tells whose rows some file held.
+    """
 
     rows: DataFrame
     skipped: DataFrame
+    all_in_doubt: bool = False
 
 
 def read_table(spark: SparkSession, location: str, arrival: str | None = None) -> DataFrame:
@@ -73,10 +78,11 @@ def run_on_readable(spark: SparkSession, location: str, job: Callable[[Input], T
         if "FAILED_READ_FILE" not in str(error):
             raise
     salvaged = _scan_parquet(spark, location, has_damage=True, ignoreCorruptFiles="true")
-    is_damaged, skipped = _report(salvaged, _damaged_parquet_files(salvaged))
+    store = DeviceStore(spark, location)
+    is_damaged, skipped = _report(salvaged, _damaged_parquet_files(salvaged), by_bucket=bool(store.batches))
     # Read strictly again, so that a passing fault in another file fails the job instead of losing rows.
     intact = _scan_parquet(spark, location, has_damage=True).filter(~is_damaged)
-    return job(Input(_numbered(intact, arrival), skipped))
+    return job(Input(_numbered(intact, arrival), skipped, all_in_doubt=not store.batches))
 
 
 def _holds_csv(spark: SparkSession, location: str) -> bool:
@@ -88,7 +94,7 @@ def _holds_csv(spark: SparkSession, location: str) -> bool:
 def _scan_parquet(spark: SparkSession, location: str, has_damage: bool = False, **options: str) -> DataFrame:
     origin = _plain_path(F.col("_metadata.file_path")).alias(_FILE), F.col("_metadata.row_index").alias(_LINE)
     if (store := DeviceStore(spark, location)).batches:
-        return store.scan(*origin, **options).drop(BATCH, PART)
+        return store.scan(*origin, **options).drop(*LAYOUT)
     reader = spark.read.options(**options)
     if has_damage:
         reader = reader.schema(spark.read.options(ignoreCorruptFiles=True, mergeSchema=True).parquet(location).schema)
@@ -96,20 +102,26 @@ def _scan_parquet(spark: SparkSession, location: str, has_damage: bool = False,
 
 
 def _scan_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Stack files by their own headers. Known columns take their declared types; others are inferred."""
+    """Stack files by their own headers. Known columns take their declared types; others are inferred.
+
+    A file without the device type that others have gives type 0.
+    """
     text = spark.read.text(files.escape_glob(location), pathGlobFilter="*.csv")
     csv = CsvFiles.from_lines(file_lines(text, identify_by="file_path"))
     headers = csv.column_names()
     undeclared = [header for header in headers if canonical_name(header) not in COLUMN_TYPES]
     inferred = infer_types(csv.records.filter(~is_malformed()), undeclared)
     kinds = {header: inferred.get(header) or COLUMN_TYPES[canonical_name(header)] for header in headers}
-    typed = TypedRecords(csv.records, kinds)
+    typed = TypedRecords(csv.records, kinds, lenient=True)
 
     values, bad = {}, is_malformed()
     for header in headers:
         name = unused_name(header, [*COLUMN_TYPES, *values]) if header in inferred else canonical_name(header)
         values[name] = F.coalesce(values[name], typed.value(header)) if name in values else typed.value(header)
         bad |= typed.is_misspelt(header)
+    if "devicetype" in values:
+        has_type = has_column("deviceType") | has_column("devicetype")
+        values["devicetype"] = F.when(has_type, values["devicetype"]).otherwise(0)
     values |= {_FILE: F.col("file_name"), _LINE: F.col("line_no"), _BAD: bad}
     return materialize(nan_as_null(typed.rows.select(*(value.alias(name) for name, value in values.items()))))
 
@@ -124,14 +136,19 @@ def _damaged_parquet_files(rows: DataFrame) -> DataFrame:
     return listed.select(_plain_path(F.col("path")).alias(_FILE)).join(intact, _FILE, "left_anti")
 
 
-def _report(rows: DataFrame, damaged: DataFrame) -> tuple[Column, DataFrame]:
-    """Log the damaged files. Returns a filter for them that applies before files are opened, and their devices."""
+def _report(rows: DataFrame, damaged: DataFrame, by_bucket: bool = False) -> tuple[Column, DataFrame]:
+    """Log the damaged files. Returns a filter for them that applies before files are opened, and their devices.
+
+    With `by_bucket`, those are all the devices of a file's bucket, since any of them may have lost rows.
+    """
     names = [row[_FILE] for row in damaged.select(_FILE).distinct().collect()]
     is_damaged = F.col(_FILE).isin(names)
     device = F.col("deviceid") if "deviceid" in rows.columns else F.lit(None).cast("string")
-    devices = rows.filter(is_damaged).select(F.col(_FILE).alias("file_name"), device.alias("deviceid")).distinct()
-    listed = small_table(rows.sparkSession, zip(names), "file_name string")
-    skipped = materialize(listed.join(devices, "file_name", "left"))
+    place = F.regexp_extract(_FILE, rf"{PART}=(\d+)/[^/]*$", 1) if by_bucket else F.col(_FILE)
+    devices = (rows if by_bucket else rows.filter(is_damaged)).select(place.alias("place"), device.alias("deviceid"))
+    listed = small_table(rows.sparkSession, zip(names), f"{_FILE} string").withColumn("place", place)
+    found = listed.join(devices.distinct(), "place", "left")
+    skipped = materialize(found.select(F.col(_FILE).alias("file_name"), "deviceid"))
     if names:
         examples = (f"{row.file_name} (device {row.deviceid or 'unknown'})" for row in skipped.take(LOGGED_EXAMPLES))
         log.warning("Skipped %d unreadable file(s), among them: %s", len(names), "; ".join(examples))

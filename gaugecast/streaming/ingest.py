@@ -26,11 +26,12 @@ def ingest_chunks(
 
     def load(arrivals: DataFrame, batch_id: int) -> None:
         names = [row.file_name for row in arrivals.distinct().collect()]
-        delivery = chunks.read_chunks(spark, folder, names)
+        delivery = chunks.read_chunks(spark, folder, names).parsed_once()
+        target = DeviceStore.sized_for(spark, store, folder)
         side_by_side(
             spark,
             lambda: PlainStore(spark, quarantine).append(chunks.bad_lines(delivery), batch_id),
-            lambda: DeviceStore(spark, store).append(identified(chunks.readings_of(delivery)), batch_id),
+            lambda: target.append(identified(chunks.readings_of(delivery)), batch_id),
         )
 
     # A chunk that is moved into the folder keeps its old modification time, and must still be read.

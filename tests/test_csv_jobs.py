@@ -1,17 +1,22 @@
 """Splitting, loading and exporting CSV files. The damaged lines are made up for the tests."""
 
 import csv
+import math
+from unittest import mock
 
 import pytest
 
 from gaugecast.__main__ import main
 from gaugecast.errors import OccupiedOutputError
+from gaugecast.operators.examples import reading_features
+from gaugecast.plans import file_exports
 from gaugecast.plans.file_exports import export_devices, split_export
 from gaugecast.plans.ingest import load_chunks, partition_chunks
+from gaugecast.plans.raw_tables import import_readings
 from gaugecast.sources import chunks
 from gaugecast.sources.exports import write_csv, write_sorted_csv
 from gaugecast.sources.stores import DeviceStore, PlainStore, Store
-from tests.helpers import crashing, make_readings, write_files
+from tests.helpers import at, crashing, make_readings, write_files
 
 GOOD = "deviceId,x2\na,1\nb,2\n"
 DAMAGED = "deviceId,x2\nc,3\nd,oops\n"
@@ -45,7 +50,54 @@ def test_an_export_without_seq_is_split_in_file_order_and_a_rerun_adds_no_rows(s
         return [path.read_text().splitlines() for path in sorted((tmp_path / "out").glob("[!.]*"))]
 
     assert split(20) == [[header, *lines[:20]], [header, *lines[20:40]], [header, *lines[40:]]]
-    assert split(30) == [[header, *lines[:30]], [header, *lines[30:]], [header]]
+    assert split(30) == [[header, *lines[:30]], [header, *lines[30:]]]
+
+
+@pytest.mark.parametrize("seqs", [list(range(50, 0, -1)), [7] * 30 + [3] * 20], ids=["distinct", "tied"])
+def test_one_export_file_is_read_by_several_tasks_and_cut_in_seq_order(spark, configure, tmp_path, seqs):
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    lines = [f'{seq},"a,{place}"' for place, seq in enumerate(seqs)]
+    export = write_files(tmp_path / "in", data="\n".join(["seq,deviceId", *lines]))
+    with mock.patch.object(file_exports, "_in_chunks", wraps=file_exports._in_chunks) as cut:
+        names = split_export(spark, export, str(tmp_path / "out"), rows_per_chunk=15)
+    assert cut.call_args.args[0].rdd.getNumPartitions() > 3
+    lines.sort(key=lambda line: int(line.split(",")[0]))
+    written = [(tmp_path / "out" / name).read_text().splitlines()[1:] for name in names]
+    assert written == [lines[:15], lines[15:30], lines[30:45], lines[45:]]
+
+
+def test_files_of_other_tools_are_imported_once_in_all_their_spellings(spark, tmp_path):
+    folder = write_files(
+        tmp_path / "in",
+        numbered="seq,DEVICEID,timedate,period,deviceType,t1\n1,NA,2025-01-01 08:05,null,N/A,#N/A\n2,NA,None,,7.0,-Inf",
+        plain="t1,Timedate,deviceId\n<NA>,2025-01-01T08:05:01.25+02:00,b\n1e1,2025-01-02,b",
+        damaged="deviceId,Timedate\nc,2025-01-01 08:05\nc,08:10",
+    )
+
+    def imported():
+        skipped = [row.deviceid for row in import_readings(spark, folder, f"{tmp_path}/store").collect()]
+        rows = DeviceStore(spark, f"{tmp_path}/store").read().orderBy("seq")
+        return skipped, list(map(tuple, rows.select("deviceid", "timedate", "period", "devicetype", "t1").collect()))
+
+    expected = [
+        ("NA", at("2025-01-01 08:05"), "null", None, None),
+        ("NA", None, None, 7, -math.inf),
+        ("b", at("2025-01-01 08:05:01.25"), None, 0, None),
+        ("b", at("2025-01-02"), None, 0, 10),
+    ]
+    assert imported() == (["c"], expected)
+    write_files(tmp_path / "in", damaged="deviceId,Timedate\nc,nan")
+    assert imported() == ([], [*expected, ("c", None, None, 0, None)])
+
+
+def test_a_stray_word_in_a_later_delivery_costs_a_further_sensor_only_that_value(spark, tmp_path):
+    header = "deviceId,period,x2,t3,firmware\n"
+    first, second = "a,train,1,5,1.10\na,train,1,6,v2\na,train,1,n/a,v2", "a,train,1,ERR,2"
+    folder = write_files(tmp_path / "in", data_chunk_0=header + first, data_chunk_1=header + second)
+    load_chunks(spark, folder, f"{tmp_path}/store", f"{tmp_path}/bad", keep_unknown_columns=True, files_per_commit=1)
+    lines = stored_lines(spark, f"{tmp_path}/store", "t3", "t3_as_written", "firmware_as_written")
+    assert [line[2:] for line in lines] == [(5, "5", "1.10"), (6, "6", "v2"), (None, None, "v2"), (None, "ERR", "2")]
+    assert reading_features(DeviceStore(spark, f"{tmp_path}/store").read()) == ("t1", "t2", "x1", "t3")
 
 
 def test_a_strict_load_stops_at_a_damaged_file_and_goes_on_once_it_is_repaired(spark, tmp_path, caplog):
@@ -100,13 +152,14 @@ def test_a_device_export_is_in_arrival_order_and_replaces_the_one_before(spark,
 def test_an_export_refuses_to_write_over_other_files(spark, tmp_path):
     with pytest.raises(OccupiedOutputError):
         write_csv(spark.range(1), write_files(tmp_path, precious="keep me"))
+    with pytest.raises(OccupiedOutputError):
+        split_export(spark, write_files(tmp_path.parent / "export", data=GOOD), str(tmp_path))
     assert (tmp_path / "precious.csv").read_text() == "keep me"
 
 
-def test_a_report_is_one_sorted_file_unless_it_is_too_large(spark, tmp_path):
-    for count in (7, 3, 0):
-        write_sorted_csv(spark.range(count, 0, -1), f"{tmp_path}/small.csv", ["id"])
-        assert (tmp_path / "small.csv").read_text().split() == ["id", *map(str, range(1, count + 1))]
-    write_sorted_csv(spark.range(3, 0, -1), f"{tmp_path}/large.csv", ["id"], max_rows=2)
-    parts = sorted(tmp_path.glob("large.csv/part-*"))
-    assert [line for part in parts for line in part.read_text().split()[1:]] == ["1", "2", "3"]
+def test_a_report_is_one_sorted_file_however_many_tasks_wrote_it(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for count in (7, 50_000, 0):
+        write_sorted_csv(spark.range(count, 0, -1), f"{tmp_path}/report.csv", ["id"])
+        assert (tmp_path / "report.csv").read_text().split() == ["id", *map(str, range(1, count + 1))]
+    assert [path.name for path in tmp_path.iterdir()] == ["report.csv"]

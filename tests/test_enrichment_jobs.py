@@ -7,6 +7,7 @@ import pytest
 
 from gaugecast.errors import MissingInputError, UnreadableInputError
 from gaugecast.plans import daily_table, end_to_end, enrichment
+from gaugecast.plans.raw_tables import append_delivery
 from gaugecast.queries import maintenance_sql, steps
 from gaugecast.queries.fleet import Fleet
 from gaugecast.scratch import small_table
@@ -93,6 +94,40 @@ def test_enrichment_goes_on_past_a_damaged_file_of_a_store(spark, tmp_path, regi
     assert [row.deviceid for row in DeviceStore(spark, f"{tmp_path}/enriched").read().collect()] == ["007"]
 
 
+@pytest.mark.parametrize("in_store", [True, False], ids=["store", "plain files"])
+def test_a_device_spread_over_a_good_and_a_damaged_file_is_whole_after_the_repair(
+    spark, tmp_path, register_and_weather, in_store
+):
+    def add(*rows):
+        readings = make_readings(spark, *({"seq": seq, "deviceid": name, "t1": seq} for seq, name in rows))
+        if in_store:
+            DeviceStore(spark, f"{tmp_path}/raw").append(readings)
+        else:
+            readings.coalesce(1).write.mode("append").parquet(f"{tmp_path}/raw")
+
+    def enriched():
+        enrichment.enrich_new_devices(spark, f"{tmp_path}/raw", *register_and_weather, f"{tmp_path}/enriched")
+        return {row.seq: row.t1_roll_mean_1h for row in DeviceStore(spark, f"{tmp_path}/enriched").read().collect()}
+
+    add((1, "a"), (2, "a"))
+    (damaged,) = tmp_path.glob("raw/**/*.parquet")
+    add((3, "a"), (4, "b"))
+    content = damaged.read_bytes()
+    damaged.write_bytes(b"not Parquet")
+    assert enriched() == ({4: 4} if in_store else {3: 3, 4: 4})
+    damaged.write_bytes(content)
+    assert enriched() == {1: 1, 2: 1.5, 3: 2, 4: 4}
+    add((5, "b"))
+    assert 5 not in enriched()
+
+
+def test_only_files_without_a_type_column_get_type_zero(spark, tmp_path):
+    typed = "deviceId,Timedate,deviceType\na,2025-01-01 00:00:00,7\nb,2025-01-01 00:00:00,"
+    folder = write_files(tmp_path / "in", typed=typed, untyped=chunk("c,2025-01-01 00:00:00,train,1,1,1"))
+    days = daily_table.write_daily_table(spark, folder, f"{tmp_path}/daily")
+    assert {row.deviceid: row.devicetype for row in days.collect()} == {"a": 7, "b": None, "c": 0}
+
+
 def test_no_daily_table_is_written_without_a_dated_reading(spark, tmp_path):
     make_readings(spark, {}).write.parquet(f"{tmp_path}/in")
     assert daily_table.write_daily_table(spark, f"{tmp_path}/in", f"{tmp_path}/daily").isEmpty()
@@ -128,9 +163,11 @@ def test_a_repair_keeps_what_skipped_devices_had_and_can_be_repeated(spark, tmp_
 
 
 def test_an_interrupted_daily_merge_ends_in_the_same_table(spark, awkward_dir, tmp_path):
-    fleet = Fleet(spark, awkward_dir)
-    places = *fleet.paths("readings", "late_readings", "devices", "weather"), str(tmp_path)
-    daily_table.build_daily_store(spark, *fleet.paths("readings", "devices", "weather"), str(tmp_path))
+    fleet, raw = Fleet(spark, awkward_dir), f"{tmp_path}/_raw"
+    places = raw, *fleet.paths("devices", "weather"), str(tmp_path)
+    append_delivery(spark, fleet.path("readings"), raw)
+    daily_table.build_daily_store(spark, *places)
+    append_delivery(spark, fleet.path("late_readings"), raw)
     with crashing(Store, "_commit", on_call=2):
         daily_table.merge_into_daily_store(spark, *places)
     daily_table.merge_into_daily_store(spark, *places)

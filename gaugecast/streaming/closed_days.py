@@ -1,11 +1,14 @@
 """Publishing each device-day once, when it is over, for consumers that cannot take corrections.
 
 A watermark would do the closing, but it drops late rows without trace and jumps ahead on one faulty
-clock. Here a day closes for the whole fleet, silent devices included, once a quorum of the devices in
-a batch has reported past its end and a grace period. Readings that come after that are set aside.
+clock. Here a day closes for the whole fleet, silent devices included, once enough devices have reported
+past its end and a grace period. Readings that come after that are set aside.
 """
 
 import datetime
+import math
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +18,29 @@ from gaugecast.files import Journal
 from gaugecast.functions.clock import date_of
 from gaugecast.operators.daily import collapse_days
 from gaugecast.schema import DAY_KEY, timed
+from gaugecast.scratch import materialize
 from gaugecast.session import side_by_side
-from gaugecast.sources.stores import MonthlyStore
+from gaugecast.sources.stores import DeviceStore, MonthlyStore
 from gaugecast.streaming.runner import for_each_batch
 
 _NOTHING_CLOSED = datetime.date.min.isoformat()
 
 
+@dataclass(frozen=True)
+class Closing:
+    """When a day is over.
+
+    It must lie `grace_hours` behind half the devices of the batch, behind the share `quorum` of all devices ever
+    seen, and behind `min_devices` at least. The quorum is low, since most devices are silent at any time. Once a day
+    is closed, a batch closes at most `max_days` more, which bounds the harm that several wrong clocks can do.
+    """
+
+    grace_hours: int = 6
+    quorum: float = 0.02
+    min_devices: int = 3
+    max_days: int = 1
+
+
 class ClosedDays:
     """The tables under one output folder: `accepted` readings, `published` days and `set_aside` readings."""
 
@@ -30,14 +49,19 @@ class ClosedDays:
         self.accepted = MonthlyStore(spark, f"{output}/accepted")
         self.published = MonthlyStore(spark, f"{output}/published")
         self.set_aside = MonthlyStore(spark, f"{output}/set_aside")
+        # The day that each device had reached when it last reported.
+        self._clocks = DeviceStore(spark, f"{output}/_clocks")
         # The first day that is still open after each batch.
         self._first_open = Journal(spark, f"{output}/_first_open_day")
 
-    def take(self, batch: DataFrame, batch_id: int, grace_hours: int, quorum: float) -> None:
+    def take(self, batch: DataFrame, batch_id: int, closing: Closing) -> None:
         """Accept or set aside the readings of a micro-batch, and publish the days that it closes."""
         rows = timed(batch).withColumn("date", date_of())
         open_before = self._first_open.latest(before=batch_id) or _NOTHING_CLOSED
-        open_now = max(open_before, _day_reached(rows, grace_hours, quorum))
+        open_now = max(open_before, self._day_agreed(rows, batch_id, closing))
+        if open_before != _NOTHING_CLOSED:
+            furthest = datetime.date.fromisoformat(open_before) + datetime.timedelta(closing.max_days)
+            open_now = min(open_now, furthest.isoformat())
         self._first_open.write(batch_id, open_now)
 
         in_time = F.col("date") >= open_before
@@ -47,8 +71,8 @@ class ClosedDays:
             lambda: self.set_aside.append(rows.filter(~in_time), batch_id),
         )
         if open_now > open_before or not self.published.batches:
-            closing = self.accepted.read_dates(open_before, open_now)
-            self.published.append(collapse_days(closing, counted=True), batch_id)
+            ended = self.accepted.read_dates(open_before, open_now)
+            self.published.append(collapse_days(ended, counted=True), batch_id)
 
     def ledger(self) -> DataFrame:
         """Account for every reading, with one row per device-day.
@@ -67,22 +91,28 @@ class ClosedDays:
             .fillna({"n_readings": 0, "n_set_aside": 0, "status": "missed"})
         )
 
+    def _day_agreed(self, rows: DataFrame, batch_id: int, closing: Closing) -> str:
+        """Note the batch's clocks, and return the latest date that both the batch and the fleet have reached."""
+        reached = date_of(F.max("timedate") - F.make_dt_interval(hours=F.lit(closing.grace_hours)))
+        day = F.greatest(reached, F.lit(_NOTHING_CLOSED).cast("date"))
+        clocks = materialize(rows.groupBy("deviceid").agg(day.alias("day")))
+        self._clocks.upsert(clocks, ["deviceid"], change=batch_id)
+        return min(_day_reached(clocks, 0.5, 1), _day_reached(self._clocks.read(), closing.quorum, closing.min_devices))
+
 
-def publish_closed_days(
-    readings: DataFrame, output: str, grace_hours: int = 6, quorum: float = 0.02
-) -> DataStreamWriter:
-    """Append each day's summaries once the share `quorum` of a batch's devices is `grace_hours` past its end."""
+def publish_closed_days(readings: DataFrame, output: str, **closing: float) -> DataStreamWriter:
+    """Append each day's summaries once it is over. The options are those of `Closing`."""
+    rule = Closing(**closing)
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        ClosedDays(batch.sparkSession, output).take(batch, batch_id, grace_hours, quorum)
+        ClosedDays(batch.sparkSession, output).take(batch, batch_id, rule)
 
     return for_each_batch(readings, output, take)
 
 
-def _day_reached(rows: DataFrame, grace_hours: int, quorum: float) -> str:
-    """The latest date that a quorum of devices has been in for the whole grace period."""
-    reached = date_of(F.max("timedate") - F.make_dt_interval(hours=F.lit(grace_hours)))
-    per_device = rows.groupBy("deviceid").agg(F.unix_date(reached).alias("day"))
-    by_quorum = F.expr(f"percentile_disc({quorum}) WITHIN GROUP (ORDER BY day DESC)")
-    (day,) = per_device.agg(F.date_from_unix_date(by_quorum.cast("int"))).first()
-    return day.isoformat() if day else _NOTHING_CLOSED
+def _day_reached(clocks: DataFrame, share: float, min_devices: int) -> str:
+    """The latest date that the given share of the devices, and no fewer than `min_devices`, have reached."""
+    counts = dict(sorted(clocks.groupBy("day").count().collect(), reverse=True))
+    needed = max(min_devices, math.ceil(share * sum(counts.values())))
+    reached = (day.isoformat() for day, devices in zip(counts, accumulate(counts.values())) if devices >= needed)
+    return next(reached, _NOTHING_CLOSED)

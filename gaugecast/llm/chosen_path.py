@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from gaugecast.llm.components import unite
 from gaugecast.llm.linking import EDGE_SCHEMA, find_copies, linked_classes, only_originals, spanning_edges
-from gaugecast.llm.rows import fingerprint, materialize_counting, one_row_per_id, readable_text, whole_groups
+from gaugecast.llm.rows import fingerprint, one_row_per_id, readable_text, whole_groups
 from gaugecast.llm.words import binary_array, flat_bytes, owners, slices, split_words
 from gaugecast.operators.lookup import lookup_table
-from gaugecast.scratch import materialize
+from gaugecast.scratch import materialize, materialize_counting
 
 TOKENS = 128
 _SHINGLES_PER_PRODUCT = 2048

@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugecast.llm.rows import materialize_counting
 from gaugecast.operators.lookup import lookup_table
+from gaugecast.scratch import materialize_counting
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

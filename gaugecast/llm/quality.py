@@ -13,9 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.llm.rows import bounded_sample, materialize_counting, one_row_per_id, readable_text
+from gaugecast.llm.rows import bounded_sample, one_row_per_id, readable_text
 from gaugecast.llm.words import GOLDEN, flat_bytes, slices, split_words
 from gaugecast.operators.lookup import lookup_table
+from gaugecast.scratch import materialize_counting
 
 _CHARACTER_GRAMS = (2, 3, 4)
 # A word spans about this many characters. Counting it as often gives each kind of feature an equal say in the mean.

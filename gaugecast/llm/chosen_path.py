@@ -71,18 +71,18 @@ def jaccard_classes(
     A pair at the threshold is found with probability `recall`, and a more similar one with more.
 
     Words are separated by ASCII white space and compared in lower case. A text with fewer words than a shingle is
-    one shingle. A null, empty or blank text links with nothing. Rows without an id are left out, rows that share an
-    id count once, other columns are ignored, and an empty table gives an empty result.
+    one shingle. Empty and blank texts are copies of each other, and a null text links with nothing. Rows without an id
+    are left out, rows that share an id count once, other columns are ignored, and an empty table gives no rows.
     """
     effort = SearchEffort.for_recall(threshold, recall)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), readable_text().alias("content"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.make_valid_utf8("text").alias("content"))
     texts, text = one_row_per_id(texts, "id"), F.col("content")
     sketched = materialize(
         texts.select(
             "id",
-            F.when(text.rlike(r"\S"), fingerprint(text)).alias("fingerprint"),
+            F.when(text.isNotNull(), fingerprint(F.when(text.rlike(r"\S"), text).otherwise(""))).alias("fingerprint"),
             F.octet_length(text).alias("bytes"),
-            _sketch(text, shingle_words, seed).alias("sketch"),
+            _sketch(readable_text("content"), shingle_words, seed).alias("sketch"),
         )
     )
     copies = find_copies(sketched)

@@ -49,7 +49,7 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, texts, [0, 1, 2, 3, 4, 5, 6, 7, 8, 8, None]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert by_id(kept, "doc_id", "kept") == {number: ("mine",) for number in (0, 1, 2, 3, 4, 6, 8)}
+    assert by_id(kept, "doc_id", "kept") == {number: ("mine",) for number in (0, 1, 3, 4, 6, 8)}
 
 
 def test_empty_table(spark):

@@ -18,6 +18,9 @@ from gaugecast.sources.tables import Input, run_on_readable
 
 log = logging.getLogger(__name__)
 
+# About how large a daily table is beside its readings.
+_SHARE_OF_READINGS = 0.05
+
 
 def write_daily_table(spark: SparkSession, enriched: str, output: str) -> DataFrame:
     """Collapse stored enriched readings to device-days, write them as CSV and return them.
@@ -44,7 +47,7 @@ def build_daily_store(spark: SparkSession, readings: str, devices: str, weather:
     raw_batch = DeviceStore(spark, readings).last_batch or None
     days = _days_of(read_readings(spark, readings), devices, weather)
     unmerged = {"n_new": F.lit(0).cast("long"), "inserted": F.lit(False)}
-    target = DeviceStore(spark, table)
+    target = DeviceStore.sized_for(spark, table, readings, _SHARE_OF_READINGS)
     target.upsert(days.withColumns(unmerged), DAY_KEY, change=None if target.batches else raw_batch)
 
 
@@ -54,7 +57,7 @@ def merge_into_daily_store(spark: SparkSession, raw: str, devices: str, weather:
     Any number of deliveries can be appended to `raw` in between. The recomputed days get `n_new`, their number of
     new rows, and `inserted`, which is true for a day that had no readings before.
     """
-    source, target = DeviceStore(spark, raw), DeviceStore(spark, table)
+    source, target = DeviceStore(spark, raw), DeviceStore.sized_for(spark, table, raw, _SHARE_OF_READINGS)
     if source.batches and target.has_applied(source.last_batch):
         log.info("%s is up to date", table)
         return

@@ -91,6 +91,11 @@ class Store(ABC):
         """The number of the latest batch, or 0."""
         return self._state.n_batches
 
+    @property
+    def is_kept_by_device(self) -> bool:
+        """Whether each device's rows lie in one partition, whichever kind of store this was opened as."""
+        return self._state.buckets is not None
+
     @property
     def last_change(self) -> int | None:
         """The number of the latest numbered change."""
@@ -266,11 +271,11 @@ class DeviceStore(Store):
         self._state = replace(self._state, buckets=self._state.buckets or buckets or setting(spark, "minBuckets"))
 
     @classmethod
-    def sized_for(cls, spark: SparkSession, path: str, source: str) -> Self:
-        """Open a store. A new one gets as many buckets as the files at `source` call for."""
+    def sized_for(cls, spark: SparkSession, path: str, source: str, share: float = 1.0) -> Self:
+        """Open a store. A new one gets as many buckets as that `share` of the files at `source` calls for."""
         if (store := cls(spark, path)).batches or not files.exists(spark, source):
             return store
-        needed = math.ceil(files.total_bytes(spark, source) / setting(spark, "bucketBytes"))
+        needed = math.ceil(share * files.total_bytes(spark, source) / setting(spark, "bucketBytes"))
         return cls(spark, path, max(setting(spark, "minBuckets"), min(needed, _MAX_BUCKETS)))
 
     def part(self) -> Column:
@@ -335,7 +340,10 @@ class MonthlyStore(Store):
 
 
 class PlainStore(Store):
-    """A table that is only ever read whole, such as a quarantine, and so has a single partition."""
+    """A table that is only ever read whole, such as a quarantine, and so has a single partition.
+
+    Any store can be opened as this kind to be read or compacted.
+    """
 
     def part(self) -> Column:
         return F.lit(0)

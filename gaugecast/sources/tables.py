@@ -26,7 +26,7 @@ from gaugecast.sources.csv_files import (
     unused_name,
     with_arrival_order,
 )
-from gaugecast.sources.stores import LAYOUT, PART, DeviceStore
+from gaugecast.sources.stores import LAYOUT, PART, PlainStore
 
 log = logging.getLogger(__name__)
 
@@ -78,11 +78,11 @@ def run_on_readable(spark: SparkSession, location: str, job: Callable[[Input], T
         if "FAILED_READ_FILE" not in str(error):
             raise
     salvaged = _scan_parquet(spark, location, has_damage=True, ignoreCorruptFiles="true")
-    store = DeviceStore(spark, location)
-    is_damaged, skipped = _report(salvaged, _damaged_parquet_files(salvaged), by_bucket=bool(store.batches))
+    by_device = PlainStore(spark, location).is_kept_by_device
+    is_damaged, skipped = _report(salvaged, _damaged_parquet_files(salvaged), by_bucket=by_device)
     # Read strictly again, so that a passing fault in another file fails the job instead of losing rows.
     intact = _scan_parquet(spark, location, has_damage=True).filter(~is_damaged)
-    return job(Input(_numbered(intact, arrival), skipped, all_in_doubt=not store.batches))
+    return job(Input(_numbered(intact, arrival), skipped, all_in_doubt=not by_device))
 
 
 def _holds_csv(spark: SparkSession, location: str) -> bool:
@@ -93,7 +93,7 @@ def _holds_csv(spark: SparkSession, location: str) -> bool:
 
 def _scan_parquet(spark: SparkSession, location: str, has_damage: bool = False, **options: str) -> DataFrame:
     origin = _plain_path(F.col("_metadata.file_path")).alias(_FILE), F.col("_metadata.row_index").alias(_LINE)
-    if (store := DeviceStore(spark, location)).batches:
+    if (store := PlainStore(spark, location)).batches:
         return store.scan(*origin, **options).drop(*LAYOUT)
     reader = spark.read.options(**options)
     if has_damage:

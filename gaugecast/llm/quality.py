@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gaugecast.llm.rows import bounded_sample, one_row_per_id, readable_text
 from gaugecast.llm.words import GOLDEN, flat_bytes, slices, split_words
 from gaugecast.operators.lookup import lookup_table
-from gaugecast.scratch import materialize_counting
+from gaugecast.scratch import checkpoint
 
 _CHARACTER_GRAMS = (2, 3, 4)
 # A word spans about this many characters. Counting it as often gives each kind of feature an equal say in the mean.
@@ -26,6 +26,7 @@ _OUTPUT_RATE = 0.01
 # Two rows of the table with a meaning of their own. Every text ends, so that even an empty one has a feature.
 # All pairs of a word with itself share a row, so that stammering is recognised in words never seen before.
 _END_OF_TEXT, _REPEATED_WORD = 0, 1
+_WEIGHT_PIECES = 64
 
 
 @dataclass(frozen=True)
@@ -76,14 +77,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: QualityTraining =
     drawn = bounded_sample(marked.join(docs, "doc_id", "left_semi"), "doc_id", training.max_rows, training.seed)
     texts = one_row_per_id(docs.select("doc_id", readable_text().alias("text")), "doc_id")
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(training.shards)).cast("int")
-    examples, total = materialize_counting(
-        texts.join(lookup_table(drawn), "doc_id").withColumn("shard", shard), F.lit(True)
-    )
+    examples = texts.join(lookup_table(drawn), "doc_id").withColumn("shard", shard)
+    shards = checkpoint(examples.repartitionById(training.shards, "shard"))
     direction = np.random.default_rng(training.seed).normal(size=training.dimensions)
     output = np.outer([-1, 1], direction / np.linalg.norm(direction)).astype(np.float32)
     model = QualityModel(np.zeros((2**training.hash_bits, training.dimensions), np.float32), output)
-    for epoch in range(training.epochs if total else 0):
-        model = _train_epoch(model, examples, training, epoch)
+    for epoch in range(0 if shards.isEmpty() else training.epochs):
+        model = _train_epoch(model, shards, training, epoch)
     return model
 
 
@@ -122,20 +122,28 @@ def _features(texts: pa.Array, table_rows: int) -> Iterator[np.ndarray]:
             yield np.concatenate(([_END_OF_TEXT], *of_words, *of_characters), dtype=np.int32)
 
 
-def _train_epoch(model: QualityModel, examples: DataFrame, training: QualityTraining, epoch: int) -> QualityModel:
-    start = examples.sparkSession.sparkContext.broadcast(np.vstack((model.embeddings, model.output)))
+def _train_epoch(model: QualityModel, shards: DataFrame, training: QualityTraining, epoch: int) -> QualityModel:
+    """Train each shard where it lies, and average the results piece by piece, so that only their mean is collected."""
+    start = shards.sparkSession.sparkContext.broadcast(np.vstack((model.embeddings, model.output)))
 
-    def train_shard(rows: pa.Table) -> pa.Table:
-        weights = start.value.copy()
-        _descend(QualityModel(weights[:-2], weights[-2:]), rows, training, epoch)
-        return pa.table({"shard": rows["shard"][:1], "rows": [len(rows)], "weights": [weights.tobytes()]})
+    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows, weights = pa.Table.from_batches(batches), start.value.copy()
+            _descend(QualityModel(weights[:-2], weights[-2:]), rows, training, epoch)
+            origin = {"shard": [rows["shard"][0].as_py()], "rows": [len(rows)]}
+            for number, piece in enumerate(np.array_split(weights, _WEIGHT_PIECES)):
+                yield pa.record_batch({**origin, "piece": [number], "weights": [piece.tobytes()]})
 
-    shards = examples.repartitionById(training.shards, "shard").groupBy("shard")
-    trained = shards.applyInArrow(train_shard, "shard int, rows long, weights binary").collect()
+    def average(versions: pa.Table) -> pa.Table:
+        versions = versions.sort_by("shard")
+        weights = flat_bytes(versions["weights"])[0].view(np.float32).reshape(len(versions), -1)
+        mean = np.average(weights, axis=0, weights=versions["rows"].to_numpy()).astype(np.float32)
+        return pa.table({"piece": versions["piece"][:1], "weights": [mean.tobytes()]})
+
+    trained = shards.mapInArrow(train_shard, "shard long, rows long, piece long, weights binary")
+    pieces = sorted(trained.groupBy("piece").applyInArrow(average, "piece long, weights binary").collect())
     start.destroy()
-    total = sum(row.rows for row in trained)
-    mean = sum(np.frombuffer(row.weights, np.float32) * (row.rows / total) for row in sorted(trained))
-    weights = mean.reshape(-1, training.dimensions)
+    weights = np.frombuffer(b"".join(piece.weights for piece in pieces), np.float32).reshape(-1, training.dimensions)
     return QualityModel(weights[:-2], weights[-2:])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.llm.components import unite
-from gaugecast.llm.linking import EDGE_SCHEMA, find_copies, linked_classes, only_originals, spanning_edges
+from gaugecast.llm.linking import EDGE_SCHEMA, Similarity, find_copies, linked_classes, only_originals, spanning_edges
 from gaugecast.llm.rows import fingerprint, one_row_per_id, readable_text, whole_groups
 from gaugecast.llm.words import binary_array, flat_bytes, owners, slices, split_words
 from gaugecast.operators.lookup import lookup_table
@@ -88,8 +88,8 @@ def jaccard_classes(
     copies = find_copies(sketched)
     small, dense = _split_into_buckets(only_originals(sketched, copies), effort, bucket_size)
     candidates = _compare_in_buckets(small, sketched, effort.equal_tokens).union(dense)
-    compare = partial(_similar_texts, shingle_words=shingle_words, threshold=threshold)
-    return linked_classes(copies, candidates, texts, compare).select(
+    similarity = Similarity(partial(_jaccard, shingle_words=shingle_words), threshold, halfway=(1 + threshold) / 2)
+    return linked_classes(copies, candidates, texts, similarity).select(
         F.col("id").alias("doc_id"), "class_id", "n_links", (F.col("id") == F.col("class_id")).alias("kept")
     )
 
@@ -193,7 +193,7 @@ def _compare_in_buckets(members: DataFrame, sketched: DataFrame, equal_tokens: i
     return filled.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(compare, EDGE_SCHEMA)
 
 
-def _similar_texts(texts: pa.Array, first: slice, second: slice, shingle_words: int, threshold: float) -> np.ndarray:
+def _jaccard(texts: pa.Array, first: slice, second: slice, shingle_words: int) -> np.ndarray:
     """Count common shingles as products of 0/1 matrices, which need a column only for shingles of several texts."""
     hashes, bounds = _shingles(texts, shingle_words)
     shingle_numbers = np.unique(hashes, return_inverse=True)[1]
@@ -211,4 +211,4 @@ def _similar_texts(texts: pa.Array, first: slice, second: slice, shingle_words:
         holds = np.zeros((len(texts), width), np.float32)
         holds[text[part], column[part] - start] = 1
         common += holds[first] @ holds[second].T
-    return common / (sizes[first, None] + sizes[second] - common) >= threshold
+    return common / (sizes[first, None] + sizes[second] - common)

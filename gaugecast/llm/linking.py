@@ -2,14 +2,16 @@
 
 Exact copies are first reduced to one original. A search then connects the originals that may be similar, and each
 connected group is checked exactly. Pairs exist only as cells of a matrix inside a task: what leaves it is one count
-and one edge per item, so a group of n near copies never becomes n² rows.
+and one edge per item, so a group of n near copies never becomes n² rows. Nor is it compared n² times if it is tight:
+the members within half the allowed distance of its first one, its core, are all linked by the triangle inequality.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.llm.components import connected_components, unite
@@ -23,8 +25,20 @@ EDGE_SCHEMA = "id long, other long"
 BLOCK_ROWS = 1024
 BLOCK_BYTES = 4 << 20
 
-# Takes some items' contents and two slices of them. Tells which of the first slice are linked to which of the second.
-Comparison = Callable[[pa.Array, slice, slice], np.ndarray]
+_ROUNDING = 1e-9
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """How items are compared, and from which `threshold` on they are linked.
+
+    `between` takes some items' contents and two slices of them, and compares each of the first with each of the second.
+    Two items that both reach `halfway` with a third are sure to reach the threshold with each other.
+    """
+
+    between: Callable[[pa.Array, slice, slice], np.ndarray]
+    threshold: float
+    halfway: float
 
 
 def find_copies(items: DataFrame) -> DataFrame:
@@ -60,13 +74,14 @@ def spanning_edges(ids: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"id": ids[linked], "other": ids[roots[linked]]})
 
 
-def linked_classes(copies: DataFrame, candidates: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
+def linked_classes(copies: DataFrame, candidates: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Return (`id`, `n_links`, `class_id`) for every row of `copies`.
 
-    `candidates` are edges between originals, and `contents` has an `id` and the `content` that `compare` is given.
+    `candidates` are edges between originals, and `contents` has an `id` and the `content` that is compared.
     """
     groups = connected_components(candidates).join(copies, "id").select("id", "component", "copies", "bytes")
-    checked = materialize(_check_groups(materialize(groups), contents, compare))
+    groups = _with_cores(materialize(groups), contents, similarity)
+    checked = materialize(_check_groups(groups, contents, similarity))
     classes = connected_components(checked.select("id", "other"))
     links = checked.groupBy("id").agg(F.sum("links").alias("links")).join(classes, "id")
     return copies.join(lookup_table(links.withColumnRenamed("id", "original")), "original", "left").select(
@@ -76,26 +91,64 @@ def linked_classes(copies: DataFrame, candidates: DataFrame, contents: DataFrame
     )
 
 
-def _check_groups(groups: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
+def _blocks_needed(members: Column) -> Column:
+    rows, size = F.count_if(members), F.sum(F.when(members, F.col("bytes")))
+    return F.least(F.ceil(F.greatest(rows / BLOCK_ROWS, size / BLOCK_BYTES)), rows)
+
+
+def _with_cores(groups: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add `in_core`. Groups that fit one block have no use for a core."""
+
+    def near_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            new_group = np.diff(batch["component"].to_numpy()) != 0
+            full = np.diff(np.cumsum(batch["bytes"].to_numpy()) // BLOCK_BYTES) != 0
+            for rows in np.split(np.arange(len(batch)), np.flatnonzero(new_group | full) + 1):
+                some = batch.slice(rows[0], len(rows))
+                pivot_first = pa.concat_arrays([some["pivot"][:1], some["content"]])
+                (closeness,) = similarity.between(pivot_first, slice(0, 1), slice(1, None))
+                yield some.select(["id"]).filter(closeness >= similarity.halfway + _ROUNDING)
+
+    sizes = groups.groupBy("component").agg(_blocks_needed(F.lit(True)).alias("blocks"))
+    large = lookup_table(sizes.where(F.col("blocks") > 1).select("component"))
+    if large.isEmpty():
+        return groups.withColumn("in_core", F.lit(False))
+    members = materialize(contents.join(lookup_table(groups.join(large, "component")), "id"))
+    pivots = members.where(F.col("id") == F.col("component")).select("component", F.col("content").alias("pivot"))
+    paired = members.join(lookup_table(pivots), "component").sortWithinPartitions("component")
+    cores = lookup_table(paired.mapInArrow(near_pivot, "id long").withColumn("in_core", F.lit(True)))
+    return groups.join(cores, "id", "left").fillna({"in_core": False})
+
+
+def _check_groups(groups: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return edges with `links` to add up. A core's blocks have negative numbers, and do not meet each other."""
+
     def check_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("in_second", "ascending"), ("id", "ascending")])
         ids, weights = tile["id"].to_numpy(), tile["copies"].to_numpy()
         first = slice(0, int(np.count_nonzero(~tile["in_second"].to_numpy())))
         one_block = tile["first"][0] == tile["second"][0]
         second = first if one_block else slice(first.stop, len(tile))
-        linked = compare(tile["content"].combine_chunks(), first, second)
+        linked = similarity.between(tile["content"].combine_chunks(), first, second) >= similarity.threshold
         left, right = np.nonzero(np.triu(linked, 1) if one_block else linked)
         right = right + second.start
         links = np.bincount(left, weights[right], len(ids)) + np.bincount(right, weights[left], len(ids))
         roots = unite(np.arange(len(ids)), left, right)
         return pa.table({"id": ids, "other": ids[roots], "links": links.astype(np.int64)}).filter(links > 0)
 
-    needed = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES))
-    sizes = groups.groupBy("component").agg(F.least(needed, F.count("*")).alias("blocks"))
-    placed = groups.join(lookup_table(sizes), "component").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    in_core = F.col("in_core")
+    sizes = groups.groupBy("component").agg(
+        _blocks_needed(in_core).alias("core_blocks"),
+        _blocks_needed(~in_core).alias("outer_blocks"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_size"),
+    )
+    salt = F.xxhash64("id")
+    block = F.when(in_core, -1 - F.pmod(salt, "core_blocks")).otherwise(F.pmod(salt, "outer_blocks"))
+    placed = lookup_table(groups.join(lookup_table(sizes), "component").withColumn("block", block))
+    partners = F.sequence(F.when(in_core, 0).otherwise(-F.col("core_blocks")), F.col("outer_blocks") - 1)
     tiles = (
-        contents.join(lookup_table(placed), "id")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        contents.join(placed.where(F.col("outer_blocks") > 0), "id")
+        .withColumn("partner", F.explode(partners))
         .select(
             "component",
             F.least("block", "partner").alias("first"),
@@ -108,4 +161,6 @@ def _check_groups(groups: DataFrame, contents: DataFrame, compare: Comparison) -
     )
     # Near copies compress so well that adaptive execution would merge many costly tiles into one task.
     spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), "component", "first", "second")
-    return spread.groupBy("component", "first", "second").applyInArrow(check_tile, f"{EDGE_SCHEMA}, links long")
+    compared = spread.groupBy("component", "first", "second").applyInArrow(check_tile, f"{EDGE_SCHEMA}, links long")
+    within_core = placed.where(in_core).select("id", "component", (F.col("core_size") - F.col("copies")).alias("links"))
+    return compared.union(within_core.where(F.col("links") > 0))

@@ -7,7 +7,7 @@ after it, and the pairs that hold are united over all passes.
 
 import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.llm.components import unite
-from gaugecast.llm.linking import EDGE_SCHEMA, find_copies, linked_classes, only_originals, spanning_edges
+from gaugecast.llm.linking import EDGE_SCHEMA, Similarity, find_copies, linked_classes, only_originals, spanning_edges
 from gaugecast.llm.rows import fingerprint, one_row_per_id, with_total_before
 from gaugecast.llm.vectors import as_matrix, is_usable
 from gaugecast.scratch import materialize
@@ -61,8 +61,8 @@ def cosine_classes(
     largest_scope = originals.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     passes = passes_for_recall(largest_scope, threshold, window, recall)
     candidates = _compare_windows(_sorted_places(originals, passes, seed), items, threshold, window)
-    compare = partial(_similar_vectors, threshold=threshold)
-    return linked_classes(copies, candidates, items.select("id", "content"), compare).select(
+    similarity = Similarity(_cosines, threshold, halfway=math.cos(math.acos(threshold) / 2))
+    return linked_classes(copies, candidates, items.select("id", "content"), similarity).select(
         F.col("id").alias("vec_id"),
         "n_links",
         F.col("class_id").alias("component_id"),
@@ -132,7 +132,7 @@ def _rescaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _similar_vectors(vectors: pa.Array, first: slice, second: slice, threshold: float) -> np.ndarray:
+def _cosines(vectors: pa.Array, first: slice, second: slice) -> np.ndarray:
     matrix = _rescaled(vectors)
     norms = np.linalg.norm(matrix, axis=1)
-    return matrix[first] @ matrix[second].T / np.outer(norms[first], norms[second]) >= threshold
+    return matrix[first] @ matrix[second].T / np.outer(norms[first], norms[second])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.llm.components import connected_components
 from gaugecast.llm.hilbert import hilbert_keys
+from gaugecast.llm.linking import Similarity, linked_classes
 from gaugecast.llm.rows import bounded_sample, one_row_per_id, whole_groups, with_total_before
 from gaugecast.llm.words import slices, split_words
 from gaugecast.scratch import small_table
@@ -73,3 +74,20 @@ def test_components_of_long_chains_and_a_star(spark):
     found = by_id(connected_components(small_table(spark, [*edges, (7, 7)], "id long, other long")), "id", "component")
     expected = {0: range(100), 200: range(200, 301), 400: [*range(400, 900), 999]}
     assert found == {node: (component,) for component, nodes in expected.items() for node in nodes}
+
+
+def test_a_tight_crowd_gets_exact_counts_without_its_pairs_being_compared(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def closeness(places, first, second):
+        gaps = np.subtract.outer(places.to_numpy()[first], places.to_numpy()[second])
+        compared.add(gaps.size)
+        return -np.abs(gaps)
+
+    # Points on a line, linked up to 10 apart: a crowd on 0 to 4, and one at 13 that reaches two fifths of it.
+    points = spark.range(20_001).selectExpr("id", "IF(id < 20000, id % 5, 13) AS content")
+    copies = points.selectExpr("id", "8 AS bytes", "id AS original", "1L AS copies")
+    found = linked_classes(copies, points.selectExpr("id", "0L AS other"), points, Similarity(closeness, -10, -5))
+    expected = {number: (19_999 + (number % 5 >= 3), 0) for number in range(20_000)} | {20_000: (8000, 0)}
+    assert by_id(found, "id", "n_links", "class_id") == expected
+    assert compared.value < 3 * 20_000

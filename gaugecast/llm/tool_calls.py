@@ -37,17 +37,18 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema], recor
     turn are ordered by a hash of their content. Other columns are ignored, and an empty table gives no records.
     """
     messages = _identified(messages)
-    callers = materialize(_checked_callers(messages.where(F.size("calls") > 0).distinct(), tools))
+    callers = _checked_callers(messages.where(F.size("calls") > 0), tools)
     results = messages.where((F.size("calls") == 0) & F.col("call_id").isNotNull())
     plain = messages.where((F.size("calls") == 0) & F.col("call_id").isNull())
 
-    calls = callers.select("conv_id", "turn", "message", F.posexplode("calls").alias("step", "call")).select(
+    calls = callers.select("conv_id", "turn", "message", F.posexplode_outer("calls").alias("step", "call")).select(
         "conv_id",
         F.col("call.id").alias("call_id"),
         _place(F.col("step") + 1).alias("place"),
         "call.needs",
         "call.problems",
     )
+    calls = materialize(calls.distinct())
     owners = materialize(calls.dropna(subset="call_id").groupBy(_CALL_KEY).agg(F.min("place").alias("owner")))
     linked = results.join(owners.hint("shuffle_hash"), _CALL_KEY, "left")
     entries = (

@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,9 +14,12 @@ from gaugecast.llm.words import ASCII_ALPHANUMERIC, binary_array, flat_bytes
 
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 512
+# What words are cut before, and how byte-level vocabularies write those characters.
+_SEPARATORS, _SEPARATORS_IN_TOKENS = " \n", ("Ġ", "Ċ")
 
 # First bytes of the characters that cannot be white space. All white space beyond ASCII starts with one of the four.
 _NEVER_SPACE = np.array([value > 0x20 and value not in (0xC2, 0xE1, 0xE2, 0xE3) for value in range(256)])
+_IS_SEPARATOR = np.array([chr(value) in _SEPARATORS for value in range(256)])
 _PUNCTUATION = np.array([chr(value) in "!,.:;?" for value in range(256)])
 
 
@@ -35,6 +39,8 @@ class Encoder:
         self._known: dict[str, bytes] = {}
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
+        tokens = map(self._tokenizer.id_to_token, range(self.vocabulary_size))
+        self._opens_word = np.array([(token or "").startswith(_SEPARATORS_IN_TOKENS) for token in tokens])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the bounds between the texts."""
@@ -52,12 +58,21 @@ class Encoder:
         return ids.view(self.id_type), word_bounds[np.searchsorted(cuts, offsets)] // self.id_type.itemsize
 
     def _learn(self, words: list[str]) -> None:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
+        """Encode new words. Plain ones go in as running text, which is twice as fast as passing each by itself."""
+        plain, others = [], []
+        for word in words:
+            (plain if self._by_word and word[0] in _SEPARATORS and word[1:].isalnum() else others).append(word)
+        for some in _in_calls(plain):
+            (encoding,) = self._tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)
+            ids = np.array(encoding.ids, self.id_type)
+            self._remember(some, ids, np.flatnonzero(self._opens_word[ids]))
+        for some in _in_calls(others):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            encoded = binary_array(np.array(encoding.ids, self.id_type), bounds)
-            self._known.update(zip(some, encoded.to_numpy(zero_copy_only=False)))
+            starts = np.searchsorted(encoding.word_ids, np.arange(len(some)))
+            self._remember(some, np.array(encoding.ids, self.id_type), starts)
+
+    def _remember(self, words: list[str], ids: np.ndarray, starts: np.ndarray) -> None:
+        self._known.update(zip(words, binary_array(ids, np.append(starts, len(ids))).to_numpy(zero_copy_only=False)))
 
     def _never_merges_across_words(self) -> bool:
         """True of plain byte-level BPE, which splits wherever `_word_starts` does. Others are given whole texts."""
@@ -71,11 +86,15 @@ class Encoder:
         return tokenizer.normalizer is None and plain.items() <= splitter.items() and only_tags
 
 
+def _in_calls(words: list[str]) -> Iterator[list[str]]:
+    return (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Mark single spaces, unless a special token may follow, and punctuation right after a letter or digit."""
+    """Mark single separators, unless a special token may follow, and punctuation right after a letter or digit."""
     starts = np.zeros(len(data) + 1, bool)
     at = np.flatnonzero(data[1:-1] <= ord("?")) + 1
     before, here, after = data[at - 1], data[at], data[at + 1]
-    between_words = (here == ord(" ")) & (before > ord(" ")) & _NEVER_SPACE[after] & (after != ord("<"))
+    between_words = _IS_SEPARATOR[here] & (before > ord(" ")) & _NEVER_SPACE[after] & (after != ord("<"))
     starts[at] = between_words | (_PUNCTUATION[here] & ASCII_ALPHANUMERIC[before])
     return starts

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gaugecast.llm.components import unite
 from gaugecast.llm.linking import EDGE_SCHEMA, Similarity, find_copies, linked_classes, only_originals, spanning_edges
-from gaugecast.llm.rows import fingerprint, one_row_per_id, readable_text, whole_groups
+from gaugecast.llm.rows import bound_batches, fingerprint, one_row_per_id, readable_text, whole_groups
 from gaugecast.llm.words import binary_array, flat_bytes, owners, slices, split_words
 from gaugecast.operators.lookup import lookup_table
 from gaugecast.scratch import materialize, materialize_counting
@@ -74,6 +74,7 @@ def jaccard_classes(
     one shingle. Empty and blank texts are copies of each other, and a null text links with nothing. Rows without an id
     are left out, rows that share an id count once, other columns are ignored, and an empty table gives no rows.
     """
+    bound_batches(docs.sparkSession)
     effort = SearchEffort.for_recall(threshold, recall)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.make_valid_utf8("text").alias("content"))
     texts, text = one_row_per_id(texts, "id"), F.col("content")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from gaugecast.llm.license_templates import DEFAULT_TEMPLATES, Template
-from gaugecast.llm.rows import readable_text
+from gaugecast.llm.rows import bound_batches, readable_text
 from gaugecast.llm.words import ASCII_ALPHANUMERIC, Words, flat_bytes, slices, split_words
 
 # Any stretch of GRAM_WORDS + WINDOW - 1 words of a template holds one of its fingerprints.
@@ -69,6 +69,7 @@ def scan_licenses(
 
     A null or empty text has no matches. Every row is scanned on its own, repeated ones too, and other columns are kept.
     """
+    bound_batches(docs.sparkSession)
     index = LicenseIndex(templates, min_coverage)
 
     @F.arrow_udf(from_arrow_type(_MATCHES))

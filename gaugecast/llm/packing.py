@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.llm.hilbert import hilbert_keys
-from gaugecast.llm.rows import one_row_per_id, readable_text, with_total_before
+from gaugecast.llm.rows import bound_batches, one_row_per_id, readable_text, with_total_before
 from gaugecast.llm.tokenizing import Encoder, default_tokenizer
 from gaugecast.llm.words import binary_array, flat_bytes, owners, scramble, slices
 from gaugecast.scratch import materialize
@@ -38,6 +38,7 @@ def pack_documents(
     """
     if sequence_length < 1 or not 1 <= dimensions <= 16:
         raise ValueError("sequences need a positive length, and the curve 1 to 16 dimensions")
+    bound_batches(docs.sparkSession)
     definition = Path(tokenizer or default_tokenizer()).read_text(encoding="utf-8")
     id_type = Encoder(definition).id_type
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), readable_text().alias("text")), "doc_id")

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.llm.rows import bounded_sample, one_row_per_id, readable_text
+from gaugecast.llm.rows import bound_batches, bounded_sample, one_row_per_id, readable_text
 from gaugecast.llm.words import GOLDEN, flat_bytes, slices, split_words
 from gaugecast.operators.lookup import lookup_table
 from gaugecast.scratch import checkpoint
@@ -55,6 +55,7 @@ class QualityModel:
 
     def score(self, spark: SparkSession) -> Column:
         """The probability that the column `text` is good. A null text is scored as an empty one."""
+        bound_batches(spark)
         # All is linear up to the softmax, so one number per feature is enough to score with.
         shared = spark.sparkContext.broadcast(self.embeddings @ (self.output[1] - self.output[0]))
 
@@ -73,6 +74,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: QualityTraining =
     Other and null labels are ignored, as are rows without an id. Rows that share an id count once. With nothing to
     learn from, the model gives every text 0.5.
     """
+    bound_batches(docs.sparkSession)
     marked = one_row_per_id(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id")
     drawn = bounded_sample(marked.join(docs, "doc_id", "left_semi"), "doc_id", training.max_rows, training.seed)
     texts = one_row_per_id(docs.select("doc_id", readable_text().alias("text")), "doc_id")

@@ -34,7 +34,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability and draw, for half the tokens with flatter shares of source, language and topic."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "lang", length_and_topic().alias("profile"))
+    docs = _table(spark, data_dir, "documents").withColumn("profile", length_and_topic(spark))
     profiles = materialize(docs.select("doc_id", "source", "lang", "profile.*"))
     return with_draws(profiles, calibrate(profiles))
 

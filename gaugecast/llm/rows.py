@@ -7,12 +7,23 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugecast.operators.lookup import lookup_table
 from gaugecast.scratch import materialize, small_table
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python 4 MB at a time, unless the session sets a size of its own.
+
+    By default a batch has up to 10,000 documents, and several copies of it lie outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
 
 def helper_name(label: str) -> str:
     """Return a column name that cannot clash with any of the caller's."""

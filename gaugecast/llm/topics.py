@@ -3,16 +3,16 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.llm.rows import readable_text
+from gaugecast.llm.rows import bound_batches, readable_text
 from gaugecast.llm.words import owners, slices, split_words
 
 _CONTENT_WORD_BYTES = 7
 
 
-def length_and_topic(topics: int = 8) -> Column:
+def length_and_topic(spark: SparkSession, topics: int = 8) -> Column:
     """A struct of the number of words in the column `text`, as `n_tokens`, and of its `topic`.
 
     Long words are hashed into `topics` classes, and a text's topic is the class that it uses most, so texts with the
@@ -31,4 +31,5 @@ def length_and_topic(topics: int = 8) -> Column:
     def profile(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([describe(part) for part in slices(texts)])
 
+    bound_batches(spark)
     return profile(readable_text())

@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half the tokens, with flatter shares of source, language and topic."""
     profile = helper_name("profile")
     mixture = Mixture(dimensions=("source", "lang", f"{profile}.topic"), tokens=f"{profile}.n_tokens")
-    return sample_mixture(docs.withColumn(profile, length_and_topic()), mixture).drop(profile)
+    return sample_mixture(docs.withColumn(profile, length_and_topic(spark)), mixture).drop(profile)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ A document's token counts are hashed down to a point in a few dimensions. Sortin
 puts near points side by side. The documents are laid end to end in that order, and the stream is cut into sequences.
 """
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -82,8 +83,14 @@ def _parts(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
 
 
 def _tokenize(texts: DataFrame, definition: str, dimensions: int) -> DataFrame:
+    # A worker keeps a broadcast value from task to task, and so this list keeps its encoder with the words it knows.
+    of_worker = texts.sparkSession.sparkContext.broadcast([])
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        if not of_worker.value:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            of_worker.value.append(Encoder(definition))
+        (encoder,) = of_worker.value
         hashes = scramble(np.arange(1, encoder.vocabulary_size * dimensions + 1, dtype=np.uint64))
         directions = np.where(hashes & 1, np.float32(1), np.float32(-1)).reshape(-1, dimensions)
         for part in _parts(batches, "text"):

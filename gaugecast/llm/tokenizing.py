@@ -50,8 +50,9 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS or not self._by_word:
-            self._known.clear()
+        # Frequent words come early, so it is the latest that are forgotten. Whole texts are never worth keeping.
+        for _ in range(len(self._known) - (_REMEMBERED_WORDS if self._by_word else 0)):
+            self._known.popitem()
         self._learn([word for word in distinct if word not in self._known])
         encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
         ids, word_bounds = flat_bytes(encoded.take(words.indices))

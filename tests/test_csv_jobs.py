@@ -149,6 +149,14 @@ def test_a_device_export_is_in_arrival_order_and_replaces_the_one_before(spark,
     assert "Timedate" in rows[0]
 
 
+def test_a_label_too_long_for_a_folder_is_reported_and_kept_whole_in_its_export(spark, tmp_path):
+    make_readings(spark, {"deviceid": "a"}, {"deviceid": "x/" * 200}).write.parquet(f"{tmp_path}/in")
+    (shortened,) = export_devices(spark, f"{tmp_path}/in", f"{tmp_path}/export").collect()
+    (part,) = tmp_path.glob(f"export/label={shortened.folder_name}/part-*.csv")
+    (row,) = csv.DictReader(part.read_text().splitlines())
+    assert row["export_label"] == shortened.export_label == "x_" * 200
+
+
 def test_an_export_refuses_to_write_over_other_files(spark, tmp_path):
     with pytest.raises(OccupiedOutputError):
         write_csv(spark.range(1), write_files(tmp_path, precious="keep me"))

@@ -2,7 +2,8 @@
 
 A pass gives each vector a key, the signs of 64 random projections in a row. Similar vectors tend to share a long
 prefix, so that they lie close together once the keys are sorted. Each vector is compared with a window of those
-after it, and the pairs that hold are united over all passes.
+after it, and the pairs that hold are united over all passes. Windows are first screened on short signatures, so a
+vector is shuffled into a pass only if it may have a partner there.
 """
 
 import math
@@ -11,6 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from gaugecast.llm.vectors import as_matrix, is_usable
 from gaugecast.scratch import materialize
 
 _KEY_BITS = 64
+# A signature is this many further keys, the same in every pass.
+_SIGNATURE_KEYS = 2
 _WINDOWS_PER_STRETCH = 64
 _ROUNDING = 1e-12
 
@@ -59,8 +63,11 @@ def cosine_classes(
     copies = find_copies(items)
     originals = only_originals(items, copies)
     largest_scope = originals.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    passes = passes_for_recall(largest_scope, threshold, window, recall)
-    candidates = _compare_windows(_sorted_places(originals, passes, seed), items, threshold, window)
+    # The screening may cause a tenth of the misses that `recall` allows, and the passes the rest.
+    risk = (1 - recall) / 10
+    places = _sorted_places(originals, passes_for_recall(largest_scope, threshold, window, recall + risk), seed)
+    wanted = _cosines_by_lag(threshold, window)
+    candidates = _compare_windows(_screen_windows(places, wanted, risk), items, wanted)
     similarity = Similarity(_cosines, threshold, halfway=math.cos(math.acos(threshold) / 2))
     return linked_classes(copies, candidates, items.select("id", "content"), similarity).select(
         F.col("id").alias("vec_id"),
@@ -80,50 +87,80 @@ def passes_for_recall(rows: int, threshold: float, window: int, recall: float) -
     return math.ceil(math.log(1 - recall) / math.log(missed)) if missed else 1
 
 
+def most_differing_bits(cosine: float, risk: float) -> int:
+    """Return in how many bits the signatures of two vectors with that cosine differ at most, but for the `risk`."""
+    bits, share = _SIGNATURE_KEYS * _KEY_BITS, math.acos(cosine) / math.pi
+    chances = [math.comb(bits, count) * share**count * (1 - share) ** (bits - count) for count in range(bits + 1)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - risk))
+
+
+def _cosines_by_lag(threshold: float, window: int) -> np.ndarray:
+    """The cosine from which two vectors are connected, if they lie 1, 2, ... `window` places apart.
+
+    Two vectors with a common partner are at most twice the threshold's angle apart. If the two ends of a window are
+    that close, partners may lie beyond it, so they are connected too and their crowd gets the exact comparison.
+    """
+    crowded = math.cos(min(2 * math.acos(threshold), math.pi / 2))
+    return np.array([threshold] * (window - 1) + [crowded])
+
+
 def _sorted_places(originals: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Sort the keys of all passes, without their vectors, and number them."""
+    """Sort the keys of all passes, without their vectors. Returns each key's `place`, with `id` and `signature`."""
+    count = _SIGNATURE_KEYS + passes
 
     @F.arrow_udf("array<long>")
     def keys(vectors: pa.Array) -> pa.Array:
         matrix = _rescaled(vectors)
-        planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], passes, _KEY_BITS))
-        packed = np.hstack([np.packbits(matrix @ planes[:, number] > 0, axis=1) for number in range(passes)])
-        bounds = np.arange(len(matrix) + 1, dtype=np.int32) * passes
+        planes = np.random.default_rng(seed).standard_normal((matrix.shape[1], count, _KEY_BITS))
+        packed = np.hstack([np.packbits(matrix @ planes[:, number] > 0, axis=1) for number in range(count)])
+        bounds = np.arange(len(matrix) + 1, dtype=np.int32) * count
         return pa.ListArray.from_arrays(bounds, packed.view(">i8").astype(np.int64).ravel())
 
-    keyed = materialize(originals.select("id", "scope", F.posexplode(keys("content")).alias("pass", "key")))
-    return with_total_before(keyed, ["pass", "scope", "key", "id"], F.lit(1), "place").select("id", "place")
+    hashed = materialize(originals.select("id", "scope", keys("content").alias("keys")))
+    keyed = hashed.select("id", "scope", F.posexplode(F.slice("keys", 1, passes)).alias("pass", "key"))
+    places = with_total_before(keyed, ["pass", "scope", "key", "id"], F.lit(1), "place").select("id", "place")
+    return places.join(hashed.select("id", F.slice("keys", passes + 1, _SIGNATURE_KEYS).alias("signature")), "id")
 
 
-def _compare_windows(places: DataFrame, items: DataFrame, threshold: float, window: int) -> DataFrame:
-    """Cut the sorted order into stretches that overlap by a window, and connect the neighbours in each.
+def _screen_windows(places: DataFrame, wanted: np.ndarray, risk: float) -> DataFrame:
+    """Cut the sorted order into stretches that overlap by a window, and keep the places with a likely partner."""
+    window, allowed = len(wanted), [most_differing_bits(cosine, risk) for cosine in wanted]
 
-    Two vectors with a common partner are at most twice the threshold's angle apart. If the two ends of a window are
-    that close, partners may lie beyond it, so they are connected too and their crowd gets the exact comparison.
-    """
-    crowded = math.cos(min(2 * math.acos(threshold), math.pi / 2))
+    def screen(stretch: pa.Table) -> pa.Table:
+        stretch = stretch.sort_by("place")
+        signatures = pc.list_flatten(stretch["signature"]).to_numpy().view(np.uint64).reshape(-1, _SIGNATURE_KEYS)
+        likely = np.zeros(len(stretch), bool)
+        for lag, most in enumerate(allowed, 1):
+            close = np.bitwise_count(signatures[:-lag] ^ signatures[lag:]).sum(axis=1) <= most
+            likely[:-lag] |= close
+            likely[lag:] |= close
+        return stretch.select(["stretch", "place", "id"]).filter(likely)
+
+    length = window * _WINDOWS_PER_STRETCH
+    own, previous = F.floor(F.col("place") / length), F.floor(F.greatest(F.col("place") - window, F.lit(0)) / length)
+    stretches = places.withColumn("stretch", F.explode(F.sequence(previous, own))).groupBy("stretch")
+    return stretches.applyInArrow(screen, "stretch long, place long, id long")
+
+
+def _compare_windows(likely: DataFrame, items: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """Fetch the vectors of the screened places, and connect those within a window whose cosine holds."""
+    window = len(wanted)
 
     def compare(stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by("place")
-        scopes, units = stretch["scope"].to_numpy(), _rescaled(stretch["content"])
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        places, scopes, units = stretch["place"].to_numpy(), stretch["scope"].to_numpy(), _units(stretch["content"])
         ids, node = np.unique(stretch["id"].to_numpy(), return_inverse=True)
         roots = np.arange(len(ids))
-        for lag in range(1, window + 1):
-            least = (crowded if lag == window else threshold) - _ROUNDING
-            cosines = np.einsum("ij,ij->i", units[:-lag], units[lag:])
-            close = np.flatnonzero((cosines >= least) & (scopes[:-lag] == scopes[lag:]))
-            roots = unite(roots, node[close], node[close + lag])
+        for step in range(1, window + 1):
+            lags = places[step:] - places[:-step]
+            cosines = np.einsum("ij,ij->i", units[:-step], units[step:])
+            met = np.flatnonzero((lags <= window) & (scopes[:-step] == scopes[step:]))
+            close = met[cosines[met] >= wanted[lags[met] - 1] - _ROUNDING]
+            roots = unite(roots, node[close], node[close + step])
         return pa.table(spanning_edges(ids, roots))
 
-    length = window * _WINDOWS_PER_STRETCH
-    own, previous = F.floor(F.col("place") / length), F.floor(F.greatest(F.col("place") - window, F.lit(0)) / length)
-    return (
-        places.join(items.select("id", "scope", "content"), "id")
-        .withColumn("stretch", F.explode(F.sequence(previous, own)))
-        .groupBy("stretch")
-        .applyInArrow(compare, EDGE_SCHEMA)
-    )
+    filled = likely.join(items.select("id", "scope", "content"), "id")
+    return filled.groupBy("stretch").applyInArrow(compare, EDGE_SCHEMA)
 
 
 def _rescaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -132,6 +169,11 @@ def _rescaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    matrix = _rescaled(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _cosines(vectors: pa.Array, first: slice, second: slice) -> np.ndarray:
     matrix = _rescaled(vectors)
     norms = np.linalg.norm(matrix, axis=1)

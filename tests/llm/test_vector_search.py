@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from gaugecast.llm import linking, multi_index
+from gaugecast.llm import linking, multi_index, sorted_projections
 from gaugecast.llm.multi_index import Codebooks, MultiIndex, nearest_neighbours
-from gaugecast.llm.sorted_projections import cosine_classes, passes_for_recall
+from gaugecast.llm.sorted_projections import cosine_classes, most_differing_bits, passes_for_recall
 from gaugecast.scratch import small_table
 from tests.llm.corpora import brute_force_classes, by_id, with_clashing_columns
 
@@ -40,6 +40,28 @@ def test_links_equal_brute_force_in_crowds_far_larger_than_the_window(spark, mon
     assert max(links for _, links in expected.values()) > 100
 
 
+def test_screening_keeps_the_pairs_at_the_threshold_and_fetches_few_other_vectors(spark, monkeypatch):
+    fetched, compare = [], sorted_projections._compare_windows
+
+    def watched(likely, *others):
+        fetched.append(likely)
+        return compare(likely, *others)
+
+    monkeypatch.setattr(sorted_projections, "_compare_windows", watched)
+    singles, sideways = np.linalg.qr(np.random.default_rng(4).normal(size=(2000, 64, 2)))[0].transpose(2, 0, 1)
+    cosines = np.tile([[0.9801], [0.9799]], (150, 1))
+    partners = cosines * singles[:300] + np.sqrt(1 - cosines**2) * sideways[:300]
+    found = cosine_classes(table(spark, np.vstack([singles, partners]).astype(np.float32))).where("n_links > 0")
+    expected = {number + shift: (number,) for number in range(0, 300, 2) for shift in (0, 2000)}
+    assert by_id(found, "vec_id", "component_id") == expected
+    assert fetched[0].where("id BETWEEN 300 AND 1999").count() < 170
+
+
+def test_screening_allows_more_bits_for_wider_angles_and_smaller_risks():
+    assert most_differing_bits(1, 1e-5) == 0
+    assert most_differing_bits(0.98, 1e-2) < most_differing_bits(0.98, 1e-5) < most_differing_bits(0.9, 1e-5)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     rows = [(number, vector, 1) for number, vector in enumerate(UNUSABLE * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1), (None, [1.0, 2.0], 1)]

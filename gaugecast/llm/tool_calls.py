@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugecast.llm.json_schemas import Schema, flags, violations
+from gaugecast.operators.lookup import lookup_table
 from gaugecast.scratch import materialize
 
 CALLS_TYPE = "array<struct<id: string, name: string, arguments: string>>"
@@ -48,14 +49,14 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema], recor
         "call.needs",
         "call.problems",
     )
-    calls = materialize(calls.distinct())
-    owners = materialize(calls.dropna(subset="call_id").groupBy(_CALL_KEY).agg(F.min("place").alias("owner")))
-    linked = results.join(owners.hint("shuffle_hash"), _CALL_KEY, "left")
+    calls = materialize(calls)
+    uses = materialize(_uses_of_ids(calls, results))
+    linked = results.join(uses.select(*_CALL_KEY, "owner").hint("shuffle_hash"), _CALL_KEY, "left")
     entries = (
         _entries(plain, _place(F.lit(0)))
         .union(_entries(callers, _place(F.lit(0))))
         .union(_entries(linked, F.coalesce("owner", _place(F.lit(0)))))
-        .unionByName(_problems(calls, owners, results), allowMissingColumns=True)
+        .unionByName(_problems(calls, uses), allowMissingColumns=True)
     )
     return _records(entries, record_turns)
 
@@ -150,41 +151,52 @@ def _entries(messages: DataFrame, place: Column) -> DataFrame:
     )
 
 
-def _problems(calls: DataFrame, owners: DataFrame, results: DataFrame) -> DataFrame:
-    """Return `conv_id`, `place` and `problem`. Each hash table has one row per id, however often an id is used."""
-    answers = results.groupBy(_CALL_KEY).agg(
-        F.count_distinct("turn", "message").alias("answers"), F.min(_place(F.lit(0))).alias("place")
-    )
-    answers, owners = materialize(answers), owners.hint("shuffle_hash")
-    owns_id = F.col("place") == F.col("owner")
-    of_calls = (
-        calls.join(owners, _CALL_KEY, "left")
-        .join(answers.drop("place").hint("shuffle_hash"), _CALL_KEY, "left")
-        .withColumn(
-            "problems",
-            F.concat(
-                "problems",
-                flags(
-                    {
-                        "missing_id": F.col("call_id").isNull(),
-                        "duplicate_id": ~owns_id,
-                        "no_result": owns_id & F.col("answers").isNull(),
-                        "several_results": owns_id & (F.col("answers") > 1),
-                    }
-                ),
-            ),
+def _uses_of_ids(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """One row per id, however often it is used.
+
+    `owner` and `result` are the places of its first call and result, and `first_mention` is the first turn that
+    refers to it. `several_calls` and `several_results` do not count repeated rows.
+    """
+    declared = calls.select(*_CALL_KEY, F.col("place").alias("call"))
+    answered = results.select(*_CALL_KEY, _place(F.lit(0)).alias("answer"))
+    mentioned = calls.select("conv_id", F.explode("needs").alias("call_id"), F.col("place.turn").alias("mention"))
+    return (
+        declared.unionByName(answered, allowMissingColumns=True)
+        .unionByName(mentioned, allowMissingColumns=True)
+        .dropna(subset="call_id")
+        .groupBy(_CALL_KEY)
+        .agg(
+            F.min("call").alias("owner"),
+            F.min("answer").alias("result"),
+            F.min("mention").alias("first_mention"),
+            (F.min("call") != F.max("call")).alias("several_calls"),
+            (F.min("answer") != F.max("answer")).alias("several_results"),
         )
     )
-    misplaced = {
-        "unknown_reference": F.col("owner").isNull(),
-        "forward_reference": F.col("owner.turn") > F.col("place.turn"),
+
+
+def _problems(calls: DataFrame, uses: DataFrame) -> DataFrame:
+    """Return `conv_id`, `place` and `problem`. Calls are joined only with the ids that are misused, as a rule few."""
+    owner, result = F.col("owner"), F.col("result")
+    badly_answered = {
+        "no_result": owner.isNotNull() & result.isNull(),
+        "several_results": owner.isNotNull() & F.col("several_results"),
+        "orphan_result": owner.isNull() & result.isNotNull(),
     }
+    of_results = uses.withColumns({"place": F.coalesce(owner, result), "problems": flags(badly_answered)})
+
+    mentioned_too_early = F.col("first_mention") < owner["turn"]
+    misused = uses.where(F.col("several_calls") | owner.isNull() | mentioned_too_early)
+    misused = lookup_table(misused.select(*_CALL_KEY, owner))
+    badly_named = {"missing_id": F.col("call_id").isNull(), "duplicate_id": F.col("place") != owner}
+    of_calls = calls.join(misused, _CALL_KEY, "left").withColumn("problems", F.concat("problems", flags(badly_named)))
+
+    misplaced = {"unknown_reference": owner.isNull(), "forward_reference": owner["turn"] > F.col("place.turn")}
     of_references = (
         calls.withColumn("needed", F.explode("needs"))
-        .join(owners.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left")
+        .join(misused.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"])
         .withColumn("problems", flags(misplaced))
     )
-    of_results = answers.join(owners, _CALL_KEY, "left_anti").withColumn("problems", F.array(F.lit("orphan_result")))
 
     def listed(rows: DataFrame) -> DataFrame:
         named = F.transform("problems", lambda problem: F.concat_ws(": ", F.col("call_id"), problem))

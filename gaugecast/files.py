@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -156,6 +157,18 @@ class Journal:
         earlier = [number for number in self.numbers() if number < before]
         return self.read(earlier[-1]) if earlier else None
 
+    def latest_without_gaps(self) -> Any | None:
+        """Like `latest`, for entries numbered 1, 2, 3... A few numbers are probed, and the folder is never listed."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self._spark, self._path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return self.read(last) if last else None
+
     def write(self, number: int, entry: Any) -> None:
         """Save an entry under the given number."""
         write_json(self._spark, self._path(number), entry)

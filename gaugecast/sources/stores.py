@@ -75,7 +75,7 @@ class Store(ABC):
         self.spark = spark
         self.path = path
         self._journal = Journal(spark, f"{path}/_journal")
-        self._state = _State(**(self._journal.latest() or {}))
+        self._state = _State(**(self._journal.latest_without_gaps() or {}))
 
     @abstractmethod
     def part(self) -> Column:

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gaugecast import files
 from gaugecast.errors import ColumnTypeError, MissingInputError
 from gaugecast.plans import raw_tables
 from gaugecast.sources.stores import DeviceStore, MonthlyStore, Store
@@ -131,3 +132,13 @@ def test_overlapping_weather_updates_end_like_a_single_one(spark, awkward_dir, t
         raw_tables.merge_weather(spark, f"{tmp_path}/update{number}", f"{tmp_path}/stepwise")
     raw_tables.merge_weather(spark, weather, f"{tmp_path}/at_once")
     assert_same_rows(*(MonthlyStore(spark, f"{tmp_path}/{name}").read() for name in ("stepwise", "at_once")))
+
+
+def test_the_latest_journal_entry_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(files, "find")
+    journal = files.Journal(spark, str(tmp_path / "journal"))
+    assert journal.latest_without_gaps() is None
+    for number in range(1, 19):
+        journal.write(number, {"version": number})
+        assert journal.latest_without_gaps() == {"version": number}
+    assert not DeviceStore(spark, str(tmp_path / "store")).batches

@@ -89,8 +89,7 @@ def jaccard_classes(
     copies = find_copies(sketched)
     small, dense = _split_into_buckets(only_originals(sketched, copies), effort, bucket_size)
     candidates = _compare_in_buckets(small, sketched, effort.equal_tokens).union(dense)
-    similarity = Similarity(partial(_jaccard, shingle_words=shingle_words), threshold, halfway=(1 + threshold) / 2)
-    return linked_classes(copies, candidates, texts, similarity).select(
+    return linked_classes(copies, candidates, texts, jaccard_similarity(threshold, shingle_words)).select(
         F.col("id").alias("doc_id"), "class_id", "n_links", (F.col("id") == F.col("class_id")).alias("kept")
     )
 
@@ -102,6 +101,12 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
 
 
+def jaccard_similarity(threshold: float, shingle_words: int) -> Similarity:
+    """Compare texts by their sets of shingles. The centre of some texts is the set of those that most of them have."""
+    steps = (partial(step, shingle_words=shingle_words) for step in (_jaccard, _majority_set, _jaccard_with_set))
+    return Similarity(*steps, threshold, halfway=(1 + threshold) / 2)
+
+
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return split_words(pc.utf8_lower(texts)).shingles(size)
 
@@ -194,12 +199,29 @@ def _compare_in_buckets(members: DataFrame, sketched: DataFrame, equal_tokens: i
     return filled.repartition("bucket").sortWithinPartitions("bucket", "id").mapInArrow(compare, EDGE_SCHEMA)
 
 
-def _jaccard(texts: pa.Array, first: slice, second: slice, shingle_words: int) -> np.ndarray:
-    """Count common shingles as products of 0/1 matrices, which need a column only for shingles of several texts."""
+def _occurrences(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct shingles, and in two arrays the sorted, distinct pairs of a shingle's and a text's number."""
     hashes, bounds = _shingles(texts, shingle_words)
-    shingle_numbers = np.unique(hashes, return_inverse=True)[1]
+    distinct, shingle_numbers = np.unique(hashes, return_inverse=True)
     cells = np.sort(shingle_numbers * len(texts) + owners(bounds))
-    shingle, text = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))
+    return distinct, *np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))
+
+
+def _majority_set(texts: pa.Array, shingle_words: int) -> bytes:
+    distinct, shingle, _ = _occurrences(texts, shingle_words)
+    return distinct[2 * np.bincount(shingle) > len(texts)].tobytes()
+
+
+def _jaccard_with_set(texts: pa.Array, packed: bytes, shingle_words: int) -> np.ndarray:
+    distinct, shingle, text = _occurrences(texts, shingle_words)
+    given = np.frombuffer(packed, distinct.dtype)
+    common = np.bincount(text, np.isin(distinct, given, assume_unique=True)[shingle], len(texts))
+    return common / np.maximum(np.bincount(text, minlength=len(texts)) + len(given) - common, 1)
+
+
+def _jaccard(texts: pa.Array, first: slice, second: slice, shingle_words: int) -> np.ndarray:
+    """Count common shingles as products of 0/1 matrices, which need a column only for shingles of several texts."""
+    _, shingle, text = _occurrences(texts, shingle_words)
     sizes = np.bincount(text, minlength=len(texts))
 
     in_several = np.bincount(shingle) > 1

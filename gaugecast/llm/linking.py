@@ -3,7 +3,7 @@
 Exact copies are first reduced to one original. A search then connects the originals that may be similar, and each
 connected group is checked exactly. Pairs exist only as cells of a matrix inside a task: what leaves it is one count
 and one edge per item, so a group of n near copies never becomes n² rows. Nor is it compared n² times if it is tight:
-the members within half the allowed distance of its first one, its core, are all linked by the triangle inequality.
+the members within half the allowed distance of its centre, its core, are all linked by the triangle inequality.
 """
 
 from collections.abc import Callable, Iterator
@@ -33,10 +33,13 @@ class Similarity:
     """How items are compared, and from which `threshold` on they are linked.
 
     `between` takes some items' contents and two slices of them, and compares each of the first with each of the second.
-    Two items that both reach `halfway` with a third are sure to reach the threshold with each other.
+    `centre` describes what is typical of some contents, and `to_centre` compares contents with such a description.
+    Two items that both reach `halfway` with a centre are sure to reach the threshold with each other.
     """
 
     between: Callable[[pa.Array, slice, slice], np.ndarray]
+    centre: Callable[[pa.Array], bytes]
+    to_centre: Callable[[pa.Array, bytes], np.ndarray]
     threshold: float
     halfway: float
 
@@ -97,26 +100,33 @@ def _blocks_needed(members: Column) -> Column:
 
 
 def _with_cores(groups: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add `in_core`. Groups that fit one block have no use for a core."""
+    """Add `in_core`. Groups that fit one block have no use for a core.
 
-    def near_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The centre is taken from one block's worth of members. A poor one costs comparisons, but cannot change a link.
+    """
+
+    def find_centre(some: pa.Table) -> pa.Table:
+        centre = similarity.centre(some["content"].combine_chunks())
+        return pa.table({"component": some["component"][:1], "centre": [centre]})
+
+    def near_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             new_group = np.diff(batch["component"].to_numpy()) != 0
             full = np.diff(np.cumsum(batch["bytes"].to_numpy()) // BLOCK_BYTES) != 0
             for rows in np.split(np.arange(len(batch)), np.flatnonzero(new_group | full) + 1):
                 some = batch.slice(rows[0], len(rows))
-                pivot_first = pa.concat_arrays([some["pivot"][:1], some["content"]])
-                (closeness,) = similarity.between(pivot_first, slice(0, 1), slice(1, None))
+                closeness = similarity.to_centre(some["content"], some["centre"][0].as_py())
                 yield some.select(["id"]).filter(closeness >= similarity.halfway + _ROUNDING)
 
     sizes = groups.groupBy("component").agg(_blocks_needed(F.lit(True)).alias("blocks"))
-    large = lookup_table(sizes.where(F.col("blocks") > 1).select("component"))
+    large = lookup_table(sizes.where(F.col("blocks") > 1))
     if large.isEmpty():
         return groups.withColumn("in_core", F.lit(False))
     members = materialize(contents.join(lookup_table(groups.join(large, "component")), "id"))
-    pivots = members.where(F.col("id") == F.col("component")).select("component", F.col("content").alias("pivot"))
-    paired = members.join(lookup_table(pivots), "component").sortWithinPartitions("component")
-    cores = lookup_table(paired.mapInArrow(near_pivot, "id long").withColumn("in_core", F.lit(True)))
+    drawn = members.where((F.col("id") == F.col("component")) | (F.pmod(F.xxhash64("id"), "blocks") == 0))
+    centres = drawn.groupBy("component").applyInArrow(find_centre, "component long, centre binary")
+    paired = members.join(lookup_table(centres), "component").sortWithinPartitions("component")
+    cores = lookup_table(paired.mapInArrow(near_centre, "id long").withColumn("in_core", F.lit(True)))
     return groups.join(cores, "id", "left").fillna({"in_core": False})
 
 
@@ -141,6 +151,7 @@ def _check_groups(groups: DataFrame, contents: DataFrame, similarity: Similarity
         _blocks_needed(in_core).alias("core_blocks"),
         _blocks_needed(~in_core).alias("outer_blocks"),
         F.sum(F.when(in_core, F.col("copies"))).alias("core_size"),
+        F.min(F.when(in_core, F.col("id"))).alias("core_id"),
     )
     salt = F.xxhash64("id")
     block = F.when(in_core, -1 - F.pmod(salt, "core_blocks")).otherwise(F.pmod(salt, "outer_blocks"))
@@ -162,5 +173,5 @@ def _check_groups(groups: DataFrame, contents: DataFrame, similarity: Similarity
     # Near copies compress so well that adaptive execution would merge many costly tiles into one task.
     spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), "component", "first", "second")
     compared = spread.groupBy("component", "first", "second").applyInArrow(check_tile, f"{EDGE_SCHEMA}, links long")
-    within_core = placed.where(in_core).select("id", "component", (F.col("core_size") - F.col("copies")).alias("links"))
+    within_core = placed.where(in_core).select("id", "core_id", (F.col("core_size") - F.col("copies")).alias("links"))
     return compared.union(within_core.where(F.col("links") > 0))

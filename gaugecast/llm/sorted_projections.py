@@ -68,8 +68,7 @@ def cosine_classes(
     places = _sorted_places(originals, passes_for_recall(largest_scope, threshold, window, recall + risk), seed)
     wanted = _cosines_by_lag(threshold, window)
     candidates = _compare_windows(_screen_windows(places, wanted, risk), items, wanted)
-    similarity = Similarity(_cosines, threshold, halfway=math.cos(math.acos(threshold) / 2))
-    return linked_classes(copies, candidates, items.select("id", "content"), similarity).select(
+    return linked_classes(copies, candidates, items.select("id", "content"), cosine_similarity(threshold)).select(
         F.col("id").alias("vec_id"),
         "n_links",
         F.col("class_id").alias("component_id"),
@@ -77,6 +76,19 @@ def cosine_classes(
     )
 
 
+def cosine_similarity(threshold: float) -> Similarity:
+    """Compare vectors by their cosine. The centre of some vectors is their median direction, to ignore outliers."""
+
+    def centre(vectors: pa.Array) -> bytes:
+        median = np.median(_units(vectors), axis=0)
+        return (median / (np.linalg.norm(median) or 1)).tobytes()
+
+    def to_centre(vectors: pa.Array, direction: bytes) -> np.ndarray:
+        return _units(vectors) @ np.frombuffer(direction)
+
+    return Similarity(_cosines, centre, to_centre, threshold, halfway=math.cos(math.acos(threshold) / 2))
+
+
 def passes_for_recall(rows: int, threshold: float, window: int, recall: float) -> int:
     """Return how many passes find a pair at the threshold with probability `recall` among well-spread vectors.
 

@@ -10,10 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gaugecast.llm.chosen_path import jaccard_similarity
 from gaugecast.llm.components import connected_components
 from gaugecast.llm.hilbert import hilbert_keys
 from gaugecast.llm.linking import Similarity, linked_classes
 from gaugecast.llm.rows import bounded_sample, one_row_per_id, whole_groups, with_total_before
+from gaugecast.llm.sorted_projections import cosine_similarity
 from gaugecast.llm.words import slices, split_words
 from gaugecast.scratch import small_table
 from tests.llm.corpora import by_id
@@ -76,7 +78,8 @@ def test_components_of_long_chains_and_a_star(spark):
     assert found == {node: (component,) for component, nodes in expected.items() for node in nodes}
 
 
-def test_a_tight_crowd_gets_exact_counts_without_its_pairs_being_compared(spark):
+@pytest.mark.parametrize("stray", [0, 20_000])
+def test_a_tight_crowd_gets_exact_counts_without_its_pairs_being_compared(spark, stray):
     compared = spark.sparkContext.accumulator(0)
 
     def closeness(places, first, second):
@@ -84,10 +87,38 @@ def test_a_tight_crowd_gets_exact_counts_without_its_pairs_being_compared(spark)
         compared.add(gaps.size)
         return -np.abs(gaps)
 
+    def to_centre(places, centre):
+        compared.add(len(places))
+        return -np.abs(places.to_numpy() - np.frombuffer(centre))
+
     # Points on a line, linked up to 10 apart: a crowd on 0 to 4, and one at 13 that reaches two fifths of it.
-    points = spark.range(20_001).selectExpr("id", "IF(id < 20000, id % 5, 13) AS content")
+    points = spark.range(20_001).selectExpr("id", f"IF(id = {stray}, 13, id % 5) AS content")
     copies = points.selectExpr("id", "8 AS bytes", "id AS original", "1L AS copies")
-    found = linked_classes(copies, points.selectExpr("id", "0L AS other"), points, Similarity(closeness, -10, -5))
-    expected = {number: (19_999 + (number % 5 >= 3), 0) for number in range(20_000)} | {20_000: (8000, 0)}
+    similarity = Similarity(closeness, lambda places: np.median(places).tobytes(), to_centre, -10, -5)
+    found = linked_classes(copies, points.selectExpr("id", "0L AS other"), points, similarity)
+    expected = {number: (19_999 + (number % 5 >= 3), 0) for number in range(20_001)} | {stray: (8000, 0)}
     assert by_id(found, "id", "n_links", "class_id") == expected
     assert compared.value < 3 * 20_000
+
+
+def texts_with_an_edit_each():
+    return [" ".join(f"e{copy}" if at == 5 + copy else f"w{at}" for at in range(110)) for copy in range(100)]
+
+
+def vectors_tilted_each_its_own_way():
+    return (np.eye(101)[0] + 0.09 * np.eye(101)[1:]).tolist()
+
+
+@pytest.mark.parametrize(
+    ("similarity", "crowd", "stray"),
+    [
+        (jaccard_similarity(0.8, 5), texts_with_an_edit_each(), "something else"),
+        (cosine_similarity(0.98), vectors_tilted_each_its_own_way(), [1.0] * 101),
+    ],
+    ids=["texts", "vectors"],
+)
+def test_near_copies_are_halfway_to_their_centre_though_not_to_each_other(similarity, crowd, stray):
+    items = pa.array([*crowd, stray])
+    in_core = similarity.to_centre(items, similarity.centre(items)) >= similarity.halfway
+    assert in_core.tolist() == [True] * len(crowd) + [False]
+    assert (similarity.between(items, slice(0, 1), slice(1, None)) >= similarity.halfway).mean() < 0.05

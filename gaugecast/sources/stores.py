@@ -34,6 +34,8 @@ LAYOUT = (BATCH, PART, _ORIGIN)
 
 _GROUPS_PER_PARTITION = 8
 _MAX_BUCKETS = 65_536
+# Months this far apart share a partition, so that its number fits an integer.
+_MONTH_CYCLE = 2**31 // _MAX_BUCKETS
 
 # Rows are sorted within each file by those of these columns that the table has.
 _FILE_ORDER = ("deviceid", "row_pos", "date", "timedate", "seq", "weather_row", "file_name", "line_no")
@@ -60,6 +62,7 @@ class _State:
     n_batches: int = 0
     columns: list[dict] = field(default_factory=list)
     buckets: int | None = None
+    months_of: str | None = None
     last_change: int | None = None
     # Where the new content of some partitions lies while it is being copied into place.
     staged: str | None = None
@@ -94,7 +97,7 @@ class Store(ABC):
     @property
     def is_kept_by_device(self) -> bool:
         """Whether each device's rows lie in one partition, whichever kind of store this was opened as."""
-        return self._state.buckets is not None
+        return self._state.buckets is not None and self._state.months_of is None
 
     @property
     def last_change(self) -> int | None:
@@ -262,24 +265,34 @@ class DeviceStore(Store):
 
     Buckets rather than a folder per device keep the number of files in hand and work for any id. Their
     number is fixed by the first write. A merge rewrites whole buckets, so it should follow the size of the data.
-    """
 
-    laid_out_by = ("deviceid",)
+    A table whose key includes a time can name that column as `months_of`. Each bucket is then divided by month, and
+    a merge leaves the other months alone. This too is fixed by the first write.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, months_of: str | None = None):
         super().__init__(spark, path)
-        self._state = replace(self._state, buckets=self._state.buckets or buckets or setting(spark, "minBuckets"))
+        months_of = self._state.months_of if self.batches else months_of
+        buckets = self._state.buckets or buckets or setting(spark, "minBuckets")
+        self._state = replace(self._state, buckets=buckets, months_of=months_of)
+        self.laid_out_by = ("deviceid", months_of) if months_of else ("deviceid",)
 
     @classmethod
-    def sized_for(cls, spark: SparkSession, path: str, source: str, share: float = 1.0) -> Self:
+    def sized_for(
+        cls, spark: SparkSession, path: str, source: str, share: float = 1.0, months_of: str | None = None
+    ) -> Self:
         """Open a store. A new one gets as many buckets as that `share` of the files at `source` calls for."""
-        if (store := cls(spark, path)).batches or not files.exists(spark, source):
+        if (store := cls(spark, path, months_of=months_of)).batches or not files.exists(spark, source):
             return store
         needed = math.ceil(share * files.total_bytes(spark, source) / setting(spark, "bucketBytes"))
-        return cls(spark, path, max(setting(spark, "minBuckets"), min(needed, _MAX_BUCKETS)))
+        return cls(spark, path, max(setting(spark, "minBuckets"), min(needed, _MAX_BUCKETS)), months_of)
 
     def part(self) -> Column:
-        return self._bucket(F.col("deviceid"))
+        bucket, time = self._bucket(F.col("deviceid")), self._state.months_of
+        if time is None:
+            return bucket
+        month = F.coalesce(F.pmod(F.year(time) * 12 + F.month(time), F.lit(_MONTH_CYCLE)), F.lit(0))
+        return month * self._state.buckets + bucket
 
     def device_group(self) -> Column:
         """Groups of devices, each within one bucket, and numerous enough to fill all shuffle partitions evenly."""
@@ -288,12 +301,14 @@ class DeviceStore(Store):
 
     def read_device(self, deviceid: str) -> DataFrame:
         """One device's rows in order, read from its bucket alone."""
-        rows = self.scan().filter((F.col(PART) == self._bucket(F.lit(deviceid))) & (F.col("deviceid") == deviceid))
+        in_bucket = self._stored_bucket() == self._bucket(F.lit(deviceid))
+        rows = self.scan().filter(in_bucket & (F.col("deviceid") == deviceid))
         return rows.drop(*LAYOUT).orderBy(*map(F.asc_nulls_last, present(rows, _FILE_ORDER)))
 
     def read_devices(self, devices: DataFrame) -> DataFrame:
         """All rows of the devices in a table, read from their buckets alone."""
-        return only_devices(self.read_near(devices), devices)
+        buckets = [row[0] for row in devices.select(self._bucket(F.col("deviceid"))).distinct().collect()]
+        return only_devices(self.scan().filter(self._stored_bucket().isin(buckets)).drop(*LAYOUT), devices)
 
     def rows_after(self, batch: int | None) -> DataFrame:
         """The rows added since a batch, read from the later batches alone. All rows if it is None."""
@@ -307,6 +322,9 @@ class DeviceStore(Store):
     def _bucket(self, deviceid: Column) -> Column:
         return F.pmod(F.xxhash64(deviceid), F.lit(self._state.buckets)).cast("int")
 
+    def _stored_bucket(self) -> Column:
+        return F.col(PART) % self._state.buckets
+
 
 class MonthlyStore(Store):
     """A table kept by the month of its `date` column.

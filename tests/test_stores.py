@@ -1,5 +1,7 @@
 """Stores must keep ids intact, rewrite only what changed, and survive a crash at any step."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -125,6 +127,34 @@ def test_merging_a_delivery_again_changes_nothing(spark, awkward_dir, tmp_path):
     assert_same_rows(merge("late_readings"), merge("late_readings"))
 
 
+def test_corrections_for_the_whole_fleet_rewrite_only_their_month(spark, configure, tmp_path):
+    def merge(name, *rows):
+        spark.createDataFrame(rows, "seq long, deviceid string, timedate timestamp_ntz").write.parquet(name)
+        raw_tables.merge_delivery(spark, name, str(table))
+
+    configure("spark.gaugecast.minBuckets", 2)
+    table, devices = tmp_path / "table", "abcdef"
+    merge(f"{tmp_path}/first", *((1, name, datetime(2025, month, 1)) for name in devices for month in (1, 2, 3)))
+    month_of = {path: pq.ParquetFile(path).read()["timedate"][0].as_py().month for path in data_files(table)}
+    merge(f"{tmp_path}/late", *((2, name, datetime(2025, 3, 1)) for name in devices), (3, "a", datetime(9999, 1, 1)))
+
+    assert [month_of[path] for path in month_of.keys() - data_files(table)] == [3, 3]
+    assert len(month_of) == 6
+    raw_tables.compact_store(spark, str(table))
+    store = DeviceStore(spark, str(table))
+    assert [row.action for row in store.read_device("a").collect()] == ["kept", "kept", "updated", "inserted"]
+    assert store.read_devices(store.read().filter("seq = 3")).count() == 4
+    assert store.read().count() == 19
+
+
+def test_a_store_keeps_the_layout_of_its_first_write(spark, tmp_path):
+    DeviceStore(spark, str(tmp_path)).append(levels(spark, a=1, b=2))
+    reopened = DeviceStore(spark, str(tmp_path), buckets=3, months_of="timedate")
+    reopened.upsert(levels(spark, a=10), ["deviceid"])
+    assert reopened.is_kept_by_device
+    assert stored_levels(spark, tmp_path) == [("a", 10), ("b", 2)]
+
+
 def test_overlapping_weather_updates_end_like_a_single_one(spark, awkward_dir, tmp_path):
     weather = f"{awkward_dir}/weather.parquet"
     for number, kept in enumerate(["weather_row >= 200", "weather_row < 300"]):

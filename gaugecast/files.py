@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugecast.errors import OccupiedOutputError
 
@@ -158,7 +159,12 @@ class Journal:
         return self.read(earlier[-1]) if earlier else None
 
     def latest_without_gaps(self) -> Any | None:
-        """Like `latest`, for entries numbered 1, 2, 3... A few numbers are probed, and the folder is never listed."""
+        """Like `latest`, for entries numbered 1, 2, 3..."""
+        last = self.count_without_gaps()
+        return self.read(last) if last else None
+
+    def count_without_gaps(self) -> int:
+        """Count entries numbered 1, 2, 3... A few numbers are probed, and the folder is never listed."""
 
         def is_missing(number: int) -> bool:
             return not exists(self._spark, self._path(number))
@@ -166,8 +172,12 @@ class Journal:
         beyond = 1
         while not is_missing(beyond):
             beyond *= 2
-        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-        return self.read(last) if last else None
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def table(self, schema: str) -> DataFrame:
+        """Return the given fields of all entries, of which there must be one, with each entry's `number`."""
+        entries = self._spark.read.json(f"{escape_glob(self._folder)}/[0-9]*.json", schema, mode="FAILFAST")
+        return entries.withColumn("number", F.substring_index("_metadata.file_name", ".", 1).cast("long"))
 
     def write(self, number: int, entry: Any) -> None:
         """Save an entry under the given number."""

@@ -8,6 +8,7 @@ import pytest
 
 from gaugecast.__main__ import main
 from gaugecast.errors import OccupiedOutputError
+from gaugecast.files import Journal
 from gaugecast.operators.examples import reading_features
 from gaugecast.plans import file_exports
 from gaugecast.plans.file_exports import export_devices, split_export
@@ -135,6 +136,24 @@ def test_a_tolerant_load_keeps_every_line_once_through_a_crash_and_reruns(spark,
     assert set_aside == [(f"data_chunk_{file}.csv", 3, "measure", "d,oops") for file in (0, 1)]
 
 
+def test_a_load_finds_the_new_file_without_opening_old_ledger_entries_itself(spark, tmp_path, monkeypatch):
+    def recording_read(journal, number):
+        opened.append(entry := read(journal, number))
+        return entry
+
+    def deliver(*numbers):
+        contents = {f"data_chunk_{number}": GOOD for number in numbers}
+        places = write_files(tmp_path / "in", **contents), f"{tmp_path}/store", f"{tmp_path}/_progress [1]"
+        return partition_chunks(spark, *places, files_per_commit=1)
+
+    opened, read = [], Journal.read
+    deliver(1, 3, 4)
+    monkeypatch.setattr(Journal, "read", recording_read)
+    report = deliver(2)
+    assert (report.run, report.stored) == (2, ["data_chunk_2.csv"])
+    assert [entry["files"] for entry in opened if "files" in entry] == [["data_chunk_4.csv"]]
+
+
 def test_a_device_export_is_in_arrival_order_and_replaces_the_one_before(spark, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     for name, ids in (("first", ["old"]), ("second", ["a/b", "a_b"] * 50)):

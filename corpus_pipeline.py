@@ -3,11 +3,20 @@
 Each stage takes a session, all that the stage before it kept, and the folder of the tables. All but the last return
 the columns that they were given. None fails on nulls, repeated rows or an empty table: the operators say what becomes
 of them.
+
+`python corpus_pipeline.py TABLES WORKSPACE` keeps the results, and goes on after the last finished stage when it is
+started again.
 """
 
+import argparse
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugecast.errors import OccupiedOutputError
+from gaugecast.files import Journal, qualified
 from gaugecast.llm.chosen_path import drop_near_duplicates
 from gaugecast.llm.line_runs import drop_common_lines
 from gaugecast.llm.mixing import Mixture, sample_mixture
@@ -17,6 +26,9 @@ from gaugecast.llm.queries import piece_checksums, quality_model
 from gaugecast.llm.rows import helper_name
 from gaugecast.llm.topics import length_and_topic
 from gaugecast.scratch import scratch_path, scratch_scope
+from gaugecast.session import build_session
+
+log = logging.getLogger("gaugecast.corpus_pipeline")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +69,42 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is stored in the shared scratch folder and read back."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    return run_in_workspace(spark, sf_dir, scratch_path(spark, "corpus"))
+
+
+def run_in_workspace(spark: SparkSession, tables: str, workspace: str) -> DataFrame:
+    """Like `run`, but keep each stage's result in `workspace`, and skip the stages that are finished there.
+
+    Every attempt at a stage writes to a new folder, which counts once the workspace's journal names it. Nothing is
+    written over. A workspace belongs to one folder of tables, which must not change between attempts.
+    """
+    journal, source = Journal(spark, f"{workspace}/_journal"), qualified(spark, tables)
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    finished = journal.count_without_gaps()
+    for number, (name, stage) in enumerate(STAGES, 1):
+        if number > finished:
+            folder = f"{name}-{uuid.uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, tables).write.parquet(f"{workspace}/{folder}")
+            journal.write(number, {"tables": source, "stage": name, "folder": folder})
+        result = journal.read(number)
+        if (result["tables"], result["stage"]) != (source, name):
+            raise OccupiedOutputError(f"{workspace} holds the stage {result['stage']} of {result['tables']}")
+        log.info("The result of %s is in %s/%s", name, workspace, result["folder"])
+        docs = spark.read.parquet(f"{workspace}/{result['folder']}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline between the two folders named on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("workspace", help="where the stages' results are kept")
+    folders = parser.parse_args()
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    run_in_workspace(build_session(), folders.tables, folders.workspace)
+
+
+if __name__ == "__main__":
+    main()

@@ -2,10 +2,14 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gaugecast.errors import OccupiedOutputError
+from gaugecast.files import Journal
 from gaugecast.scratch import materialize
+from tests.helpers import crashing
 from tests.llm.corpora import documents, prose, with_clashing_columns, words
 
 
@@ -45,3 +49,26 @@ def test_an_empty_corpus_stays_empty(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def without(number):
+        def stage(spark, docs, tables):
+            applied.append(number)
+            return docs.where(F.col("doc_id") != number)
+
+        return f"without_{number}", stage
+
+    def run(tables="first"):
+        return corpus_pipeline.run_in_workspace(spark, f"{tmp_path}/{tables}", f"{tmp_path}/workspace")
+
+    applied = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(number) for number in range(3)])
+    for tables in ("first", "other"):
+        documents(spark, list("abcde")).write.parquet(f"{tmp_path}/{tables}/documents.parquet")
+    with crashing(Journal, "write", on_call=2):
+        run()
+    assert ids(run()) == ids(run()) == {3, 4}
+    assert applied == [0, 1, 1, 2]
+    with pytest.raises(OccupiedOutputError):
+        run("other")

@@ -4,6 +4,9 @@ A pass gives each vector a key, the signs of 64 random projections in a row. Sim
 prefix, so that they lie close together once the keys are sorted. Each vector is compared with a window of those
 after it, and the pairs that hold are united over all passes. Windows are first screened on short signatures, so a
 vector is shuffled into a pass only if it may have a partner there.
+
+Vectors that share a direction have many key bits in common, so a run of keys with the same prefix can outgrow the
+window. Such a run is searched whole, which makes the recall independent of how the vectors are spread.
 """
 
 import math
@@ -17,9 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.llm.components import unite
-from gaugecast.llm.linking import EDGE_SCHEMA, Similarity, find_copies, linked_classes, only_originals, spanning_edges
+from gaugecast.llm.linking import (
+    BLOCK_ROWS,
+    EDGE_SCHEMA,
+    Similarity,
+    find_copies,
+    linked_classes,
+    only_originals,
+    spanning_edges,
+)
 from gaugecast.llm.rows import fingerprint, one_row_per_id, with_total_before
 from gaugecast.llm.vectors import as_matrix, is_usable
+from gaugecast.operators.lookup import lookup_table
 from gaugecast.scratch import materialize
 
 _KEY_BITS = 64
@@ -41,7 +53,8 @@ def cosine_classes(
 
     Returns per vector `vec_id`, `n_links` (other vectors linked directly), `component_id` (the smallest id reachable
     over links) and `kept` (it is that smallest id). The window does not cap the links: all vectors that the passes
-    connect, and crowds that overflow a window, are then compared exactly.
+    connect, and crowds that overflow a window, are then compared exactly. A pair at the threshold is found with
+    probability `recall` or more, also among vectors that share a direction; their cost grows with their number squared.
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or has a null in
     `within`. Vectors of different lengths are never linked. Rows without an id are left out, rows that share an id
@@ -65,9 +78,11 @@ def cosine_classes(
     largest_scope = originals.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     # The screening may cause a tenth of the misses that `recall` allows, and the passes the rest.
     risk = (1 - recall) / 10
-    places = _sorted_places(originals, passes_for_recall(largest_scope, threshold, window, recall + risk), seed)
+    keys, signatures = _hash(originals, passes_for_recall(largest_scope, threshold, window, recall + risk), seed)
     wanted = _cosines_by_lag(threshold, window)
-    candidates = _compare_windows(_screen_windows(places, wanted, risk), items, wanted)
+    in_windows = _compare_windows(_screen_windows(_sorted_places(keys, signatures), wanted, risk), items, wanted)
+    runs = _long_runs(keys, math.floor(_prefix_bits(largest_scope, window)), window)
+    candidates = in_windows.union(_connect_runs(runs, signatures, most_differing_bits(threshold, risk)))
     return linked_classes(copies, candidates, items.select("id", "content"), cosine_similarity(threshold)).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -90,12 +105,11 @@ def cosine_similarity(threshold: float) -> Similarity:
 
 
 def passes_for_recall(rows: int, threshold: float, window: int, recall: float) -> int:
-    """Return how many passes find a pair at the threshold with probability `recall` among well-spread vectors.
+    """Return how many passes find a pair at the threshold with probability `recall`.
 
-    A pair meets once it shares the prefix that leaves one window of rows. Two more bits allow for uneven keys.
+    A pair meets once its keys share a prefix: in a window, or else in the run of all keys with that prefix.
     """
-    prefix = math.log2(max(rows / window, 1)) + 2
-    missed = 1 - (1 - math.acos(threshold) / math.pi) ** prefix
+    missed = 1 - (1 - math.acos(threshold) / math.pi) ** _prefix_bits(rows, window)
     return math.ceil(math.log(1 - recall) / math.log(missed)) if missed else 1
 
 
@@ -106,6 +120,11 @@ def most_differing_bits(cosine: float, risk: float) -> int:
     return int(np.searchsorted(np.cumsum(chances), 1 - risk))
 
 
+def _prefix_bits(rows: int, window: int) -> float:
+    """The length of the prefix that leaves one window of well-spread rows. Two more bits allow for uneven keys."""
+    return math.log2(max(rows / window, 1)) + 2
+
+
 def _cosines_by_lag(threshold: float, window: int) -> np.ndarray:
     """The cosine from which two vectors are connected, if they lie 1, 2, ... `window` places apart.
 
@@ -116,8 +135,8 @@ def _cosines_by_lag(threshold: float, window: int) -> np.ndarray:
     return np.array([threshold] * (window - 1) + [crowded])
 
 
-def _sorted_places(originals: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Sort the keys of all passes, without their vectors. Returns each key's `place`, with `id` and `signature`."""
+def _hash(originals: DataFrame, passes: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Return the keys (`id`, `scope`, `pass`, `key`) and the signatures (`id`, `signature`)."""
     count = _SIGNATURE_KEYS + passes
 
     @F.arrow_udf("array<long>")
@@ -130,8 +149,13 @@ def _sorted_places(originals: DataFrame, passes: int, seed: int) -> DataFrame:
 
     hashed = materialize(originals.select("id", "scope", keys("content").alias("keys")))
     keyed = hashed.select("id", "scope", F.posexplode(F.slice("keys", 1, passes)).alias("pass", "key"))
-    places = with_total_before(keyed, ["pass", "scope", "key", "id"], F.lit(1), "place").select("id", "place")
-    return places.join(hashed.select("id", F.slice("keys", passes + 1, _SIGNATURE_KEYS).alias("signature")), "id")
+    return keyed, hashed.select("id", F.slice("keys", passes + 1, _SIGNATURE_KEYS).alias("signature"))
+
+
+def _sorted_places(keys: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Sort the keys of all passes, without their vectors. Returns each key's `place`, with `id` and `signature`."""
+    places = with_total_before(keys, ["pass", "scope", "key", "id"], F.lit(1), "place").select("id", "place")
+    return places.join(signatures, "id")
 
 
 def _screen_windows(places: DataFrame, wanted: np.ndarray, risk: float) -> DataFrame:
@@ -140,7 +164,7 @@ def _screen_windows(places: DataFrame, wanted: np.ndarray, risk: float) -> DataF
 
     def screen(stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by("place")
-        signatures = pc.list_flatten(stretch["signature"]).to_numpy().view(np.uint64).reshape(-1, _SIGNATURE_KEYS)
+        signatures = _signature_matrix(stretch)
         likely = np.zeros(len(stretch), bool)
         for lag, most in enumerate(allowed, 1):
             close = np.bitwise_count(signatures[:-lag] ^ signatures[lag:]).sum(axis=1) <= most
@@ -175,6 +199,34 @@ def _compare_windows(likely: DataFrame, items: DataFrame, wanted: np.ndarray) ->
     return filled.groupBy("stretch").applyInArrow(compare, EDGE_SCHEMA)
 
 
+def _long_runs(keys: DataFrame, prefix: int, window: int) -> DataFrame:
+    """Return each `id` in a `run` of equal prefixes that no window spans, with the run's `size` and `first` id."""
+    run = F.xxhash64("pass", "scope", F.shiftrightunsigned("key", _KEY_BITS - prefix))
+    members = keys.select("id", run.alias("run"))
+    sizes = members.groupBy("run").agg(F.count("*").alias("size"), F.min("id").alias("first"))
+    return members.join(lookup_table(sizes.where(F.col("size") > window + 1)), "run")
+
+
+def _connect_runs(runs: DataFrame, signatures: DataFrame, allowed: int) -> DataFrame:
+    """Connect all pairs of a run whose signatures differ in at most `allowed` bits, for the exact comparison.
+
+    A run too long for one task is connected whole. Its members then meet once in the tiles, and not once per pass.
+    """
+
+    def screen(run: pa.Table) -> pa.Table:
+        differing = sum(np.bitwise_count(key[:, None] ^ key) for key in _signature_matrix(run).T)
+        roots = unite(np.arange(len(run)), *np.nonzero(np.triu(differing <= allowed, 1)))
+        return pa.table(spanning_edges(run["id"].to_numpy(), roots))
+
+    fits_task = F.col("size") <= BLOCK_ROWS
+    signed = runs.where(fits_task).select("run", "id").join(signatures, "id")
+    return signed.groupBy("run").applyInArrow(screen, EDGE_SCHEMA).union(runs.where(~fits_task).select("id", "first"))
+
+
+def _signature_matrix(rows: pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["signature"]).to_numpy().view(np.uint64).reshape(-1, _SIGNATURE_KEYS)
+
+
 def _rescaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Scale each vector by a power of two, which changes no cosine but keeps squares from overflowing."""
     matrix = as_matrix(vectors)

@@ -40,6 +40,21 @@ def test_links_equal_brute_force_in_crowds_far_larger_than_the_window(spark, mon
     assert max(links for _, links in expected.values()) > 100
 
 
+@pytest.mark.parametrize("rows, window", [(30_000, 32), (1000, 2)])
+def test_no_link_is_lost_among_vectors_that_share_a_direction(spark, rows, window):
+    chance, pairs = np.random.default_rng(5), rows // 2
+    own, sideways = np.linalg.qr(chance.normal(size=(pairs, 255, 2)))[0].transpose(2, 0, 1)
+    singles = np.hstack([np.full((pairs, 1), math.sqrt(0.85)), math.sqrt(0.15) * own])
+    partners = 0.9801 * singles + math.sqrt(1 - 0.9801**2) * np.pad(sideways, [(0, 0), (1, 0)])
+    matrix = np.vstack([singles, partners]).astype(np.float32)
+    close = [np.flatnonzero(row) for block in np.array_split(matrix, 30) for row in block @ matrix.T >= 0.98]
+    expected = {number: (linked[0], len(linked) - 1) for number, linked in enumerate(close)}
+    assert expected == {number: (number % pairs, 1) for number in range(rows)}
+    found = cosine_classes(table(spark, matrix), within=["label"], window=window)
+    assert found.where("NOT kept").count() == pairs
+    assert by_id(found, "vec_id", "component_id", "n_links") == expected
+
+
 def test_screening_keeps_the_pairs_at_the_threshold_and_fetches_few_other_vectors(spark, monkeypatch):
     fetched, compare = [], sorted_projections._compare_windows
 

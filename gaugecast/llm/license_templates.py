@@ -3,6 +3,7 @@
 Words in braces tell a licence from its look-alikes, and must be present exactly.
 """
 
+import re
 from typing import NamedTuple
 
 
@@ -90,7 +91,7 @@ _UNLICENSE_OPENING = """This is {free and unencumbered software} released into t
 copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
 binary, for any purpose, commercial or non-commercial, and by any means."""
 
-DEFAULT_TEMPLATES = (
+_FULL_TEXTS = (
     Template("AGPL-3.0", _GNU_HEADER.format(name="GNU Affero General Public License", version=3)),
     Template("Apache-2.0", _APACHE_HEADER),
     Template("BSD-2-Clause", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
@@ -103,6 +104,21 @@ DEFAULT_TEMPLATES = (
     Template("MIT", _MIT_TEXT),
     Template("MPL-2.0", _MPL_HEADER),
     Template("Unlicense", _UNLICENSE_OPENING),
+)
+
+# A grant is often quoted without the warranty disclaimer after it, and is then too small a part of the full text.
+_DISCLAIMER_OPENING = re.compile(r"(THE|THIS) SOFTWARE\sIS PROVIDED|This program is distributed|Unless required by")
+
+# Without these conditions the same grants are other licences: MIT-0, 0BSD and BSD-1-Clause.
+_KEY_CONDITION = re.compile("permission notice|in binary form")
+
+DEFAULT_TEMPLATES = (
+    *_FULL_TEXTS,
+    *(
+        Template(identifier, _KEY_CONDITION.sub(r"{\g<0>}", text[: disclaimer.start()]))
+        for identifier, text in _FULL_TEXTS
+        if (disclaimer := _DISCLAIMER_OPENING.search(text))
+    ),
     *(
         Template(identifier, f"{opening} {name}")
         for identifier, names in _LICENSE_NAMES.items()

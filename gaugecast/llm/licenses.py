@@ -67,6 +67,9 @@ def scan_licenses(
     `end` of its span in code points from 0, the end excluded. Only ASCII letters and digits count, in any case, so
     line breaks and comment marks do not matter. Of overlapping matches the best aligned stays, then the most complete.
 
+    A match needs its template's key phrases and a coverage of `min_coverage`. Among the default templates, a grant with
+    its conditions is one of its own, so it is found without the warranty disclaimer too.
+
     A null or empty text has no matches. Every row is scanned on its own, repeated ones too, and other columns are kept.
     """
     bound_batches(docs.sparkSession)

@@ -56,6 +56,25 @@ def test_an_edited_text_in_comments_has_partial_coverage_and_its_whole_span():
     assert scan(" ".join(original[:60])) == []
 
 
+@pytest.mark.parametrize(
+    "name, disclaimer",
+    [
+        ("MIT", "THE SOFTWARE"),
+        ("ISC", "THE SOFTWARE"),
+        ("BSD-2-Clause", "THIS SOFTWARE"),
+        ("BSD-3-Clause", "THIS SOFTWARE"),
+        ("Apache-2.0", "Unless required"),
+        *((name, "This program is distributed") for name in ("AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0")),
+    ],
+)
+def test_a_grant_with_its_conditions_is_found_without_the_disclaimer(name, disclaimer):
+    whole = max((wording(template) for template in DEFAULT_TEMPLATES if template.license == name), key=len)
+    grant = whole[: whole.index(disclaimer)].rstrip(". \n")
+    text = f"{prose(1, 30)}\n{grant}.\n{prose(2, 200)}"
+    assert [(found, coverage, text[start:end]) for found, coverage, start, end in scan(text)] == [(name, 1.0, grant)]
+    assert [match[:2] for match in scan(f"{grant}. {whole} {grant}")] == [(name, 1.0)] * 3
+
+
 def test_look_alikes_are_not_matched_and_neighbours_all_are():
     assert scan("Released under the Beerware License. Licensed under the Apache License, Version 1.1.") == []
     assert [match[2] for match in scan("All rights reserved. " * 3)] == [0, 21, 42]

@@ -6,9 +6,11 @@ import re
 from bisect import bisect_left
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, suppress
 from typing import Any, Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException, UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,13 +102,27 @@ def move_all(spark: SparkSession, targets: dict[str, str]) -> None:
         list(pool.map(lambda source: move(spark, source, targets[source]), targets))
 
 
-def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
-    """Stream the bytes of files, in order, into a new one."""
-    system, location = _resolve_raw(spark, target)
+def concatenate(spark: SparkSession, folder: "OwnFolder", names: Sequence[str], target: str) -> None:
+    """Join files of a folder, in order, into a new one there. This may use them up, so the folder must be the run's.
+
+    The file system joins them if it can, which on HDFS moves no data. Otherwise their bytes are streamed.
+    """
+    system, location = _resolve_raw(spark, f"{folder.path}/{target}")
     hadoop = spark._jvm.org.apache.hadoop
-    with closing(system.create(location, False)) as joined:
+    sources = [hadoop.fs.Path(f"{folder.path}/{name}") for name in names]
+    if system.hasPathCapability(location, "fs.capability.paths.concat"):
+        # HDFS needs the target to exist and takes no empty source. In an encryption zone it refuses all the same.
+        filled = [source for source in sources if system.getFileStatus(source).getLen()]
+        paths = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(filled))
+        for number, source in enumerate(filled):
+            paths[number] = source
+        system.create(location, False).close()
+        with suppress(Py4JJavaError, IllegalArgumentException, UnsupportedOperationException):
+            system.concat(location, paths)
+            return
+    with closing(system.create(location, True)) as joined:
         for source in sources:
-            with closing(system.open(hadoop.fs.Path(source))) as part:
+            with closing(system.open(source)) as part:
                 hadoop.io.IOUtils.copyBytes(part, joined, _COPY_BUFFER_BYTES)
 
 

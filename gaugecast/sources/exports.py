@@ -114,7 +114,7 @@ def write_sorted_csv(rows: DataFrame, path: str, order: Sequence[str]) -> None:
         files.write_text(spark, f"{staging.path}/header", header.getvalue())
         text.write.mode("append").options(**CSV_DIALECT, maxRecordsPerFile="0").csv(staging.path, header=False)
         parts = sorted(files.find(spark, staging.path, "part-*"), key=lambda name: int(name.split("-")[1]))
-        files.concatenate(spark, [f"{staging.path}/{name}" for name in ("header", *parts)], f"{staging.path}/whole")
+        files.concatenate(spark, staging, ["header", *parts], "whole")
         files.move(spark, f"{staging.path}/whole", path)
     finally:
         staging.remove()

@@ -5,7 +5,9 @@ import math
 from unittest import mock
 
 import pytest
+from pyspark.errors import UnsupportedOperationException
 
+from gaugecast import files
 from gaugecast.__main__ import main
 from gaugecast.errors import OccupiedOutputError
 from gaugecast.files import Journal
@@ -190,3 +192,18 @@ def test_a_report_is_one_sorted_file_however_many_tasks_wrote_it(spark, configur
         write_sorted_csv(spark.range(count, 0, -1), f"{tmp_path}/report.csv", ["id"])
         assert (tmp_path / "report.csv").read_text().split() == ["id", *map(str, range(1, count + 1))]
     assert [path.name for path in tmp_path.iterdir()] == ["report.csv"]
+
+
+@pytest.mark.parametrize("offered, refused", [(True, False), (True, True), (False, False)])
+def test_a_report_is_copied_only_where_the_file_system_cannot_join_it(spark, configure, tmp_path, offered, refused):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    resolve = files._resolve_raw
+    system = mock.Mock(wraps=resolve(spark, str(tmp_path))[0])
+    system.hasPathCapability.return_value = offered
+    if refused:
+        system.concat.side_effect = UnsupportedOperationException("concat")
+    with mock.patch.object(files, "_resolve_raw", lambda *place: (system, resolve(*place)[1])):
+        write_sorted_csv(spark.range(500, 0, -1), f"{tmp_path}/report.csv", ["id"])
+    assert (tmp_path / "report.csv").read_text().split() == ["id", *map(str, range(1, 501))]
+    assert system.concat.called == offered
+    assert system.open.called == (refused or not offered)

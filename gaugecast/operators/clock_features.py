@@ -5,51 +5,41 @@ from pyspark.sql import functions as F
 
 from gaugecast.functions.clock import epoch_seconds, seconds_between, slot_of
 from gaugecast.functions.values import finite
+from gaugecast.operators.gathering import gather_devices
+from gaugecast.operators.lookup import lookup_table
 from gaugecast.operators.series import block_window, cut_series, without_context
-from gaugecast.schema import MEASURES, SLOT_MINUTES, TARGET, timed
+from gaugecast.schema import MEASURES, READING_KEY, SLOT_MINUTES, TARGET, timed
+from gaugecast.session import setting
 
 # An instant is needed in its own clock hour, in the next one, and in the same hour a day later.
 _OWN_HOUR, _NEXT_HOUR, _NEXT_DAY = 0, 1, 24
+_COPIES = [_OWN_HOUR, _NEXT_HOUR, _NEXT_DAY]
 
 
 def clock_features(readings: DataFrame) -> DataFrame:
     """For each reading and measure: the mean over the past hour, and the value exactly 24 hours before.
 
-    Readings are first reduced to one row per device and instant. Each instant is then copied one hour
-    and one day ahead. The past hour of an instant consists of its own clock hour up to it and of the
-    copies from the hour before that land after it, so two running sums per device-hour give every mean.
+    A series that fits a task is shuffled once, as it is, and all else happens there. A longer one is reduced to
+    one row per instant and spread over the tasks by the hour; its readings then look up their instant.
     """
-    readings = timed(readings)
-    instants = readings.groupBy("deviceid", "timedate").agg(
-        *(F.sum(finite(name)).alias(f"{name}_sum") for name in MEASURES),
-        *(F.count(finite(name)).alias(f"{name}_count") for name in MEASURES),
-        *(F.max_by(finite(name), "seq").alias(f"{name}_latest") for name in MEASURES),
+    readings = timed(readings).select("seq", *READING_KEY, *(finite(name).alias(name) for name in MEASURES))
+    is_long = F.col("count") * len(_COPIES) > setting(readings.sparkSession, "taskRows")
+    busy = lookup_table(readings.groupBy("deviceid").count().filter(is_long).select("deviceid"))
+    short, long = (readings.join(busy, "deviceid", how) for how in ("left_anti", "left_semi"))
+
+    singly = gather_devices(short, readings.count() * len(_COPIES)).select(
+        "*",
+        *(F.col(name).cast("double").alias(f"{name}_sum") for name in MEASURES),
+        *(F.col(name).isNotNull().cast("long").alias(f"{name}_count") for name in MEASURES),
     )
-    ahead = F.col("hours_ahead")
-    copies = (
-        instants.withColumn("hours_ahead", F.explode(F.lit([_OWN_HOUR, _NEXT_HOUR, _NEXT_DAY])))
-        .withColumn("timedate", F.col("timedate") + F.make_dt_interval(hours=ahead))
-        .withColumn("clock_hour", F.floor(epoch_seconds() / 3600))
+    instants = long.groupBy(*READING_KEY).agg(
+        F.max("seq").alias("seq"),
+        *(F.max_by(name, "seq").alias(name) for name in MEASURES),
+        *(F.sum(name).alias(f"{name}_sum") for name in MEASURES),
+        *(F.count(name).alias(f"{name}_count") for name in MEASURES),
     )
-    device_hour = Window.partitionBy("deviceid", "clock_hour")
-    forwards = device_hour.orderBy("timedate", ahead.desc())
-    backwards = device_hour.orderBy(F.desc("timedate"), ahead)
-
-    def past_hour(name: str) -> Column:
-        own = F.sum(F.when(ahead == _OWN_HOUR, F.col(name))).over(forwards)
-        earlier = F.sum(F.when(ahead == _NEXT_HOUR, F.col(name))).over(backwards)
-        return F.coalesce(own, F.lit(0)) + F.coalesce(earlier, F.lit(0))
-
-    yesterday = F.when(ahead == _NEXT_DAY, F.col("timedate"))
-    same_time_yesterday = F.max(yesterday).over(forwards) == F.col("timedate")
-    features = {}
-    for name in MEASURES:
-        features[f"{name}_mean_1h"] = F.try_divide(past_hour(f"{name}_sum"), past_hour(f"{name}_count"))
-        value_yesterday = F.max_by(f"{name}_latest", yesterday).over(forwards)
-        features[f"{name}_day_before"] = F.when(same_time_yesterday, value_yesterday)
-    per_instant = copies.withColumns(features).filter(ahead == _OWN_HOUR)
-    joined = readings.select("seq", "deviceid", "timedate").join(per_instant, ["deviceid", "timedate"], "left")
-    return joined.select("seq", "deviceid", "timedate", *features)
+    looked_up = long.select("seq", *READING_KEY).join(_by_the_clock(instants).drop("seq"), READING_KEY, "left")
+    return _by_the_clock(singly).unionByName(looked_up)
 
 
 def resample(readings: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
@@ -86,3 +76,32 @@ def resample(readings: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
         *map(bridged, inputs),
         F.when(back == 0, F.col(TARGET)).alias(TARGET),
     )
+
+
+def _by_the_clock(rows: DataFrame) -> DataFrame:
+    """The features of rows that stand for some readings of an instant: their latest measures, sums and counts.
+
+    Each row is copied one hour and one day ahead. The past hour of an instant consists of its own clock hour up to
+    it and of the copies from the hour before that land after it, so two running sums per device-hour give every mean.
+    """
+    ahead = F.col("hours_ahead")
+    copies = (
+        rows.withColumn("hours_ahead", F.explode(F.lit(_COPIES)))
+        .withColumn("timedate", F.col("timedate") + F.make_dt_interval(hours=ahead))
+        .withColumn("clock_hour", F.floor(epoch_seconds() / 3600))
+    )
+    device_hour = Window.partitionBy("clock_hour", "deviceid")
+    forwards = device_hour.orderBy("timedate", ahead.desc())
+    backwards = device_hour.orderBy(F.desc("timedate"), ahead)
+
+    def past_hour(name: str) -> Column:
+        own = F.sum(F.when(ahead == _OWN_HOUR, F.col(name))).over(forwards)
+        earlier = F.sum(F.when(ahead == _NEXT_HOUR, F.col(name))).over(backwards)
+        return F.coalesce(own, F.lit(0)) + F.coalesce(earlier, F.lit(0))
+
+    windowed = {"yesterday": F.max(F.when(ahead == _NEXT_DAY, F.struct("timedate", "seq", *MEASURES))).over(forwards)}
+    same_time, features = F.col("yesterday.timedate") == F.col("timedate"), []
+    for name in MEASURES:
+        windowed[f"{name}_mean_1h"] = F.try_divide(past_hour(f"{name}_sum"), past_hour(f"{name}_count"))
+        features += [f"{name}_mean_1h", F.when(same_time, F.col("yesterday")[name]).alias(f"{name}_day_before")]
+    return copies.withColumns(windowed).filter(ahead == _OWN_HOUR).select("seq", *READING_KEY, *features)

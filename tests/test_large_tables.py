@@ -1,11 +1,15 @@
 """The plans that large tables get, brought about on small ones: the same rows, with less moved to make them."""
 
+import re
 from unittest import mock
 
 import pytest
 
+from gaugecast.operators.clock_features import clock_features
 from gaugecast.plans import file_exports
+from gaugecast.queries import features, features_sql
 from gaugecast.sources.exports import GZIP_PARTS, write_csv
+from tests.helpers import assert_same_rows, at, final_plan, make_readings, run_sql, values
 
 
 @pytest.fixture
@@ -22,3 +26,20 @@ def test_every_chunk_of_a_compressed_export_is_sorted_by_a_task_of_its_own(spark
     written = [(tmp_path / "chunks" / name).read_text().splitlines() for name in names]
     lines = [f"{seq},0{seq}" for seq in range(4_000)]
     assert written == [["seq,serial.no", *lines[start : start + 400]] for start in range(0, 4_000, 400)]
+
+
+def shuffles(rows):
+    return re.findall(r"\bExchange .*", final_plan(rows))
+
+
+def test_clock_features_shuffle_ordinary_series_once(spark):
+    times = ["2025-01-01 08:00", "2025-01-01 08:00", "2025-01-01 08:30", "2025-01-01 09:00", "2025-01-02 08:00"]
+    rows = clock_features(make_readings(spark, *({"timedate": at(time), "t1": t1} for t1, time in enumerate(times))))
+    assert len(shuffles(rows)) == 1
+    assert values(rows, "t1_mean_1h") == [0.5, 0.5, 1, 2.5, 4]
+    assert values(rows, "t1_day_before") == [None, None, None, None, 1]
+
+
+def test_clock_features_of_series_too_long_for_a_task(spark, small_tasks, awkward_dir):
+    rows = features.clock_time_features(spark, awkward_dir)
+    assert_same_rows(rows, run_sql(awkward_dir, features_sql.CLOCK_FEATURES))

@@ -5,11 +5,15 @@ from unittest import mock
 
 import pytest
 
+from gaugecast import files
 from gaugecast.operators.clock_features import clock_features
+from gaugecast.operators.deliveries import unseen_rows
 from gaugecast.plans import file_exports
 from gaugecast.queries import features, features_sql
+from gaugecast.scratch import scratch_scope
 from gaugecast.sources.exports import GZIP_PARTS, write_csv
-from tests.helpers import assert_same_rows, at, final_plan, make_readings, run_sql, values
+from gaugecast.sources.tables import read_table
+from tests.helpers import assert_same_rows, at, final_plan, make_readings, run_sql, values, write_files
 
 
 @pytest.fixture
@@ -43,3 +47,18 @@ def test_clock_features_shuffle_ordinary_series_once(spark):
 def test_clock_features_of_series_too_long_for_a_task(spark, small_tasks, awkward_dir):
     rows = features.clock_time_features(spark, awkward_dir)
     assert_same_rows(rows, run_sql(awkward_dir, features_sql.CLOCK_FEATURES))
+
+
+def test_new_rows_of_a_delivery_are_found_without_shuffling_them(spark):
+    delivery = make_readings(spark, *({"seq": seq} for seq in (1, 2, 2, 3, 3, 4, None, None)))
+    rows = unseen_rows(delivery, make_readings(spark, {"seq": 1}, {"seq": 3}, {"seq": None}))
+    assert shuffles(rows) == []
+    assert values(rows, "seq") == [None, 2, 4]
+
+
+def test_reading_csv_files_keeps_only_their_typed_rows(spark, tmp_path):
+    with scratch_scope(spark):
+        rows = read_table(spark, write_files(tmp_path, a="deviceId,x2\na,1\n"))
+        scope = rows.inputFiles()[0].rsplit("/", 2)[0]
+        assert len(files.find(spark, scope, "*")) == 1
+        assert rows.collect() == [("a", 1)]

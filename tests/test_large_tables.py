@@ -12,6 +12,7 @@ from gaugecast.plans import file_exports
 from gaugecast.queries import features, features_sql
 from gaugecast.scratch import scratch_scope
 from gaugecast.sources.exports import GZIP_PARTS, write_csv
+from gaugecast.sources.stores import DeviceStore, Store
 from gaugecast.sources.tables import read_table
 from tests.helpers import assert_same_rows, at, final_plan, make_readings, run_sql, values, write_files
 
@@ -19,6 +20,21 @@ from tests.helpers import assert_same_rows, at, final_plan, make_readings, run_s
 @pytest.fixture
 def small_tasks(configure):
     configure("spark.gaugecast.taskRows", 400)
+    configure("spark.gaugecast.smallFileBytes", 0)
+    configure("spark.gaugecast.minBuckets", 3)
+
+
+@pytest.fixture
+def shuffled_by_stores(monkeypatch):
+    """How many rows each write of a store had to shuffle."""
+    counts, clustered = [], Store._clustered
+
+    def counting(store, rows, folders, shuffle=True):
+        counts.append(rows.count() if shuffle else 0)
+        return clustered(store, rows, folders, shuffle)
+
+    monkeypatch.setattr(Store, "_clustered", counting)
+    return counts
 
 
 def test_every_chunk_of_a_compressed_export_is_sorted_by_a_task_of_its_own(spark, small_tasks, tmp_path):
@@ -62,3 +78,15 @@ def test_reading_csv_files_keeps_only_their_typed_rows(spark, tmp_path):
         scope = rows.inputFiles()[0].rsplit("/", 2)[0]
         assert len(files.find(spark, scope, "*")) == 1
         assert rows.collect() == [("a", 1)]
+
+
+@pytest.mark.parametrize(("small_file_bytes", "shuffled"), [(0, 1), (1_000_000, 3)])
+def test_a_merge_shuffles_kept_rows_only_out_of_small_files(
+    spark, configure, shuffled_by_stores, tmp_path, small_file_bytes, shuffled
+):
+    configure("spark.gaugecast.smallFileBytes", small_file_bytes)
+    store = DeviceStore(spark, str(tmp_path), buckets=1)
+    store.append(make_readings(spark, *({"deviceid": name, "x1": 1} for name in "abc")))
+    store.upsert(make_readings(spark, {"deviceid": "b", "x1": 2}), ["deviceid"])
+    assert shuffled_by_stores == [3, shuffled]
+    assert values(store.read(), "x1", order="deviceid") == [1, 2, 1]

@@ -8,8 +8,10 @@ import pytest
 from gaugecast import files
 from gaugecast.operators.clock_features import clock_features
 from gaugecast.operators.deliveries import unseen_rows
+from gaugecast.operators.features import READING_NUMBER
 from gaugecast.plans import file_exports
-from gaugecast.queries import features, features_sql
+from gaugecast.queries import features, features_sql, fleet_sql, maintenance, maintenance_sql
+from gaugecast.queries.fleet import Fleet
 from gaugecast.scratch import scratch_scope
 from gaugecast.sources.exports import GZIP_PARTS, write_csv
 from gaugecast.sources.stores import DeviceStore, Store
@@ -90,3 +92,18 @@ def test_a_merge_shuffles_kept_rows_only_out_of_small_files(
     store.upsert(make_readings(spark, {"deviceid": "b", "x1": 2}), ["deviceid"])
     assert shuffled_by_stores == [3, shuffled]
     assert values(store.read(), "x1", order="deviceid") == [1, 2, 1]
+
+
+def test_weather_too_large_to_broadcast_is_sent_to_the_readings(spark, configure, small_tasks, awkward_dir):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = Fleet(spark, awkward_dir).enriched()
+    above_the_join, below = final_plan(rows).split("ShuffledHashJoin", 1)
+    assert "Window" in above_the_join
+    assert "Exchange" not in above_the_join
+    assert "REPARTITION_BY_NUM" in re.search(r"Exchange .*", below)[0]
+    assert_same_rows(rows.drop(READING_NUMBER), run_sql(awkward_dir, fleet_sql.ENRICHED_READINGS))
+
+
+def test_a_refresh_in_many_tasks_equals_a_full_rebuild(spark, small_tasks, awkward_dir):
+    rows = maintenance.refresh_changed_devices(spark, awkward_dir)
+    assert_same_rows(rows, run_sql(awkward_dir, maintenance_sql.REFRESHED_ENRICHMENT))

@@ -4,12 +4,13 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugecast import files
 from gaugecast.operators.clock_features import clock_features
-from gaugecast.operators.deliveries import unseen_rows
+from gaugecast.operators.deliveries import latest_readings, unseen_rows
 from gaugecast.operators.features import READING_NUMBER
-from gaugecast.plans import file_exports
+from gaugecast.plans import file_exports, raw_tables
 from gaugecast.queries import features, features_sql, fleet_sql, maintenance, maintenance_sql
 from gaugecast.queries.fleet import Fleet
 from gaugecast.scratch import scratch_scope
@@ -107,3 +108,27 @@ def test_weather_too_large_to_broadcast_is_sent_to_the_readings(spark, configure
 def test_a_refresh_in_many_tasks_equals_a_full_rebuild(spark, small_tasks, awkward_dir):
     rows = maintenance.refresh_changed_devices(spark, awkward_dir)
     assert_same_rows(rows, run_sql(awkward_dir, maintenance_sql.REFRESHED_ENRICHMENT))
+
+
+def test_a_correction_shuffles_only_its_own_day(spark, configure, small_tasks, shuffled_by_stores, tmp_path):
+    def merge(name, *rows):
+        make_readings(spark, *({"seq": seq, "timedate": at(time)} for seq, time in rows)).write.parquet(name)
+        raw_tables.merge_delivery(spark, name, f"{tmp_path}/table")
+
+    configure("spark.gaugecast.broadcastRows", 1)
+    merge(f"{tmp_path}/first", (1, "2025-01-01"), (2, "2025-01-02"), (3, "2025-01-02 08:00"), (4, "2025-01-03"))
+    merge(f"{tmp_path}/late", (5, "2025-01-02"), (6, "2025-01-02 09:00"), (7, "2025-01-04"))
+    assert shuffled_by_stores == [0, 3]
+    actions = dict(DeviceStore(spark, f"{tmp_path}/table").read().select("seq", "action").collect())
+    assert actions == {1: "kept", 3: "kept", 4: "kept", 5: "updated", 6: "inserted", 7: "inserted"}
+
+
+def test_copies_from_a_stuck_clock_are_reduced_before_they_meet_in_one_task(spark, small_tasks):
+    rows = latest_readings(make_readings(spark, *[{"timedate": at("1970-01-01")}] * 1_000), F.lit(0))
+    assert any("timedate" in shuffle for shuffle in shuffles(rows))
+    assert rows.select("seq", "n_copies").collect() == [(999, 1_000)]
+
+
+def test_corrections_in_many_tasks(spark, small_tasks, awkward_dir):
+    rows = maintenance.upsert_readings(spark, awkward_dir)
+    assert_same_rows(rows, run_sql(awkward_dir, maintenance_sql.CORRECTED_READINGS))

@@ -132,3 +132,9 @@ def test_copies_from_a_stuck_clock_are_reduced_before_they_meet_in_one_task(spar
 def test_corrections_in_many_tasks(spark, small_tasks, awkward_dir):
     rows = maintenance.upsert_readings(spark, awkward_dir)
     assert_same_rows(rows, run_sql(awkward_dir, maintenance_sql.CORRECTED_READINGS))
+
+
+def test_a_weather_update_shuffles_no_enriched_row(spark, small_tasks, shuffled_by_stores, awkward_dir):
+    rows = maintenance.apply_weather_updates(spark, awkward_dir)
+    assert shuffled_by_stores == [0, 0]
+    assert_same_rows(rows, run_sql(awkward_dir, maintenance_sql.ENRICHMENT_AFTER_WEATHER_UPDATES))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugecast.functions.clock import date_of
-from gaugecast.operators.deliveries import latest_readings
+from gaugecast.functions.values import column
+from gaugecast.operators.deliveries import device_day, latest_readings
 from gaugecast.operators.weather import attach_weather
 from gaugecast.schema import READING_KEY, identified
 from gaugecast.session import side_by_side
@@ -44,9 +45,15 @@ def keep_latest_readings(readings: DataFrame, table: str) -> DataStreamWriter:
     """Keep the one current reading per device and time, with the number of copies seen and its `date`."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_readings(batch).withColumn("date", date_of())
-        MonthlyStore(batch.sparkSession, table).upsert(
-            latest, READING_KEY, lambda stored, incoming: latest_readings(stored.unionByName(incoming)), batch_id
+        store = MonthlyStore(batch.sparkSession, table)
+        latest = latest_readings(batch.withColumn("date", date_of()), store.part())
+        store.upsert(
+            latest.select(*map(column, dict.fromkeys([*batch.columns, "n_copies", "date"]))),
+            READING_KEY,
+            lambda stored, incoming: latest_readings(stored.unionByName(incoming)),
+            batch_id,
+            gathered=True,
+            span=device_day(),
         )
 
     return for_each_batch(readings, table, merge)

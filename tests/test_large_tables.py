@@ -15,8 +15,10 @@ from gaugecast.queries import features, features_sql, fleet_sql, maintenance, ma
 from gaugecast.queries.fleet import Fleet
 from gaugecast.scratch import scratch_scope
 from gaugecast.sources.exports import GZIP_PARTS, write_csv
-from gaugecast.sources.stores import DeviceStore, Store
+from gaugecast.sources.stores import DeviceStore, MonthlyStore, Store
 from gaugecast.sources.tables import read_table
+from gaugecast.streaming.ingest import keep_latest_readings
+from gaugecast.streaming.runner import drain, reading_stream
 from tests.helpers import assert_same_rows, at, final_plan, make_readings, run_sql, values, write_files
 
 
@@ -138,3 +140,11 @@ def test_a_weather_update_shuffles_no_enriched_row(spark, small_tasks, shuffled_
     rows = maintenance.apply_weather_updates(spark, awkward_dir)
     assert shuffled_by_stores == [0, 0]
     assert_same_rows(rows, run_sql(awkward_dir, maintenance_sql.ENRICHMENT_AFTER_WEATHER_UPDATES))
+
+
+def test_streamed_readings_of_new_days_go_straight_into_the_table(spark, small_tasks, shuffled_by_stores, tmp_path):
+    for day in ("2025-01-01", "2025-01-02"):
+        make_readings(spark, *[{"timedate": at(day)}] * 2).write.mode("append").parquet(f"{tmp_path}/inbox")
+        drain(keep_latest_readings(reading_stream(spark, f"{tmp_path}/inbox"), f"{tmp_path}/table"))
+    assert shuffled_by_stores == [0, 0]
+    assert MonthlyStore(spark, f"{tmp_path}/table").read().select("seq", "n_copies").collect() == [(1, 2)] * 2

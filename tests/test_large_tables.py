@@ -13,7 +13,7 @@ from gaugecast.operators.features import READING_NUMBER
 from gaugecast.plans import file_exports, raw_tables
 from gaugecast.queries import features, features_sql, fleet_sql, maintenance, maintenance_sql
 from gaugecast.queries.fleet import Fleet
-from gaugecast.scratch import scratch_scope
+from gaugecast.scratch import scratch_path, scratch_scope
 from gaugecast.sources.exports import GZIP_PARTS, write_csv
 from gaugecast.sources.stores import DeviceStore, MonthlyStore, Store
 from gaugecast.sources.tables import read_table
@@ -148,3 +148,12 @@ def test_streamed_readings_of_new_days_go_straight_into_the_table(spark, small_t
         drain(keep_latest_readings(reading_stream(spark, f"{tmp_path}/inbox"), f"{tmp_path}/table"))
     assert shuffled_by_stores == [0, 0]
     assert MonthlyStore(spark, f"{tmp_path}/table").read().select("seq", "n_copies").collect() == [(1, 2)] * 2
+
+
+def test_a_delivery_is_appended_without_a_copy_in_scratch_space(spark, tmp_path):
+    make_readings(spark, {"x1": 1}, {"x1": 2}, {"deviceid": None}).write.parquet(f"{tmp_path}/delivery")
+    with scratch_scope(spark):
+        raw_tables.append_delivery(spark, f"{tmp_path}/delivery", f"{tmp_path}/store")
+        scope = scratch_path(spark, "any").rsplit("/", 1)[0]
+        assert spark.read.parquet(f"{scope}/*", mergeSchema=True).columns == ["seq"]
+    assert values(DeviceStore(spark, f"{tmp_path}/store").read(), "x1") == [1, 2]

@@ -27,7 +27,8 @@ def keep_rolling_features(readings: DataFrame, table: str) -> DataStreamWriter:
         history.add(batch, batch_id)
         features = measure_history(history.to_recompute(batch_id, MEASURE_LOOK_BACK)).filter(STALE)
         fresh = features.drop(STALE, "period", "devicetype", *MEASURES)
-        MonthlyStore(batch.sparkSession, table).upsert(fresh, DAY_KEY, change=batch_id)
+        # A batch reaches few months, so no task holds rows of many partitions.
+        MonthlyStore(batch.sparkSession, table).upsert(fresh, DAY_KEY, change=batch_id, gathered=True)
 
     return for_each_batch(readings, table, merge)
 

@@ -11,7 +11,7 @@ from gaugecast.operators.clock_features import clock_features
 from gaugecast.operators.deliveries import latest_readings, unseen_rows
 from gaugecast.operators.features import READING_NUMBER
 from gaugecast.plans import file_exports, raw_tables
-from gaugecast.queries import features, features_sql, fleet_sql, maintenance, maintenance_sql
+from gaugecast.queries import features, features_sql, fleet_sql, maintenance, maintenance_sql, streams, streams_sql
 from gaugecast.queries.fleet import Fleet
 from gaugecast.scratch import scratch_path, scratch_scope
 from gaugecast.sources.exports import GZIP_PARTS, write_csv
@@ -157,3 +157,9 @@ def test_a_delivery_is_appended_without_a_copy_in_scratch_space(spark, tmp_path)
         scope = scratch_path(spark, "any").rsplit("/", 1)[0]
         assert spark.read.parquet(f"{scope}/*", mergeSchema=True).columns == ["seq"]
     assert values(DeviceStore(spark, f"{tmp_path}/store").read(), "x1") == [1, 2]
+
+
+def test_streamed_features_are_stored_without_another_shuffle(spark, small_tasks, shuffled_by_stores, awkward_dir):
+    rows = streams.stream_rolling_features(spark, awkward_dir)
+    assert sum(shuffled_by_stores) < rows.count() / 2
+    assert_same_rows(rows, run_sql(awkward_dir, streams_sql.ROLLING_FEATURES))

@@ -10,7 +10,7 @@ from gaugecast import files
 from gaugecast.operators.clock_features import clock_features
 from gaugecast.operators.deliveries import latest_readings, unseen_rows
 from gaugecast.operators.features import READING_NUMBER
-from gaugecast.plans import file_exports, raw_tables
+from gaugecast.plans import enrichment, file_exports, raw_tables
 from gaugecast.queries import features, features_sql, fleet_sql, maintenance, maintenance_sql, streams, streams_sql
 from gaugecast.queries.fleet import Fleet
 from gaugecast.scratch import scratch_path, scratch_scope
@@ -53,6 +53,10 @@ def test_every_chunk_of_a_compressed_export_is_sorted_by_a_task_of_its_own(spark
     assert written == [["seq,serial.no", *lines[start : start + 400]] for start in range(0, 4_000, 400)]
 
 
+def codecs(paths):
+    return {path.split(".")[-2] for path in paths}
+
+
 def shuffles(rows):
     return re.findall(r"\bExchange .*", final_plan(rows))
 
@@ -163,3 +167,9 @@ def test_streamed_features_are_stored_without_another_shuffle(spark, small_tasks
     rows = streams.stream_rolling_features(spark, awkward_dir)
     assert sum(shuffled_by_stores) < rows.count() / 2
     assert_same_rows(rows, run_sql(awkward_dir, streams_sql.ROLLING_FEATURES))
+
+
+def test_both_deliveries_are_laid_out_compactly_for_a_resumed_enrichment(spark, awkward_dir):
+    with mock.patch.object(enrichment, "enrich_new_devices") as resumed:
+        maintenance.enrich_resume(spark, awkward_dir)
+    assert codecs(spark.read.parquet(resumed.call_args.args[1]).inputFiles()) == {"zstd"}

@@ -3,6 +3,7 @@
 import re
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from gaugecast.sources.stores import DeviceStore, MonthlyStore, Store
 from gaugecast.sources.tables import read_table
 from gaugecast.streaming.ingest import keep_latest_readings
 from gaugecast.streaming.runner import drain, reading_stream
-from tests.helpers import assert_same_rows, at, final_plan, make_readings, run_sql, values, write_files
+from tests.helpers import assert_same_rows, at, data_files, final_plan, make_readings, run_sql, values, write_files
 
 
 @pytest.fixture
@@ -173,3 +174,11 @@ def test_both_deliveries_are_laid_out_compactly_for_a_resumed_enrichment(spark,
     with mock.patch.object(enrichment, "enrich_new_devices") as resumed:
         maintenance.enrich_resume(spark, awkward_dir)
     assert codecs(spark.read.parquet(resumed.call_args.args[1]).inputFiles()) == {"zstd"}
+
+
+def test_the_enriched_table_is_written_compactly_by_tasks_of_bounded_size(spark, small_tasks, awkward_dir, tmp_path):
+    fleet = Fleet(spark, awkward_dir)
+    assert fleet.enriched().rdd.getNumPartitions() >= fleet.readings().dropna(subset="deviceid").count() / 400
+    enrichment.enrich_new_devices(spark, *fleet.paths("readings", "devices", "weather"), str(tmp_path))
+    arrivals = [pq.ParquetFile(path).metadata.row_group(0).column(0) for path in data_files(tmp_path)]
+    assert {(seq.compression, "DELTA_BINARY_PACKED" in seq.encodings) for seq in arrivals} == {("ZSTD", True)}

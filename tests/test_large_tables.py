@@ -15,6 +15,7 @@ from gaugecast.plans import enrichment, file_exports, raw_tables
 from gaugecast.queries import features, features_sql, fleet_sql, maintenance, maintenance_sql, streams, streams_sql
 from gaugecast.queries.fleet import Fleet
 from gaugecast.scratch import scratch_path, scratch_scope
+from gaugecast.session import small_splits
 from gaugecast.sources.exports import GZIP_PARTS, write_csv
 from gaugecast.sources.stores import DeviceStore, MonthlyStore, Store
 from gaugecast.sources.tables import read_table
@@ -182,3 +183,14 @@ def test_the_enriched_table_is_written_compactly_by_tasks_of_bounded_size(spark,
     enrichment.enrich_new_devices(spark, *fleet.paths("readings", "devices", "weather"), str(tmp_path))
     arrivals = [pq.ParquetFile(path).metadata.row_group(0).column(0) for path in data_files(tmp_path)]
     assert {(seq.compression, "DELTA_BINARY_PACKED" in seq.encodings) for seq in arrivals} == {("ZSTD", True)}
+
+
+def test_small_splits_leave_the_session_as_it_was_and_yield_to_its_own_size(spark, configure):
+    name = "spark.sql.files.maxPartitionBytes"
+    with small_splits(spark):
+        assert spark.conf.get(name) == "16m"
+    assert spark.conf.get(name, None) is None
+    configure(name, "1g")
+    with small_splits(spark):
+        assert spark.conf.get(name) == "1g"
+    assert spark.conf.get(name) == "1g"

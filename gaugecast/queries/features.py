@@ -105,4 +105,5 @@ def scaler_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-reading training rows, each scaled by the moments of its own device."""
     examples = Fleet(spark, data_dir).reading_examples()
-    return scaling.standardize_by_device(materialize(examples.train.drop("year", "month", "role")), examples.features)
+    rows = materialize(examples.train.drop("year", "month", "role"), compact=True)
+    return scaling.standardize_by_device(rows, examples.features)

@@ -194,3 +194,8 @@ def test_small_splits_leave_the_session_as_it_was_and_yield_to_its_own_size(spar
     with small_splits(spark):
         assert spark.conf.get(name) == "1g"
     assert spark.conf.get(name) == "1g"
+
+
+def test_rows_wait_for_their_devices_moments_in_a_compact_table(spark, awkward_dir):
+    paths = features.standardize_per_device(spark, awkward_dir).inputFiles()
+    assert codecs(path for path in paths if "/table-" in path) == {"zstd"}

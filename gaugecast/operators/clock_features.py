@@ -19,27 +19,18 @@ _COPIES = [_OWN_HOUR, _NEXT_HOUR, _NEXT_DAY]
 def clock_features(readings: DataFrame) -> DataFrame:
     """For each reading and measure: the mean over the past hour, and the value exactly 24 hours before.
 
-    A series that fits a task is shuffled once, as it is, and all else happens there. A longer one is reduced to
-    one row per instant and spread over the tasks by the hour; its readings then look up their instant.
+    Features are computed once per device and instant. A series that fits a task is shuffled once, as it is, and all
+    else happens there. The instants of a longer one are spread over the tasks by the hour, and joined to its readings.
     """
     readings = timed(readings).select("seq", *READING_KEY, *(finite(name).alias(name) for name in MEASURES))
     is_long = F.col("count") * len(_COPIES) > setting(readings.sparkSession, "taskRows")
     busy = lookup_table(readings.groupBy("deviceid").count().filter(is_long).select("deviceid"))
     short, long = (readings.join(busy, "deviceid", how) for how in ("left_anti", "left_semi"))
 
-    singly = gather_devices(short, readings.count() * len(_COPIES)).select(
-        "*",
-        *(F.col(name).cast("double").alias(f"{name}_sum") for name in MEASURES),
-        *(F.col(name).isNotNull().cast("long").alias(f"{name}_count") for name in MEASURES),
-    )
-    instants = long.groupBy(*READING_KEY).agg(
-        F.max("seq").alias("seq"),
-        *(F.max_by(name, "seq").alias(name) for name in MEASURES),
-        *(F.sum(name).alias(f"{name}_sum") for name in MEASURES),
-        *(F.count(name).alias(f"{name}_count") for name in MEASURES),
-    )
-    looked_up = long.select("seq", *READING_KEY).join(_by_the_clock(instants).drop("seq"), READING_KEY, "left")
-    return _by_the_clock(singly).unionByName(looked_up)
+    instants = _instants(gather_devices(short, readings.count() * len(_COPIES)), F.collect_list("seq").alias("seq"))
+    listed = _by_the_clock(instants, "seq").withColumn("seq", F.explode("seq"))
+    looked_up = long.select("seq", *READING_KEY).join(_by_the_clock(_instants(long)), READING_KEY, "left")
+    return listed.unionByName(looked_up)
 
 
 def resample(readings: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
@@ -78,15 +69,25 @@ def resample(readings: DataFrame, max_gap_minutes: int = 60) -> DataFrame:
     )
 
 
-def _by_the_clock(rows: DataFrame) -> DataFrame:
-    """The features of rows that stand for some readings of an instant: their latest measures, sums and counts.
+def _instants(readings: DataFrame, *more: Column) -> DataFrame:
+    """Per device and instant: each measure's latest value, sum and count, and any `more` aggregates."""
+    return readings.groupBy(*READING_KEY).agg(
+        *(F.max_by(name, "seq").alias(name) for name in MEASURES),
+        *(F.sum(name).alias(f"{name}_sum") for name in MEASURES),
+        *(F.count(name).alias(f"{name}_count") for name in MEASURES),
+        *more,
+    )
+
+
+def _by_the_clock(instants: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns, the key and the features of each of the `_instants`.
 
     Each row is copied one hour and one day ahead. The past hour of an instant consists of its own clock hour up to
     it and of the copies from the hour before that land after it, so two running sums per device-hour give every mean.
     """
     ahead = F.col("hours_ahead")
     copies = (
-        rows.withColumn("hours_ahead", F.explode(F.lit(_COPIES)))
+        instants.withColumn("hours_ahead", F.explode(F.lit(_COPIES)))
         .withColumn("timedate", F.col("timedate") + F.make_dt_interval(hours=ahead))
         .withColumn("clock_hour", F.floor(epoch_seconds() / 3600))
     )
@@ -99,9 +100,9 @@ def _by_the_clock(rows: DataFrame) -> DataFrame:
         earlier = F.sum(F.when(ahead == _NEXT_HOUR, F.col(name))).over(backwards)
         return F.coalesce(own, F.lit(0)) + F.coalesce(earlier, F.lit(0))
 
-    windowed = {"yesterday": F.max(F.when(ahead == _NEXT_DAY, F.struct("timedate", "seq", *MEASURES))).over(forwards)}
+    windowed = {"yesterday": F.max(F.when(ahead == _NEXT_DAY, F.struct("timedate", *MEASURES))).over(forwards)}
     same_time, features = F.col("yesterday.timedate") == F.col("timedate"), []
     for name in MEASURES:
         windowed[f"{name}_mean_1h"] = F.try_divide(past_hour(f"{name}_sum"), past_hour(f"{name}_count"))
         features += [f"{name}_mean_1h", F.when(same_time, F.col("yesterday")[name]).alias(f"{name}_day_before")]
-    return copies.withColumns(windowed).filter(ahead == _OWN_HOUR).select("seq", *READING_KEY, *features)
+    return copies.withColumns(windowed).filter(ahead == _OWN_HOUR).select(*kept, *READING_KEY, *features)

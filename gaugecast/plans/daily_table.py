@@ -72,9 +72,9 @@ def merge_into_daily_store(spark: SparkSession, raw: str, devices: str, weather:
 def _collapse_readable(source: Input) -> DataFrame:
     # A skipped file leaves holes in the stored numbering.
     rows = source.rows if source.skipped.isEmpty() else source.rows.drop(READING_NUMBER)
-    return materialize(collapse_days(rows))
+    return materialize(collapse_days(rows, periods_of=rows))
 
 
 def _days_of(readings: DataFrame, devices: str, weather: str) -> DataFrame:
     stations, reports = read_stations_and_weather(readings.sparkSession, devices, weather)
-    return collapse_days(enrich(readings, stations, reports))
+    return collapse_days(enrich(readings, stations, reports), periods_of=readings)

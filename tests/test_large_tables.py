@@ -199,3 +199,14 @@ def test_small_splits_leave_the_session_as_it_was_and_yield_to_its_own_size(spar
 def test_rows_wait_for_their_devices_moments_in_a_compact_table(spark, awkward_dir):
     paths = features.standardize_per_device(spark, awkward_dir).inputFiles()
     assert codecs(path for path in paths if "/table-" in path) == {"zstd"}
+
+
+@pytest.mark.parametrize(("devices", "packed"), [(100, True), (1, False)])
+def test_a_delivery_travels_in_packs_unless_one_day_overfills_a_task(spark, small_tasks, tmp_path, devices, packed):
+    readings = ({"deviceid": str(row % devices), "timedate": at("2025-03-30 02:30"), "t1": row} for row in range(1_000))
+    rows = make_readings(spark, *readings, {"timedate": None}).withColumn("serial.no", F.lit("007"))
+    rows.write.parquet(f"{tmp_path}/delivery")
+    with mock.patch.object(DeviceStore, "append", autospec=True, side_effect=DeviceStore.append) as append:
+        raw_tables.append_delivery(spark, f"{tmp_path}/delivery", f"{tmp_path}/store")
+    assert ("MapInArrow" in final_plan(append.call_args.args[1])) == packed
+    assert_same_rows(DeviceStore(spark, f"{tmp_path}/store").read(), rows)

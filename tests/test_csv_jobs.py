@@ -1,6 +1,7 @@
 """Splitting, loading and exporting CSV files. The damaged lines are made up for the tests."""
 
 import csv
+import gzip
 import math
 from unittest import mock
 
@@ -170,6 +171,23 @@ def test_a_device_export_is_in_arrival_order_and_replaces_the_one_before(spark,
     assert "Timedate" in rows[0]
 
 
+def test_a_compressed_device_export_holds_the_same_lines_and_reads_back(spark, tmp_path):
+    readings = ({"deviceid": name * 20, "timedate": at("2025-01-01 08:00:00.5")} for name in ["a/b", "a_b"] * 500)
+    make_readings(spark, *readings).write.parquet(f"{tmp_path}/in")
+
+    def export(compressed):
+        export_devices(spark, f"{tmp_path}/in", f"{tmp_path}/export", compressed)
+        parts = [part.read_bytes() for part in sorted(tmp_path.glob("export/*/part-*"))]
+        texts = (part.decode() for part in (map(gzip.decompress, parts) if compressed else parts))
+        return [row for text in texts for row in csv.DictReader(text.splitlines())], sum(map(len, parts))
+
+    (plain_rows, plain_size), (rows, size) = export(False), export(True)
+    assert rows == plain_rows
+    assert size < plain_size / 5
+    described = file_exports.describe_device_export(spark, f"{tmp_path}/export").drop("deviceid", "last_time")
+    assert described.collect() == [("a_b" * 20, 500, "2025-01-01 08:00:00", True)] * 2
+
+
 def test_a_label_too_long_for_a_folder_is_reported_and_kept_whole_in_its_export(spark, tmp_path):
     make_readings(spark, {"deviceid": "a"}, {"deviceid": "x/" * 200}).write.parquet(f"{tmp_path}/in")
     (shortened,) = export_devices(spark, f"{tmp_path}/in", f"{tmp_path}/export").collect()

@@ -7,6 +7,7 @@ import pytest
 from gaugecast.operators.daily import collapse_days
 from gaugecast.operators.features import READING_NUMBER
 from gaugecast.plans import daily_table
+from gaugecast.queries.fleet import Fleet
 from tests.helpers import at, final_plan, make_readings, values
 
 
@@ -28,3 +29,10 @@ def test_a_day_has_the_label_of_its_first_row_even_if_that_is_missing(spark, lab
     )
     rows = make_readings(spark, *readings)
     assert values(collapse_days(rows, periods_of=rows), "period_info", order="deviceid") == labels
+
+
+def test_the_days_of_the_daily_models_are_summed_without_sorting(spark):
+    rows = make_readings(spark, {"timedate": at("2025-01-01"), "period": "val"})
+    enriched = rows.withColumn(READING_NUMBER, rows.seq + 1)
+    with mock.patch.multiple(Fleet, readings=lambda _: rows, enriched=lambda _: enriched):
+        assert "Sort" not in final_plan(Fleet(spark, "unused").daily())

@@ -1,0 +1,25 @@
+"""Scoring with feedback takes one pass, however long a prediction keeps its influence."""
+
+from types import SimpleNamespace
+
+from gaugecast.models.feedback import LAG, score_with_feedback
+from gaugecast.operators.examples import Examples
+
+
+def test_every_row_is_predicted_once_even_if_feedback_never_fades(spark):
+    predicted = spark.sparkContext.accumulator(0)
+
+    def add_one(inputs):
+        predicted.add(len(inputs))
+        return inputs[:, 0] + 1
+
+    rows = spark.range(4_000).selectExpr("string(id % 2) AS deviceid", "id DIV 2 AS row_pos", f"double(id) AS {LAG}")
+    rows = rows.selectExpr("*", "if(row_pos % 7 = 0 OR row_pos DIV 288 = 4, 'train', 'score') AS role")
+    model = SimpleNamespace(features=[LAG], predictor=lambda: add_one)
+    scored = score_with_feedback(Examples(rows, ("deviceid", "row_pos"), (LAG,), "x2"), model, stretch_days=1)
+
+    expected = {}
+    for device, place, known, _ in rows.filter("role = 'score'").orderBy("row_pos").collect():
+        expected[device, place] = expected.get((device, place - 288), known) + 1
+    assert sorted(map(tuple, scored.collect())) == sorted((*key, value - 1, value) for key, value in expected.items())
+    assert predicted.value == len(expected)
